@@ -15,6 +15,31 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ---------------------------------------------------------------- SQL text helpers
+# Wide operators build one SQL expression string for many columns: the JVM parses it once,
+# instead of one Python-to-JVM call per function node.
+
+def sql_ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_double(x: float) -> str:
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
+def sql_value(name: str, dtype: T.DataType | None = None) -> str:
+    """The column as a double with NaN turned to NULL."""
+    c = f"CAST({sql_ident(name)} AS DOUBLE)"
+    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+
+
+def sql_missing(name: str, dtype: T.DataType) -> str:
+    c = sql_ident(name)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return f"({c} IS NULL OR isnan({c}))"
+    return f"({c} IS NULL)"
+
+
 # ---------------------------------------------------------------- missing values
 
 def nan_to_null(c: str | Column) -> Column:
@@ -37,11 +62,8 @@ def non_null_count(df: DataFrame, columns: list[str] | None = None) -> Column:
     columns = list(types) if columns is None else columns
     if not columns:
         return F.lit(0)
-    terms = [F.when(is_missing(F.col(c), types[c]), 0).otherwise(1) for c in columns]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total.cast("int")
+    terms = [f"(CASE WHEN {sql_missing(c, types[c])} THEN 0 ELSE 1 END)" for c in columns]
+    return F.expr("CAST(" + " + ".join(terms) + " AS INT)")
 
 
 def clean_double(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -50,7 +72,8 @@ def clean_double(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
               if isinstance(f.dataType, (T.DoubleType, T.FloatType)) and (columns is None or f.name in columns)]
     if not floats:
         return df
-    return df.withColumns({c: nan_to_null(c) for c in floats})
+    return df.withColumns({c: F.expr(f"CASE WHEN isnan({sql_ident(c)}) THEN NULL ELSE {sql_ident(c)} END")
+                           for c in floats})
 
 
 def numeric_columns(df: DataFrame, exclude: list[str] | tuple[str, ...] = ()) -> list[str]:

@@ -22,7 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import is_missing, non_null_count
+from ..functions import non_null_count
+from ..functions.columns import sql_missing
 
 
 @dataclass(frozen=True)
@@ -37,9 +38,9 @@ class NullCounts:
 def null_counts(df: DataFrame) -> NullCounts:
     """Row count and per-column missing counts from a single aggregate."""
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(is_missing(F.col(f.name), f.dataType)).alias(f"c{i}") for i, f in enumerate(fields)]
-    row = df.agg(*aggs).collect()[0]
+    aggs = ["count(1) AS __rows"]
+    aggs += [f"count_if({sql_missing(f.name, f.dataType)}) AS c{i}" for i, f in enumerate(fields)]
+    row = df.selectExpr(*aggs).collect()[0]
     return NullCounts(int(row["__rows"]), {f.name: int(row[f"c{i}"]) for i, f in enumerate(fields)})
 
 
@@ -48,8 +49,8 @@ def null_profile(df: DataFrame) -> DataFrame:
     ``position`` (1-based, most nulls first, ties by name). Lazy: one aggregate, then ``inline``;
     the ranking window runs over one row per column, never over data rows."""
     fields = df.schema.fields
-    counts = df.agg(F.count(F.lit(1)).alias("rows"), *[
-        F.count_if(is_missing(F.col(f.name), f.dataType)).alias(f"c{i}") for i, f in enumerate(fields)])
+    counts = df.selectExpr("count(1) AS rows", *[
+        f"count_if({sql_missing(f.name, f.dataType)}) AS c{i}" for i, f in enumerate(fields)])
     pairs = F.array(*[F.struct(F.lit(f.name).alias("feature"), F.col(f"c{i}").alias("total_null"))
                       for i, f in enumerate(fields)])
     long = counts.select("rows", F.inline(pairs))

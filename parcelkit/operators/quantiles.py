@@ -28,7 +28,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import nan_to_null
+from ..functions.columns import sql_double, sql_value
 
 ACCURACY = 10_000
 MAX_COLLECTED_GROUPS = 200_000
@@ -45,8 +45,8 @@ class _Target:
     values: dict[int, float] = field(default_factory=dict)
 
 
-def _value(col: str) -> F.Column:
-    return nan_to_null(F.col(col).cast("double"))
+def _value(col: str) -> str:
+    return sql_value(col)
 
 
 def _needed_ranks(n: int, p: float) -> tuple[int, float]:
@@ -55,29 +55,32 @@ def _needed_ranks(n: int, p: float) -> tuple[int, float]:
     return i, h - i
 
 
-def _in_bracket(v, t: _Target):
-    cond = v.isNotNull()
+def _in_bracket(t: _Target) -> str:
+    v = _value(t.column)
+    cond = [f"{v} IS NOT NULL"]
     if t.lo is not None:
-        cond = cond & (v >= F.lit(t.lo))
+        cond.append(f"{v} >= {sql_double(t.lo)}")
     if t.hi is not None:
-        cond = cond & (v <= F.lit(t.hi))
-    return cond
+        cond.append(f"{v} <= {sql_double(t.hi)}")
+    return "(" + " AND ".join(cond) + ")"
 
 
-def _below(v, t: _Target):
-    return F.lit(False) if t.lo is None else (v < F.lit(t.lo))
+def _below(t: _Target) -> str:
+    return "false" if t.lo is None else f"({_value(t.column)} < {sql_double(t.lo)})"
+
+
+def _explode_targets(df: DataFrame, entries: list[str]) -> DataFrame:
+    """One row per (row, target) pair whose entry is not NULL; ``entries`` are SQL struct texts."""
+    arr = "filter(array(" + ", ".join(entries) + "), x -> x IS NOT NULL)"
+    return df.select(F.explode(F.expr(arr)).alias("e")).select("e.*")
 
 
 def _collect_brackets(df: DataFrame, targets: list[_Target]) -> list | None:
-    """``(tid, is_below, value, count)`` groups for all targets, or None if too many to collect."""
-    entries = []
-    for t in targets:
-        v = _value(t.column)
-        entries.append(F.when(_below(v, t), F.struct(F.lit(t.tid).alias("tid"), F.lit(True).alias("below"),
-                                                     F.lit(None).cast("double").alias("v")))
-                        .when(_in_bracket(v, t), F.struct(F.lit(t.tid).alias("tid"), F.lit(False).alias("below"),
-                                                          v.alias("v"))))
-    long = df.select(F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("e")).select("e.*")
+    """``(tid, below, v, count)`` groups for all targets, or None if too many to collect."""
+    entries = [f"CASE WHEN {_below(t)} THEN named_struct('tid', {t.tid}, 'below', true, 'v', CAST(NULL AS DOUBLE)) "
+               f"WHEN {_in_bracket(t)} THEN named_struct('tid', {t.tid}, 'below', false, 'v', {_value(t.column)}) END"
+               for t in targets]
+    long = _explode_targets(df, entries)
     groups = long.groupBy("tid", "below", "v").count().limit(MAX_COLLECTED_GROUPS + 1).collect()
     return None if len(groups) > MAX_COLLECTED_GROUPS else groups
 
@@ -85,11 +88,11 @@ def _collect_brackets(df: DataFrame, targets: list[_Target]) -> list | None:
 def _narrow(df: DataFrame, targets: list[_Target]) -> None:
     """Shrink wide brackets: exact counts per bracket, then a sketch over the bracket's rows only,
     probed on a fixed grid; the probes around each wanted rank become the new bracket."""
-    counts = df.agg(*[F.count_if(_below(_value(t.column), t)).alias(f"b{t.tid}") for t in targets],
-                    *[F.count_if(_in_bracket(_value(t.column), t)).alias(f"m{t.tid}") for t in targets]).collect()[0]
-    entries = [F.when(_in_bracket(_value(t.column), t),
-                      F.struct(F.lit(t.tid).alias("tid"), _value(t.column).alias("v"))) for t in targets]
-    long = df.select(F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("e")).select("e.*")
+    counts = df.selectExpr(*[f"count_if({_below(t)}) AS b{t.tid}" for t in targets],
+                           *[f"count_if({_in_bracket(t)}) AS m{t.tid}" for t in targets]).collect()[0]
+    entries = [f"CASE WHEN {_in_bracket(t)} THEN named_struct('tid', {t.tid}, 'v', {_value(t.column)}) END"
+               for t in targets]
+    long = _explode_targets(df, entries)
     grid = [j / _GRID for j in range(_GRID + 1)]
     rows = long.groupBy("tid").agg(F.percentile_approx("v", grid, ACCURACY).alias("q")).collect()
     by_tid = {t.tid: t for t in targets}
@@ -111,9 +114,10 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float] | tupl
         return {}
     eps = 2.0 / ACCURACY
     probe_ps = sorted({min(1.0, max(0.0, q)) for p in probs for q in (p - eps, p + eps)})
-    first = df.agg(*[F.count(_value(c)).alias(f"n{i}") for i, c in enumerate(columns)],
-                   *[F.percentile_approx(_value(c), probe_ps, ACCURACY).alias(f"a{i}")
-                     for i, c in enumerate(columns)]).collect()[0]
+    probe_sql = "array(" + ", ".join(sql_double(q) for q in probe_ps) + ")"
+    first = df.selectExpr(*[f"count({_value(c)}) AS n{i}" for i, c in enumerate(columns)],
+                          *[f"percentile_approx({_value(c)}, {probe_sql}, {ACCURACY}) AS a{i}"
+                            for i, c in enumerate(columns)]).collect()[0]
     n_of = {c: int(first[f"n{i}"]) for i, c in enumerate(columns)}
     targets: list[_Target] = []
     plan: dict[tuple[str, float], tuple[int, float]] = {}
@@ -186,8 +190,10 @@ def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float] | tup
     """One aggregate: exact counts and ``percentile_approx`` (rank error at most ``n / accuracy``),
     returned lazily as one row per column: ``column_name``, ``n``, then one column per prob."""
     probs = list(probs)
-    agg = df.agg(*[F.count(_value(c)).alias(f"n{i}") for i, c in enumerate(columns)],
-                 *[F.percentile_approx(_value(c), probs, accuracy).alias(f"a{i}") for i, c in enumerate(columns)])
+    probe_sql = "array(" + ", ".join(sql_double(q) for q in probs) + ")"
+    agg = df.selectExpr(*[f"count({_value(c)}) AS n{i}" for i, c in enumerate(columns)],
+                        *[f"percentile_approx({_value(c)}, {probe_sql}, {accuracy}) AS a{i}"
+                          for i, c in enumerate(columns)])
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"a{i}").alias("q"))
                      for i, c in enumerate(columns)])
     return agg.select(F.inline(rows)).select("column_name", "n", *[F.col("q")[j].alias(f"p{j}") for j in range(len(probs))])

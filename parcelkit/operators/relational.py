@@ -86,23 +86,25 @@ def scope_filter(parcels: DataFrame, sales: DataFrame, land_use: DataFrame, *,
 def acquire_latest_enriched(parcels: DataFrame, sales: DataFrame, lookups: dict[str, DataFrame], *,
                             land_use_label: str = "Single Family Residential",
                             cutoff: _dt.date = _dt.date(2017, 12, 31),
-                            key: str = "parcelid") -> DataFrame:
+                            key: str = "parcelid", keep_sale_id: bool = False) -> DataFrame:
     """Parcel records joined to their latest sales, with the seven code descriptions.
 
     Returns every parcel column, then ``logerror``, ``transactiondate`` (a date) and the seven
     descriptions, limited to one land use, parcels with coordinates, and latest sales dated on or
-    before ``cutoff``. The cutoff applies after the latest date is chosen: a parcel whose latest
+    before ``cutoff`` (plus the sale record id as ``sale_id`` when asked). The cutoff applies after the latest date is chosen: a parcel whose latest
     sale is past it drops out rather than falling back to an earlier sale.
     """
     latest = latest_per_key(with_sale_date(sales, out_col="_sale_date"), key, "_sale_date")
+    sale_id = [F.col("id").alias("sale_id")] if keep_sale_id else []
     latest = (latest.where(F.col("_sale_date") <= F.lit(cutoff))
-                    .select(key, "logerror", F.col("_sale_date").alias("transactiondate")))
+                    .select(key, *sale_id, "logerror", F.col("_sale_date").alias("transactiondate")))
     scoped = parcels.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     joined = scoped.join(latest, key, "inner")
     enriched = lookup_enrich(joined, lookups)
     enriched = enriched.where(F.col("propertylandusedesc") == F.lit(land_use_label))
     desc_cols = [c for t in lookups.values() for c in t.columns if c not in lookups]
-    return enriched.select(*parcels.columns, "logerror", "transactiondate", *desc_cols)
+    extra = ["sale_id"] if keep_sale_id else []
+    return enriched.select(*parcels.columns, *extra, "logerror", "transactiondate", *desc_cols)
 
 
 # Reference SQL (DuckDB dialect) for the relational operators, over tables registered as views

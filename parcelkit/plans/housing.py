@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions import clean_double, integer_text, month_name, parse_sale_date, plain_decimal_text, recode
 from ..operators.features import age_from_year, bin_by_edges, filter_minimum, filter_ranges, select_rename
@@ -100,6 +101,18 @@ def acquire(spark: SparkSession, root: str) -> DataFrame:
                                    tables.lookups(spark, root), land_use_label=LAND_USE, cutoff=SALE_CUTOFF)
 
 
+def acquire_with_keys(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`acquire` plus the sale record id as ``sale_id`` (the parcel record id is ``id``)."""
+    return acquire_latest_enriched(tables.parcels(spark, root), tables.sales(spark, root),
+                                   tables.lookups(spark, root), land_use_label=LAND_USE, cutoff=SALE_CUTOFF,
+                                   keep_sale_id=True)
+
+
+def clean_dataset_keyed(acquired: DataFrame) -> DataFrame:
+    """:func:`clean_dataset` carrying ``property_id`` and ``sale_id`` first."""
+    return clean_dataset(acquired, keys={"id": "property_id", "sale_id": "sale_id"})
+
+
 def rename_working_columns(df: DataFrame) -> DataFrame:
     """The 14 working columns under their readable names, values and types unchanged."""
     return select_rename(df, WORKING_COLUMNS, RENAMES)
@@ -118,22 +131,27 @@ def cast_working_columns(df: DataFrame) -> DataFrame:
 
 
 def clean_dataset(acquired: DataFrame, max_null_fraction: float = MAX_NULL_FRACTION,
-                  min_row_fraction: float = MIN_ROW_FRACTION) -> DataFrame:
+                  min_row_fraction: float = MIN_ROW_FRACTION, keys: dict[str, str] | None = None) -> DataFrame:
     """Prune sparse columns, then sparse rows, drop tiny homes, keep the 14 working columns
     renamed, and cast ids, county codes and dates. NaN counts as missing.
 
-    One aggregate decides the columns; everything after is lazy. Raises ``ValueError`` when a
-    working column was pruned.
+    ``keys`` maps extra key columns to carry (exempt from pruning and counting) to their output
+    names; they come first. One aggregate decides the columns; everything after is lazy. Raises
+    ``ValueError`` when a working column was pruned.
     """
+    keys = keys or {}
     acquired = clean_double(acquired)
-    kept, _ = sparse_column_report(acquired, max_null_fraction)
+    body = acquired.drop(*keys)
+    kept, _ = sparse_column_report(body, max_null_fraction)
     lost = [c for c in WORKING_COLUMNS if c not in kept]
     if lost:
         raise ValueError(f"working columns pruned as too sparse: {lost}")
     threshold = int(min_row_fraction * len(kept))
-    rows = drop_sparse_rows(acquired.select(*kept), threshold)
+    rows = drop_sparse_rows(acquired.select(*keys, *kept), threshold, columns=kept)
     rows = filter_minimum(rows, "calculatedfinishedsquarefeet", MIN_LIVING_SQ_FEET)
-    return cast_working_columns(rename_working_columns(rows))
+    carried = [F.col(k).alias(v) for k, v in keys.items()]
+    renamed = rows.select(*carried, *[F.col(c).alias(RENAMES.get(c, c)) for c in WORKING_COLUMNS])
+    return cast_working_columns(renamed)
 
 
 def clean_sales(spark: SparkSession, root: str) -> DataFrame:

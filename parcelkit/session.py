@@ -16,6 +16,9 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # Building wide expressions calls the Python API thousands of times; call-site capture for
+    # error messages costs several JVM round-trips per call.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -26,7 +29,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     for key, value in SCALE_SETTINGS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
