@@ -395,3 +395,125 @@ def cluster_feature_ranking(spark: SparkSession, root: str) -> DataFrame:
     flags = [E.snake_name(f, lv) for f, lvs in levels.items() for lv in lvs]
     m = R.moments(wide, {f: F.col(f).cast("double") for f in flags}, "logerror")
     return spark.createDataFrame(R.rfe_ranking(m, 3), "feature string, ranking int")
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+# Independent statements of what the jobs above return, over the tables registered as views under
+# their own names. The tests compare each job with its statement.
+
+_DATE = "try_strptime(replace(transactiondate, '/', '-'), '%Y-%m-%d')::DATE"
+
+
+def _plain_text(expr: str, scale: int) -> str:
+    return (f"CASE WHEN {expr} IS NULL OR isnan({expr}) THEN NULL ELSE "
+            f"rtrim(rtrim(CAST(CAST({expr} AS DECIMAL(38,{scale})) AS VARCHAR), '0'), '.') END")
+
+
+REMOVE_COLUMNS_SQL = """
+SELECT * EXCLUDE (finishedsquarefeet13, finishedsquarefeet6, yardbuildingsqft26) FROM properties_2017
+"""
+
+SELECT_NUMERIC_SQL = """
+SELECT * EXCLUDE (parcelid, hashottuborspa, propertycountylandusecode, propertyzoningdesc, fireplaceflag,
+                  taxdelinquencyflag)
+FROM properties_2017
+"""
+
+FILTER_MINIMUM_SQL = """
+SELECT id, calculatedfinishedsquarefeet FROM properties_2017
+WHERE calculatedfinishedsquarefeet >= 50 AND NOT isnan(calculatedfinishedsquarefeet)
+"""
+
+CAST_IDENTIFIERS_SQL = f"""
+SELECT id, CAST(parcelid AS VARCHAR) AS parcel_id,
+       {_plain_text('rawcensustractandblock', 6)} AS blockgroup_assignment
+FROM properties_2017
+"""
+
+RECODE_VALUES_SQL = f"""
+SELECT id, CASE WHEN fips = 6037 THEN 'LA County' WHEN fips = 6059 THEN 'Orange County'
+                WHEN fips = 6111 THEN 'Ventura County' ELSE {_plain_text('fips', 10)} END AS county_by_fips
+FROM properties_2017
+"""
+
+PARSE_DATES_SQL = f"SELECT id, {_DATE} AS transaction_date FROM predictions_2017"
+
+MONTH_LABELS_SQL = f"SELECT id, strftime({_DATE}, '%B') AS transaction_month FROM predictions_2017"
+
+QUARTER_FLAGS_SQL = f"""
+SELECT id, coalesce(quarter(d) = 1, false) AS q1_transaction, coalesce(quarter(d) = 2, false) AS q2_transaction,
+       coalesce(quarter(d) = 3, false) AS q3_transaction, 'Q' || CAST(quarter(d) AS VARCHAR) AS transaction_quarter
+FROM (SELECT id, {_DATE} AS d FROM predictions_2017)
+"""
+
+AGE_FROM_YEAR_SQL = "SELECT id, yearbuilt AS year_built, 2017 - yearbuilt AS home_age FROM properties_2017"
+
+SIZE_BINS_SQL = """
+SELECT id, calculatedfinishedsquarefeet AS living_sq_feet,
+  CASE WHEN isnan(x) THEN NULL
+       WHEN x >= 360 AND x <= 1241 THEN '360-1241' WHEN x > 1241 AND x <= 1566 THEN '1241-1566'
+       WHEN x > 1566 AND x <= 2037 THEN '1566-2037' WHEN x > 2037 AND x <= 3855 THEN '2037-3855' END
+  AS living_sqfeet_binned
+FROM (SELECT *, calculatedfinishedsquarefeet AS x FROM properties_2017)
+"""
+
+ERA_BINS_SQL = """
+SELECT id, a AS home_age,
+  CASE WHEN a >= 2 AND a <= 40 THEN 'New Century' WHEN a > 40 AND a <= 57 THEN 'Late 20th Century'
+       WHEN a > 57 AND a <= 67 THEN 'Mid 20th Century' WHEN a > 67 AND a <= 110 THEN 'Early 20th Century' END
+  AS home_age_binned
+FROM (SELECT id, 2017 - yearbuilt AS a FROM properties_2017)
+"""
+
+DISTINCT_PERIODS_SQL = f"""
+SELECT period, CAST(row_number() OVER (ORDER BY period) AS INTEGER) AS position
+FROM (SELECT DISTINCT strftime({_DATE}, '%m/%Y') AS period FROM predictions_2017 WHERE {_DATE} IS NOT NULL)
+"""
+
+
+def _quartile_rows(table: str, column: str) -> str:
+    v = f"CASE WHEN isnan({column}) THEN NULL ELSE {column} END"
+    return (f"SELECT '{column}' AS column_name, count({v}) AS n, quantile_cont({v}, 0.25) AS q1, "
+            f"quantile_cont({v}, 0.5) AS median, quantile_cont({v}, 0.75) AS q3 FROM {table}")
+
+
+EXACT_QUARTILES_SQL = "\nUNION ALL\n".join(
+    [_quartile_rows("predictions_2017", c) for c in H.QUARTILE_SALE_COLUMNS]
+    + [_quartile_rows("properties_2017", c) for c in H.QUARTILE_PARCEL_COLUMNS])
+
+UPPER_EXCESS_SQL = """
+WITH f AS (SELECT quantile_cont(logerror, 0.75) + 1.5 * (quantile_cont(logerror, 0.75) - quantile_cont(logerror, 0.25))
+           AS hi FROM predictions_2017)
+SELECT id, CASE WHEN logerror IS NULL THEN NULL WHEN logerror > hi THEN logerror - hi ELSE 0 END
+       AS logerror_outliers_upper
+FROM predictions_2017, f
+"""
+
+CLUSTER_PROFILE_SQL = """
+WITH b AS (
+  SELECT CASE WHEN fips = 6037 THEN 'LA County' WHEN fips = 6059 THEN 'Orange County'
+              WHEN fips = 6111 THEN 'Ventura County'
+              WHEN fips IS NULL OR isnan(fips) THEN NULL
+              ELSE rtrim(rtrim(CAST(CAST(fips AS DECIMAL(38,10)) AS VARCHAR), '0'), '.') END AS county_by_fips,
+         CASE WHEN isnan(x) THEN NULL
+              WHEN x >= 360 AND x <= 1241 THEN '360-1241' WHEN x > 1241 AND x <= 1566 THEN '1241-1566'
+              WHEN x > 1566 AND x <= 2037 THEN '1566-2037' WHEN x > 2037 AND x <= 3855 THEN '2037-3855' END AS c
+  FROM (SELECT fips, calculatedfinishedsquarefeet AS x FROM properties_2017)),
+g AS (SELECT county_by_fips, count(*) AS rows FROM b GROUP BY 1),
+cc AS (SELECT county_by_fips, c, count(*) AS k FROM b WHERE c IS NOT NULL GROUP BY 1, 2),
+top AS (SELECT county_by_fips, c, k, row_number() OVER (PARTITION BY county_by_fips ORDER BY k DESC, c) AS r FROM cc)
+SELECT g.county_by_fips, g.rows, top.c AS top_category, coalesce(top.k, 0) AS top_count
+FROM g LEFT JOIN top ON g.county_by_fips IS NOT DISTINCT FROM top.county_by_fips AND top.r = 1
+"""
+
+GROUP_DIFFERENCE_F_SQL = f"""
+WITH s AS (SELECT DISTINCT id, logerror, month({_DATE}) AS g FROM predictions_2017
+           WHERE logerror IS NOT NULL AND {_DATE} IS NOT NULL),
+a AS (SELECT avg(logerror) AS grand, count(*) AS n, count(DISTINCT g) AS k FROM s),
+m AS (SELECT g, count(*) AS c, avg(logerror) AS mu FROM s GROUP BY g),
+ss AS (SELECT sum(m.c * (m.mu - a.grand) ^ 2) AS ssb FROM m, a),
+sw AS (SELECT sum((s.logerror - m.mu) ^ 2) AS ssw FROM s JOIN m USING (g))
+SELECT CAST(a.k AS INTEGER) AS groups, a.n, (ssb / (a.k - 1)) / (ssw / (a.n - a.k)) AS f_statistic,
+       a.k - 1 AS df_between, a.n - a.k AS df_within
+FROM a, ss, sw
+"""
