@@ -2,8 +2,8 @@
 
 Every model here is a least-squares problem with an unpenalised intercept, so it depends on the
 data only through the count, the means and the population covariance of features and target.
-One aggregate (``covar_pop`` per pair: numerically stable, mergeable partial aggregates) computes
-them over any number of rows; the driver solves a feature-by-feature system, and predictions are
+Two aggregates (means, then sums of products of centred values: numerically stable, mergeable
+partial aggregates) compute them over any number of rows; the driver solves a feature-by-feature system, and predictions are
 a projection. Refits for feature elimination reuse sub-matrices of the same moments.
 
 Objective scale: ``(1/2n) sum (y - c - x.b)^2 = (1/2) (var_y - 2 b.s_xy + b' S_xx b)`` once the
@@ -54,28 +54,36 @@ class LinearModel:
 
 
 def moments(df: DataFrame, features: dict[str, Column] | list[str], target: str | Column) -> Moments:
-    """Count, means and population covariances of ``features`` and ``target`` in one aggregate.
-    Rows where any input is NULL should be removed by the caller."""
+    """Count, means and population covariances of ``features`` and ``target``.
+
+    Two aggregates: the means, then plain sums of products of centred values (the two-pass
+    algorithm: no cancellation, and one small buffer per pair, so even a wide expansion stays in
+    generated code). Rows where any input is NULL should be removed by the caller.
+    """
     if isinstance(features, list):
         features = {f: F.col(f) for f in features}
     names = list(features)
     xs = [features[f].cast("double") for f in names]
     y = (F.col(target) if isinstance(target, str) else target).cast("double")
     k = len(names)
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("my"), F.var_pop(y).alias("vy")]
-    aggs += [F.avg(x).alias(f"m{i}") for i, x in enumerate(xs)]
-    aggs += [F.covar_pop(xs[i], xs[j]).alias(f"c{i}_{j}") for i in range(k) for j in range(i, k)]
-    aggs += [F.covar_pop(xs[i], y).alias(f"cy{i}") for i in range(k)]
-    r = df.agg(*aggs).collect()[0]
-    n = int(r["n"])
+    cols = df.select(*[x.alias(f"x{i}") for i, x in enumerate(xs)], y.alias("y"))
+    first = cols.selectExpr("count(1) AS n", "avg(y) AS my", *[f"avg(x{i}) AS m{i}" for i in range(k)]).collect()[0]
+    n = int(first["n"])
     if n == 0:
         raise ValueError("no rows to fit on")
+    means = [float(first[f"m{i}"]) for i in range(k)]
+    my = float(first["my"])
+    centred = cols.selectExpr(*[f"x{i} - CAST('{means[i]!r}' AS DOUBLE) AS x{i}" for i in range(k)],
+                              f"y - CAST('{my!r}' AS DOUBLE) AS y")
+    sums = [f"sum(x{i} * x{j}) AS c{i}_{j}" for i in range(k) for j in range(i, k)]
+    sums += [f"sum(x{i} * y) AS cy{i}" for i in range(k)] + ["sum(y * y) AS vy"]
+    r = centred.selectExpr(*sums).collect()[0]
     cov = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
-            cov[i, j] = cov[j, i] = r[f"c{i}_{j}"]
-    return Moments(n, names, np.array([r[f"m{i}"] for i in range(k)], dtype=float), float(r["my"]), cov,
-                   np.array([r[f"cy{i}"] for i in range(k)], dtype=float), float(r["vy"]))
+            cov[i, j] = cov[j, i] = r[f"c{i}_{j}"] / n
+    return Moments(n, names, np.array(means, dtype=float), my, cov,
+                   np.array([r[f"cy{i}"] / n for i in range(k)], dtype=float), float(r["vy"]) / n)
 
 
 def _scaled(m: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ from ..operators.evaluate import model_comparison, split_scorecard
 from ..session import fixed_path
 from ..sources import csv as CSV
 from ..sources import tables as T
-from ..sources.snapshot import materialize, write_replace
+from ..sources.snapshot import materialize, stage_snapshot, write_replace
 from ..streaming.latest import latest_sales_stream
 from . import housing as H
 from . import modeling as MD
@@ -287,44 +287,50 @@ IMPUTE_COLUMNS = ["home_value", "bathroom_count", "bedroom_count", "living_sq_fe
                   "property_sq_feet", "year_built", "home_age"]
 
 
-def _split_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned, in-range sales, one row per sale record, with month, age and an exact 56/24/20
-    split keyed by the sale id. Written once to the shared folder."""
-    acquired = materialize(H.acquire_with_keys(spark, root), "acquired-keys")
-    clean = H.clean_dataset_keyed(acquired)
-    rows = H.in_range_sales(clean)
-    first = rows.groupBy("sale_id").agg(F.min("property_id").alias("property_id"))
-    rows = rows.join(first, ["sale_id", "property_id"], "left_semi").dropDuplicates(["sale_id"])
-    rows = H.with_month(rows)
-    return materialize(S.three_way_split(rows, "sale_id", seed=123), "split-sales")
+def _inputs(root: str) -> list[str]:
+    return [f"{root.rstrip('/')}/{name}.parquet" for name in (T.PARCELS, T.SALES, *[t for t, _, _ in T.LOOKUPS])]
 
 
-def _imputed(spark: SparkSession, root: str):
-    rows = _split_sales(spark, root)
-    imputer, train = IM.IterativeImputer.fit(rows.where(F.col("split") == "train"), IMPUTE_COLUMNS)
-    holdout = imputer.transform(rows.where(F.col("split") != "train"))
-    return imputer, train, holdout
+def _split_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned, in-range sales, one row per sale record, with month, age and an exact 56/24/20
+    split keyed by the sale id."""
+    def build():
+        acquired = materialize(H.acquire_with_keys(spark, root), "acquired-keys")
+        clean = H.clean_dataset_keyed(acquired)
+        rows = H.in_range_sales(clean)
+        first = rows.groupBy("sale_id").agg(F.min("property_id").alias("property_id"))
+        rows = rows.join(first, ["sale_id", "property_id"], "left_semi").dropDuplicates(["sale_id"])
+        rows = H.with_month(rows)
+        return S.three_way_split(rows, "sale_id", seed=123)
+    return stage_snapshot(spark, "split-sales", _inputs(root), build)
+
+
+def _imputed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """All splits with gaps filled: train by the fitted imputer, validate and test by replaying it."""
+    def build():
+        rows = _split_sales(spark, root)
+        imputer, train = IM.IterativeImputer.fit(rows.where(F.col("split") == "train"), IMPUTE_COLUMNS)
+        holdout = imputer.transform(rows.where(F.col("split") != "train"))
+        return train.unionByName(holdout)
+    return stage_snapshot(spark, "imputed-sales", _inputs(root), build)
 
 
 def impute_iterative(spark: SparkSession, root: str) -> DataFrame:
     """Training sales with gaps in the nine numeric columns filled by the iterative imputer."""
-    _, train, _ = _imputed(spark, root)
-    return train
+    return _imputed_rows(spark, root).where(F.col("split") == "train")
 
 
 def impute_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Validate and test sales filled by replaying the imputer fitted on train."""
-    _, _, holdout = _imputed(spark, root)
-    return holdout
+    return _imputed_rows(spark, root).where(F.col("split") != "train")
 
 
 def _prepared(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, list[str]]]:
-    _, train, holdout = _imputed(spark, root)
-    rows = train.unionByName(holdout)
-    flags = PF.quarter_flags("transaction_date")
-    rows = rows.withColumns({**flags, "home_age_binned": H.era_bin("home_age"),
-                             "living_sqfeet_binned": H.size_bin("living_sq_feet")})
-    rows = materialize(rows, "prepared")
+    def build():
+        flags = PF.quarter_flags("transaction_date")
+        return _imputed_rows(spark, root).withColumns({**flags, "home_age_binned": H.era_bin("home_age"),
+                                                        "living_sqfeet_binned": H.size_bin("living_sq_feet")})
+    rows = stage_snapshot(spark, "prepared-sales", _inputs(root), build)
     levels = E.fit_levels(rows.where(F.col("split") == "train"), ENCODED_FEATURES)
     return rows, levels
 
@@ -340,6 +346,7 @@ MODEL_KINDS = ["linear", "lasso", "tweedie", "polynomial", "pca"]
 
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
+    """Every prepared sale with the mean baseline and the five models' predictions (fit on train)."""
     rows, _ = _prepared(spark, root)
     baseline = rows.where(F.col("split") == "train").agg(F.avg("logerror")).collect()[0][0]
     preds = {"baseline": F.lit(float(baseline))}
@@ -361,19 +368,23 @@ def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _clustered(spark: SparkSession, root: str) -> DataFrame:
-    rows, _ = _prepared(spark, root)
-    train = rows.where(F.col("split") == "train")
-    specs = {
-        "month_clusters": ("property_sq_feet", F.col("transaction_month"), 9),
-        "era_clusters": ("living_sq_feet", F.col("home_age_binned"), 4),
-        "size_clusters": ("home_age", F.col("living_sqfeet_binned"), 4),
-    }
-    out = rows
-    for name, (numeric, category, k) in specs.items():
-        fit_rows = train.where(F.col(numeric).isNotNull())
-        assigned = MD.cluster_assignments(fit_rows, numeric, category, k, key="sale_id")
-        out = out.join(assigned.withColumnRenamed("cluster", name), "sale_id", "left")
-    return materialize(out, "clustered")
+    """Prepared sales with three cluster ids fitted on train (lot size with month, living area with
+    era, age with size range); rows outside train get no id."""
+    def build():
+        rows, _ = _prepared(spark, root)
+        train = rows.where(F.col("split") == "train")
+        specs = {
+            "month_clusters": ("property_sq_feet", F.col("transaction_month"), 9),
+            "era_clusters": ("living_sq_feet", F.col("home_age_binned"), 4),
+            "size_clusters": ("home_age", F.col("living_sqfeet_binned"), 4),
+        }
+        out = rows
+        for name, (numeric, category, k) in specs.items():
+            fit_rows = train.where(F.col(numeric).isNotNull())
+            assigned = MD.cluster_assignments(fit_rows, numeric, category, k, key="sale_id")
+            out = out.join(assigned.withColumnRenamed("cluster", name), "sale_id", "left")
+        return out
+    return stage_snapshot(spark, "clustered-sales", _inputs(root), build)
 
 
 CLUSTER_ENCODED = ["transaction_month", "home_age_binned", "bathroom_count", "bedroom_count", "county_by_fips",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,4 +64,44 @@ def cached_load(spark: SparkSession, name: str, build: Callable[[], DataFrame],
     return reader.load(path)
 
 
-__all__ = ["cached_load", "materialize", "write_replace"]
+def _code_fingerprint() -> str:
+    """Hash of this package's sources, so snapshots made by other code are never reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode())
+                    h.update(fh.read())
+    return h.hexdigest()[:12]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Hash of the names, sizes and modification times of every file under ``paths``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha1()
+    for path in sorted(paths):
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(conf)
+        files = fs.listFiles(jpath, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        h.update("\n".join(sorted(entries)).encode())
+    return h.hexdigest()[:16]
+
+
+def stage_snapshot(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """A pipeline stage's output, written once per version of its input files and of this code, and
+    read back by every later job that needs it (:func:`cached_load` keyed by both fingerprints)."""
+    key = f"{name}-{CODE_FINGERPRINT}-{input_fingerprint(spark, inputs)}"
+    return cached_load(spark, key, build)
+
+
+__all__ = ["cached_load", "input_fingerprint", "materialize", "stage_snapshot", "write_replace"]
