@@ -42,6 +42,7 @@ class _Target:
     ranks: tuple[int, ...]           # 0-based order statistics needed
     lo: float | None = None          # None means unbounded
     hi: float | None = None
+    # Targets of one column share merged brackets; a target's own rows are those of its span.
     values: dict[int, float] = field(default_factory=dict)
 
 
@@ -75,14 +76,74 @@ def _explode_targets(df: DataFrame, entries: list[str]) -> DataFrame:
     return df.select(F.explode(F.expr(arr)).alias("e")).select("e.*")
 
 
+def _merged_brackets(targets: list[_Target]) -> dict[str, list[list]]:
+    """Per column, its targets' brackets sorted and merged where they overlap: ``[lo, hi, [tids]]``
+    with ``None`` for an open end."""
+    by_col: dict[str, list[_Target]] = {}
+    for t in targets:
+        by_col.setdefault(t.column, []).append(t)
+    out: dict[str, list[list]] = {}
+    for c, ts in by_col.items():
+        spans = sorted(([t.lo, t.hi, [t.tid]] for t in ts),
+                       key=lambda b: -math.inf if b[0] is None else b[0])
+        merged: list[list] = []
+        for lo, hi, tids in spans:
+            if merged:
+                plo, phi, ptids = merged[-1]
+                if phi is None or lo is None or lo <= phi:
+                    merged[-1] = [plo, None if (phi is None or hi is None) else max(phi, hi), ptids + tids]
+                    continue
+            merged.append([lo, hi, tids])
+        out[c] = merged
+    return out
+
+
+def _region_sql(v: str, spans: list[list]) -> str:
+    """Region code of value expression ``v`` against sorted disjoint spans (even: outside, odd:
+    inside span ``(code - 1) / 2``)."""
+    parts = []
+    for j, (lo, hi, _) in enumerate(spans):
+        if lo is not None:
+            parts.append(f"WHEN {v} < {sql_double(lo)} THEN {2 * j}")
+        parts.append(f"WHEN {v} <= {sql_double(hi)} THEN {2 * j + 1}" if hi is not None else f"ELSE {2 * j + 1}")
+        if hi is None:
+            break
+    else:
+        parts.append(f"ELSE {2 * len(spans)}")
+    return f"(CASE WHEN {v} IS NULL THEN NULL {' '.join(parts)} END)"
+
+
 def _collect_brackets(df: DataFrame, targets: list[_Target]) -> list | None:
-    """``(tid, below, v, count)`` groups for all targets, or None if too many to collect."""
-    entries = [f"CASE WHEN {_below(t)} THEN named_struct('tid', {t.tid}, 'below', true, 'v', CAST(NULL AS DOUBLE)) "
-               f"WHEN {_in_bracket(t)} THEN named_struct('tid', {t.tid}, 'below', false, 'v', {_value(t.column)}) END"
-               for t in targets]
-    long = _explode_targets(df, entries)
-    groups = long.groupBy("tid", "below", "v").count().limit(MAX_COLLECTED_GROUPS + 1).collect()
-    return None if len(groups) > MAX_COLLECTED_GROUPS else groups
+    """``(tid, below, v, count)`` groups for all targets, or None if too many to collect.
+
+    One ``stack`` row per (row, column) carries the value's region against that column's merged
+    brackets; grouping by (column, region, value-if-inside) counts everything below each bracket
+    and every distinct value inside it in a single partial-aggregated pass."""
+    spans = _merged_brackets(targets)
+    columns = list(spans)
+    # Small projections first (clean value, then region), so every step stays in generated code.
+    vals = df.selectExpr(*[f"{_value(c)} AS v{i}" for i, c in enumerate(columns)])
+    regions = vals.selectExpr(*[f"{_region_sql(f'v{i}', spans[c])} AS r{i}" for i, c in enumerate(columns)],
+                              *[f"v{i}" for i in range(len(columns))])
+    tagged = regions.selectExpr(*[f"r{i}" for i in range(len(columns))],
+                                *[f"CASE WHEN r{i} % 2 = 1 THEN v{i} END AS w{i}" for i in range(len(columns))])
+    stack_args = [f"{i}, r{i}, w{i}" for i in range(len(columns))]
+    long = tagged.selectExpr(f"stack({len(columns)}, {', '.join(stack_args)}) AS (c, region, v)")
+    groups = (long.where("region IS NOT NULL").groupBy("c", "region", "v").count()
+                  .limit(MAX_COLLECTED_GROUPS + 1).collect())
+    if len(groups) > MAX_COLLECTED_GROUPS:
+        return None
+    out = []
+    for g in groups:
+        c = columns[g["c"]]
+        region = g["region"]
+        for j, (_, _, tids) in enumerate(spans[c]):
+            for tid in tids:
+                if region < 2 * j + 1:
+                    out.append({"tid": tid, "below": True, "v": None, "count": g["count"]})
+                elif region == 2 * j + 1:
+                    out.append({"tid": tid, "below": False, "v": g["v"], "count": g["count"]})
+    return out
 
 
 def _narrow(df: DataFrame, targets: list[_Target]) -> None:
@@ -115,9 +176,10 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float] | tupl
     eps = 2.0 / ACCURACY
     probe_ps = sorted({min(1.0, max(0.0, q)) for p in probs for q in (p - eps, p + eps)})
     probe_sql = "array(" + ", ".join(sql_double(q) for q in probe_ps) + ")"
-    first = df.selectExpr(*[f"count({_value(c)}) AS n{i}" for i, c in enumerate(columns)],
-                          *[f"percentile_approx({_value(c)}, {probe_sql}, {ACCURACY}) AS a{i}"
-                            for i, c in enumerate(columns)]).collect()[0]
+    vals = df.selectExpr(*[f"{_value(c)} AS v{i}" for i, c in enumerate(columns)])
+    first = vals.selectExpr(*[f"count(v{i}) AS n{i}" for i in range(len(columns))],
+                            *[f"percentile_approx(v{i}, {probe_sql}, {ACCURACY}) AS a{i}"
+                              for i in range(len(columns))]).collect()[0]
     n_of = {c: int(first[f"n{i}"]) for i, c in enumerate(columns)}
     targets: list[_Target] = []
     plan: dict[tuple[str, float], tuple[int, float]] = {}

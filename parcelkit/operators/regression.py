@@ -2,9 +2,10 @@
 
 Every model here is a least-squares problem with an unpenalised intercept, so it depends on the
 data only through the count, the means and the population covariance of features and target.
-Two aggregates (means, then sums of products of centred values: numerically stable, mergeable
-partial aggregates) compute them over any number of rows; the driver solves a feature-by-feature system, and predictions are
-a projection. Refits for feature elimination reuse sub-matrices of the same moments.
+One aggregate of ``covar_pop`` per pair (narrow inputs) or two aggregates (means, then sums of
+products of centred values; wide inputs) compute them over any number of rows with mergeable
+partial aggregates; the driver solves a feature-by-feature system, and predictions are a
+projection. Refits for feature elimination reuse sub-matrices of the same moments.
 
 Objective scale: ``(1/2n) sum (y - c - x.b)^2 = (1/2) (var_y - 2 b.s_xy + b' S_xx b)`` once the
 intercept is optimised, so penalised problems are solved directly on ``S_xx`` and ``s_xy``.
@@ -67,6 +68,8 @@ def moments(df: DataFrame, features: dict[str, Column] | list[str], target: str
     y = (F.col(target) if isinstance(target, str) else target).cast("double")
     k = len(names)
     cols = df.select(*[x.alias(f"x{i}") for i, x in enumerate(xs)], y.alias("y"))
+    if k <= SINGLE_PASS_MAX_FEATURES:
+        return _moments_one_pass(cols, names)
     first = cols.selectExpr("count(1) AS n", "avg(y) AS my", *[f"avg(x{i}) AS m{i}" for i in range(k)]).collect()[0]
     n = int(first["n"])
     if n == 0:
@@ -86,6 +89,27 @@ def moments(df: DataFrame, features: dict[str, Column] | list[str], target: str
                    np.array([r[f"cy{i}"] / n for i in range(k)], dtype=float), float(r["vy"]) / n)
 
 
+SINGLE_PASS_MAX_FEATURES = 10
+
+
+def _moments_one_pass(cols: DataFrame, names: list[str]) -> Moments:
+    """Narrow inputs: one aggregate of ``covar_pop`` per pair (stable co-moment merging)."""
+    k = len(names)
+    aggs = ["count(1) AS n", "avg(y) AS my", "var_pop(y) AS vy", *[f"avg(x{i}) AS m{i}" for i in range(k)]]
+    aggs += [f"covar_pop(x{i}, x{j}) AS c{i}_{j}" for i in range(k) for j in range(i, k)]
+    aggs += [f"covar_pop(x{i}, y) AS cy{i}" for i in range(k)]
+    r = cols.selectExpr(*aggs).collect()[0]
+    n = int(r["n"])
+    if n == 0:
+        raise ValueError("no rows to fit on")
+    cov = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            cov[i, j] = cov[j, i] = r[f"c{i}_{j}"]
+    return Moments(n, names, np.array([r[f"m{i}"] for i in range(k)], dtype=float), float(r["my"]), cov,
+                   np.array([r[f"cy{i}"] for i in range(k)], dtype=float), float(r["vy"]))
+
+
 def _scaled(m: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     d = np.sqrt(np.diag(m.cov_xx))
     d = np.where(d > 0, d, 1.0)

@@ -37,6 +37,10 @@ def _id_counts(written: DataFrame) -> DataFrame:
     return written.select("id", PF.non_null_count(written).alias("non_null_count"))
 
 
+def _inputs(root: str) -> list[str]:
+    return [f"{root.rstrip('/')}/{name}.parquet" for name in (T.PARCELS, T.SALES, *[t for t, _, _ in T.LOOKUPS])]
+
+
 # ------------------------------------------------------------------ acquisition and relational
 
 def acquire_latest_enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -75,14 +79,19 @@ def select_rename(spark: SparkSession, root: str) -> DataFrame:
     return H.rename_working_columns(H.acquire(spark, root))
 
 
+def _clean(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned sales, written once per input and code version and shared by later jobs."""
+    return stage_snapshot(spark, "clean-sales", _inputs(root), lambda: H.clean_sales(spark, root))
+
+
 def clean_dataset(spark: SparkSession, root: str) -> DataFrame:
-    return H.clean_sales(spark, root)
+    return _clean(spark, root)
 
 
 def csv_sink(spark: SparkSession, root: str) -> DataFrame:
     """Export the cleaned sales as a headed CSV folder (replacing the previous export) and return
     the rows read back from it."""
-    return CSV.round_trip_csv(H.clean_sales(spark, root), fixed_path(spark, "exports", "clean_sales_csv"))
+    return CSV.round_trip_csv(_clean(spark, root), fixed_path(spark, "exports", "clean_sales_csv"))
 
 
 def latest_sale_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -191,11 +200,11 @@ def upper_excess_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_ranges(spark: SparkSession, root: str) -> DataFrame:
-    return H.in_range_sales(H.clean_sales(spark, root))
+    return H.in_range_sales(_clean(spark, root))
 
 
 def cap_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return O.cap_outliers(H.clean_sales(spark, root), H.CAPPED_COLUMNS)
+    return O.cap_outliers(_clean(spark, root), H.CAPPED_COLUMNS)
 
 
 # ------------------------------------------------------------------ missing data
@@ -248,7 +257,7 @@ def group_difference_test(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _in_range(spark: SparkSession, root: str) -> DataFrame:
-    return H.in_range_sales(H.clean_sales(spark, root))
+    return H.in_range_sales(_clean(spark, root))
 
 
 def logerror_by_month_test(spark: SparkSession, root: str) -> DataFrame:
@@ -287,10 +296,6 @@ IMPUTE_COLUMNS = ["home_value", "bathroom_count", "bedroom_count", "living_sq_fe
                   "property_sq_feet", "year_built", "home_age"]
 
 
-def _inputs(root: str) -> list[str]:
-    return [f"{root.rstrip('/')}/{name}.parquet" for name in (T.PARCELS, T.SALES, *[t for t, _, _ in T.LOOKUPS])]
-
-
 def _split_sales(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned, in-range sales, one row per sale record, with month, age and an exact 56/24/20
     split keyed by the sale id."""
