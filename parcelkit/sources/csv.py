@@ -1,28 +1,31 @@
 """Headed CSV import and export.
 
-Options are symmetric on both sides so a written folder reads back unchanged: RFC 4180 quoting
-(a quote inside a value is doubled), quoted values may hold line breaks (``multiLine``), a NULL is
-an empty unquoted field and an empty string is ``""``. Schemas are always declared, never
+Options pair up so a written folder reads back unchanged: RFC 4180 quoting (a quote inside a
+value is doubled), quoted values may hold line breaks (``multiLine`` on read), a NULL is an empty
+unquoted field and empty text is ``""``. Schemas are always declared, never
 inferred, so reading costs one pass and types cannot drift with the data.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
-    "mode": "FAILFAST",
 }
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+# A quoted empty field reads as this marker, which string columns turn back into empty text, so
+# empty text and NULL (an unquoted empty field) stay apart.
+_EMPTY_MARK = "\u0000empty\u0000"
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": _EMPTY_MARK}
 
 INDEX_COLUMN = "_row_index"
 
@@ -30,18 +33,20 @@ INDEX_COLUMN = "_row_index"
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of headed CSV files, replacing earlier content."""
     writer = df.write.mode("overwrite")
-    for k, v in CSV_OPTIONS.items():
-        if k not in ("multiLine", "mode"):
-            writer = writer.option(k, v)
+    for k, v in WRITE_OPTIONS.items():
+        writer = writer.option(k, v)
     writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV folder or file with a declared schema."""
     reader = spark.read.schema(schema)
-    for k, v in CSV_OPTIONS.items():
+    for k, v in READ_OPTIONS.items():
         reader = reader.option(k, v)
-    return reader.csv(path)
+    df = reader.csv(path)
+    strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c))
+                           for c in strings}) if strings else df
 
 
 def read_indexed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
