@@ -151,3 +151,22 @@ WHERE l.propertylandusedesc = 'Single Family Residential'
   AND p.latitude IS NOT NULL AND p.longitude IS NOT NULL
   AND {SALE_DATE_SQL.replace('transactiondate', 's.transactiondate')} <= DATE '2017-12-31'
 """
+
+ACQUIRE_LATEST_ENRICHED_SQL = f"""
+WITH s AS (SELECT parcelid, logerror, {SALE_DATE_SQL} AS d FROM predictions_2017),
+m AS (SELECT parcelid, max(d) AS md FROM s WHERE d IS NOT NULL GROUP BY parcelid),
+l AS (SELECT s.parcelid, s.logerror, s.d AS transactiondate FROM s JOIN m ON s.parcelid = m.parcelid AND s.d = m.md
+      WHERE s.d <= DATE '2017-12-31')
+SELECT p.*, l.logerror, l.transactiondate, a.airconditioningdesc, r.architecturalstyledesc, b.buildingclassdesc,
+       h.heatingorsystemdesc, u.propertylandusedesc, t.storydesc, c.typeconstructiondesc
+FROM properties_2017 p
+JOIN l ON p.parcelid = l.parcelid
+LEFT JOIN airconditioningtype a ON p.airconditioningtypeid = a.airconditioningtypeid
+LEFT JOIN architecturalstyletype r ON p.architecturalstyletypeid = r.architecturalstyletypeid
+LEFT JOIN buildingclasstype b ON p.buildingclasstypeid = b.buildingclasstypeid
+LEFT JOIN heatingorsystemtype h ON p.heatingorsystemtypeid = h.heatingorsystemtypeid
+LEFT JOIN propertylandusetype u ON p.propertylandusetypeid = u.propertylandusetypeid
+LEFT JOIN storytype t ON p.storytypeid = t.storytypeid
+LEFT JOIN typeconstructiontype c ON p.typeconstructiontypeid = c.typeconstructiontypeid
+WHERE u.propertylandusedesc = 'Single Family Residential' AND p.latitude IS NOT NULL AND p.longitude IS NOT NULL
+"""

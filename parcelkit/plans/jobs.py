@@ -533,3 +533,11 @@ SELECT CAST(a.k AS INTEGER) AS groups, a.n, (ssb / (a.k - 1)) / (ssw / (a.n - a.
        a.k - 1 AS df_between, a.n - a.k AS df_within
 FROM a, ss, sw
 """
+
+SELECT_RENAME_SQL = f"""
+SELECT parcelid AS parcel_id, taxvaluedollarcnt AS home_value, logerror, bathroomcnt AS bathroom_count,
+       bedroomcnt AS bedroom_count, calculatedfinishedsquarefeet AS living_sq_feet, fips AS county_by_fips,
+       latitude, longitude, lotsizesquarefeet AS property_sq_feet, propertycountylandusecode AS county_zoning_code,
+       rawcensustractandblock AS blockgroup_assignment, transactiondate AS transaction_date, yearbuilt AS year_built
+FROM ({REL.ACQUIRE_LATEST_ENRICHED_SQL})
+"""

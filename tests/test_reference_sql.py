@@ -10,6 +10,8 @@ from parcelkit.plans import jobs
 from compare import assert_same_rows
 
 CASES = {
+    "acquire_latest_enriched": relational.ACQUIRE_LATEST_ENRICHED_SQL,
+    "select_rename": jobs.SELECT_RENAME_SQL,
     "group_max": relational.GROUP_MAX_SQL,
     "latest_per_key": relational.LATEST_PER_KEY_SQL,
     "inner_join_using": relational.INNER_JOIN_USING_SQL,
