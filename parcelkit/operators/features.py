@@ -19,9 +19,12 @@ def select_numeric(df: DataFrame, exclude: list[str] | tuple[str, ...] = ()) ->
 
 
 def filter_minimum(df: DataFrame, column: str, minimum: float) -> DataFrame:
-    """Rows whose ``column`` is at least ``minimum``; NULL and NaN fail."""
-    c = nan_to_null(column)
-    return df.where(c.isNotNull() & (c >= F.lit(minimum)))
+    """Rows whose ``column`` is at least ``minimum``; NULL and NaN fail. Written as a plain
+    comparison so Parquet can skip row groups (NaN sorts above every number, hence the guard)."""
+    cond = F.col(column) >= F.lit(minimum)
+    if dict(df.dtypes)[column] in ("double", "float"):
+        cond = cond & ~F.isnan(column)
+    return df.where(cond)
 
 
 def filter_ranges(df: DataFrame, ranges: dict[str, tuple[float, float]]) -> DataFrame:
