@@ -48,6 +48,12 @@ def acquire_latest_enriched(spark: SparkSession, root: str) -> DataFrame:
     return H.acquire(spark, root)
 
 
+def cached_load(spark: SparkSession, root: str) -> DataFrame:
+    """The acquisition through a read-through snapshot in the shared folder: read it if a snapshot
+    of the same input files exists, else run the joins, write the snapshot and read it back."""
+    return stage_snapshot(spark, "acquired", _inputs(root), lambda: H.acquire(spark, root))
+
+
 def inner_join_using(spark: SparkSession, root: str) -> DataFrame:
     return REL.parcel_sale_pairs(T.parcels(spark, root), T.sales(spark, root))
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
+import shutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +13,35 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import fixed_path, scratch_path
 
 
+_SCRATCH: list[tuple[SparkSession, str]] = []
+
+
+def _remove_scratch() -> None:
+    """At exit, delete the scratch folders this process wrote (and nothing else)."""
+    for spark, path in _SCRATCH:
+        try:
+            jvm = spark.sparkContext._jvm
+            jpath = jvm.org.apache.hadoop.fs.Path(path)
+            jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+        except Exception:
+            if path.startswith("file:") or path.startswith("/"):
+                shutil.rmtree(path.replace("file://", "").replace("file:", ""), ignore_errors=True)
+
+
+atexit.register(_remove_scratch)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder under ``spark.checkpoint.dir`` and read it back.
 
     This cuts lineage (a lost executor re-reads files instead of recomputing joins), and unlike an
-    RDD checkpoint the re-read keeps Parquet column pruning and filter pushdown.
+    RDD checkpoint the re-read keeps Parquet column pruning and filter pushdown. The folder is
+    removed when the process exits.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     df.write.mode("error").parquet(path)
+    _SCRATCH.append((spark, path))
     return spark.read.parquet(path)
 
 

@@ -53,3 +53,11 @@ def test_group_difference_statistic(spark, sf01, duck01):
     expected = duck01.execute(jobs.GROUP_DIFFERENCE_F_SQL).df()
     assert_same_rows(actual.drop(columns=["p_value"]), expected, rel=1e-7)
     assert 0.0 <= actual["p_value"][0] <= 1.0
+
+
+def test_cached_load_reads_back_the_acquisition(spark, sf01, duck01):
+    first = jobs.cached_load(spark, sf01).toPandas()
+    again = jobs.cached_load(spark, sf01).toPandas()
+    expected = duck01.execute(relational.ACQUIRE_LATEST_ENRICHED_SQL).df()
+    assert_same_rows(first, expected)
+    assert_same_rows(again, expected)
