@@ -7,6 +7,9 @@ Scale notes
   aggregate (partial aggregation on the map side collapses the hot parcel to one row per task)
   and keeps matching rows with a semi-join on ``(key, date)``, which spreads a hot parcel over
   its dates; AQE's skew-join rule splits whatever hot partition remains.
+* Parcel/sale joins go through :func:`parcelkit.operators.skew.hot_key_join`, which finds parcels
+  holding a large share of the sales and joins them through a size-checked broadcast (or a salted
+  join), so no single task receives a hot parcel's sales.
 * Lookup tables are small and fixed-size, so the planner broadcasts them on its own size
   estimate (``spark.sql.autoBroadcastJoinThreshold``); beyond that threshold it falls back to a
   sort-merge join. Nothing here forces a broadcast of data whose size grows.
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import parse_sale_date
+from .skew import hot_key_join
 
 
 def group_max(df: DataFrame, key: str, value: str | Column, alias: str) -> DataFrame:
@@ -64,7 +68,7 @@ def parcel_sale_pairs(parcels: DataFrame, sales: DataFrame, key: str = "parcelid
     """Every parcel record paired with every sale of the same parcel (one row per pair)."""
     p = parcels.select(F.col(key), F.col("id").alias("property_id"))
     s = sales.select(F.col(key), F.col("id").alias("sale_id"), "logerror", "transactiondate")
-    return inner_join_using(p, s, key).select(key, "property_id", "sale_id", "logerror", "transactiondate")
+    return hot_key_join(s, p, key).select(key, "property_id", "sale_id", "logerror", "transactiondate")
 
 
 def scope_filter(parcels: DataFrame, sales: DataFrame, land_use: DataFrame, *,
@@ -80,7 +84,7 @@ def scope_filter(parcels: DataFrame, sales: DataFrame, land_use: DataFrame, *,
     s = (with_sale_date(sales)
          .where(F.col("transaction_date") <= F.lit(cutoff))
          .select(F.col(key), F.col("id").alias("sale_id"), "transaction_date"))
-    return p.join(s, key, "inner").select("property_id", "sale_id", key, "transaction_date")
+    return hot_key_join(s, p, key).select("property_id", "sale_id", key, "transaction_date")
 
 
 def acquire_latest_enriched(parcels: DataFrame, sales: DataFrame, lookups: dict[str, DataFrame], *,
@@ -99,7 +103,7 @@ def acquire_latest_enriched(parcels: DataFrame, sales: DataFrame, lookups: dict[
     latest = (latest.where(F.col("_sale_date") <= F.lit(cutoff))
                     .select(key, *sale_id, "logerror", F.col("_sale_date").alias("transactiondate")))
     scoped = parcels.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    joined = scoped.join(latest, key, "inner")
+    joined = hot_key_join(latest, scoped, key)
     enriched = lookup_enrich(joined, lookups)
     enriched = enriched.where(F.col("propertylandusedesc") == F.lit(land_use_label))
     desc_cols = [c for t in lookups.values() for c in t.columns if c not in lookups]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import nan_to_null, parse_sale_date
+from ..operators.skew import hot_key_join
 
 
 def first_parcel_record(parcels: DataFrame, key: str = "parcelid") -> DataFrame:
@@ -25,7 +26,7 @@ def sale_model_frame(sales: DataFrame, parcels: DataFrame, features: list[str],
     features and any ``extra`` parcel columns (NaN turned to NULL).
 
     Re-delivered copies share an id and are collapsed by a shuffle on ``id`` (near-unique, so no
-    skew). The hot parcel's many sales meet one parcel row in the join; AQE splits that partition.
+    skew). The hot parcel's many sales meet its parcel row through the hot-key join, not one task.
     """
     s = (sales.select("id", key, target, parse_sale_date("transactiondate").alias("transaction_date"))
               .where(F.col(target).isNotNull() & ~F.isnan(target) & F.col("transaction_date").isNotNull()
@@ -35,7 +36,7 @@ def sale_model_frame(sales: DataFrame, parcels: DataFrame, features: list[str],
     p = first_parcel_record(parcels.select("id", key, *wanted), key).drop("id")
     p = p.select(key, *[nan_to_null(F.col(c)).alias(c) if dict(p.dtypes)[c] in ("double", "float") else F.col(c)
                         for c in wanted])
-    frame = s.join(p, key, "inner")
+    frame = hot_key_join(s, p, key)
     complete = F.lit(True)
     for f in features:
         complete = complete & F.col(f).isNotNull()

@@ -151,3 +151,18 @@ def test_null_profile_counts_nan(spark):
     rows = {r.feature: r for r in M.null_profile(df).collect()}
     assert rows["x"].total_null == 1 and rows["s"].total_null == 1 and rows["id"].total_null == 0
     assert rows["s"].position == 1 and rows["x"].position == 2 and rows["x"].feature_null_pct == 0.5
+
+
+def test_hot_key_join_equals_plain_join(spark, monkeypatch):
+    from parcelkit.operators import skew
+    # Made-up rows: key 1 holds most of the big side.
+    big = spark.createDataFrame([(1, i) for i in range(300)] + [(k, k) for k in range(2, 40)], "k long, v long")
+    other = spark.createDataFrame([(1, "a"), (1, "b")] + [(k, str(k)) for k in range(2, 30)], "k long, w string")
+    plain = sorted(map(tuple, big.join(other, "k").collect()))
+    assert skew.hot_keys(big, "k", share=0.1) == [1]
+    assert sorted(map(tuple, skew.hot_key_join(big, other, "k", share=0.1).select("k", "v", "w").collect())) == plain
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    salted = skew.hot_key_join(big, other, "k", share=0.1, max_broadcast_rows=0, salts=8)
+    assert sorted(map(tuple, salted.select("k", "v", "w").collect())) == plain
+    semi = skew.hot_key_join(big, other, "k", "left_semi", share=0.1, max_broadcast_rows=0, salts=8)
+    assert sorted(map(tuple, semi.collect())) == sorted(map(tuple, big.join(other, "k", "left_semi").collect()))
