@@ -48,12 +48,6 @@ def acquire_latest_enriched(spark: SparkSession, root: str) -> DataFrame:
     return H.acquire(spark, root)
 
 
-def cached_load(spark: SparkSession, root: str) -> DataFrame:
-    """The acquisition through a read-through snapshot in the shared folder: read it if a snapshot
-    of the same input files exists, else run the joins, write the snapshot and read it back."""
-    return stage_snapshot(spark, "acquired", _inputs(root), lambda: H.acquire(spark, root))
-
-
 def inner_join_using(spark: SparkSession, root: str) -> DataFrame:
     return REL.parcel_sale_pairs(T.parcels(spark, root), T.sales(spark, root))
 
@@ -85,9 +79,16 @@ def select_rename(spark: SparkSession, root: str) -> DataFrame:
     return H.rename_working_columns(H.acquire(spark, root))
 
 
+def cached_load(spark: SparkSession, root: str) -> DataFrame:
+    """The acquisition through a read-through snapshot in the shared folder: read it if a snapshot
+    of the same input files exists, else run the joins, write the snapshot and read it back."""
+    return stage_snapshot(spark, "acquired", _inputs(root), lambda: H.acquire(spark, root))
+
+
 def _clean(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned sales, written once per input and code version and shared by later jobs."""
-    return stage_snapshot(spark, "clean-sales", _inputs(root), lambda: H.clean_sales(spark, root))
+    """Cleaned sales, written once per input and code version and shared by later jobs; built from
+    the acquisition snapshot, so the joins run once."""
+    return stage_snapshot(spark, "clean-sales", _inputs(root), lambda: H.clean_dataset(cached_load(spark, root)))
 
 
 def clean_dataset(spark: SparkSession, root: str) -> DataFrame:
