@@ -111,7 +111,7 @@ def acquire_latest_enriched(parcels: DataFrame, sales: DataFrame, lookups: dict[
     return enriched.select(*parcels.columns, *extra, "logerror", "transactiondate", *desc_cols)
 
 
-# Reference SQL (DuckDB dialect) for the relational operators, over tables registered as views
+# SQL statements (DuckDB dialect) of what the relational operators return, over tables registered as views
 # under their own names. Used by the tests as an independent statement of the results.
 SALE_DATE_SQL = "try_strptime(replace(transactiondate, '/', '-'), '%Y-%m-%d')::DATE"
 

@@ -420,7 +420,7 @@ def cluster_feature_ranking(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(R.rfe_ranking(m, 3), "feature string, ranking int")
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------------------------ SQL statements (DuckDB dialect)
 # Independent statements of what the jobs above return, over the tables registered as views under
 # their own names. The tests compare each job with its statement.
 

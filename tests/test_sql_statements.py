@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference statement at sf0.01."""
+"""Each job against a DuckDB SQL statement of its result at sf0.01."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf01, duck01, name):
+def test_job_matches_sql_statement(spark, sf01, duck01, name):
     actual = getattr(jobs, name)(spark, sf01).toPandas()
     expected = duck01.execute(CASES[name]).df()
     assert_same_rows(actual, expected)
