@@ -3,28 +3,33 @@
 The stream is read with Structured Streaming (a file source, so new files in the source folder
 are new records). Each micro-batch is merged into the current table with ``foreachBatch``:
 
-    new_table = latest_per_key(current_table UNION batch_rows)
+    new_rows(bucket) = latest_per_key(current_rows(bucket) UNION batch_rows(bucket))
 
 which is exact because the latest rows of a union only ever come from the latest rows of its
 parts: a late record with an earlier date never displaces a later one, and a later date arriving
-late replaces the parcel's earlier rows. Each batch writes a new version folder named by its batch
-id; a version counts once its ``_SUCCESS`` marker exists. Spark's checkpoint records which batches
-are done, and a batch that is re-run after a failure rewrites its own version with the same
-content, so after a restart no record is lost or counted twice. The merge is a grouped aggregate
-plus a semi-join, the same skew-safe plan as the batch operator; the table it rewrites holds only
-rows on each parcel's latest date, not the whole history.
+late replaces the parcel's earlier rows.
+
+State layout. Rows are spread over ``buckets`` by a hash of the parcel. A batch reads and rewrites
+only the buckets its own parcels fall in, into ``<table>/batch=<id>/bucket=<b>``, then writes a
+small manifest ``<table>/_manifests/<id>`` naming, for every bucket, the batch folder that holds
+its current rows. The manifest is written last (to a temporary name, then renamed), so a batch
+counts only once complete. Spark's checkpoint records which batches are done; a batch re-run after
+a failure rewrites its own folders and manifest with the same content, so after a restart no
+record is lost or counted twice. The merge is a grouped aggregate plus a semi-join, the same
+skew-safe plan as the batch operator, and its cost follows the touched buckets, not the whole table.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.relational import latest_per_key
 from ..functions import parse_sale_date
+from ..operators.relational import latest_per_key
 from ..session import fixed_path
 
 SALE_SCHEMA = T.StructType([
@@ -35,6 +40,7 @@ SALE_SCHEMA = T.StructType([
 ])
 RESULT_COLUMNS = ["id", "parcelid", "logerror", "transaction_date"]
 RESULT_SCHEMA = "id bigint, parcelid bigint, logerror double, transaction_date date"
+BUCKETS = 64
 
 
 def _fs(spark: SparkSession, path: str):
@@ -43,37 +49,83 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids whose version folder is complete."""
-    fs, jpath = _fs(spark, table_dir)
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("parcelid")), F.lit(buckets)).cast("int")
+
+
+def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
+    """Batch ids whose manifest exists, ascending."""
+    fs, jpath = _fs(spark, f"{table_dir}/_manifests")
     if not fs.exists(jpath):
         return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath)]
+    return sorted(int(n) for n in names if n.isdigit())
 
 
-def current_table(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
-    """The latest complete version (optionally the latest before a batch id); empty if none."""
-    versions = [v for v in committed_versions(spark, table_dir) if before is None or v < before]
-    if not versions:
+def _read_manifest(spark: SparkSession, table_dir: str, batch_id: int) -> dict[int, int]:
+    fs, jpath = _fs(spark, f"{table_dir}/_manifests/{batch_id}")
+    stream = fs.open(jpath)
+    try:
+        data = bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+    finally:
+        stream.close()
+    return {int(k): int(v) for k, v in json.loads(data.decode()).items()}
+
+
+def _write_manifest(spark: SparkSession, table_dir: str, batch_id: int, manifest: dict[int, int]) -> None:
+    fs, final = _fs(spark, f"{table_dir}/_manifests/{batch_id}")
+    _, temp = _fs(spark, f"{table_dir}/_manifests/.{batch_id}.tmp")
+    out = fs.create(temp, True)
+    try:
+        out.write(bytearray(json.dumps({str(k): v for k, v in sorted(manifest.items())}).encode()))
+    finally:
+        out.close()
+    if fs.exists(final):
+        fs.delete(final, False)
+    fs.rename(temp, final)
+
+
+def _manifest_before(spark: SparkSession, table_dir: str, batch_id: int | None) -> dict[int, int]:
+    done = [b for b in committed_batches(spark, table_dir) if batch_id is None or b < batch_id]
+    return _read_manifest(spark, table_dir, done[-1]) if done else {}
+
+
+def _bucket_rows(spark: SparkSession, table_dir: str, manifest: dict[int, int], buckets: list[int]) -> DataFrame:
+    paths = [f"{table_dir}/batch={manifest[b]}/bucket={b}" for b in buckets if b in manifest]
+    if not paths:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    return spark.read.parquet(f"{table_dir}/batch={versions[-1]}")
+    return spark.read.schema(RESULT_SCHEMA).parquet(*paths)
+
+
+def current_table(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+    """The table as of the latest complete batch (optionally the latest before ``before``)."""
+    manifest = _manifest_before(spark, table_dir, before)
+    return _bucket_rows(spark, table_dir, manifest, sorted(manifest)).select(*RESULT_COLUMNS)
 
 
 def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Latest rows per parcel of the current table together with a batch of raw sale records."""
+    """Latest rows per parcel of the current rows together with a batch of raw sale records."""
     fresh = (batch.select("id", "parcelid", "logerror", parse_sale_date("transactiondate").alias("transaction_date"))
                   .where(F.col("transaction_date").isNotNull()))
     return latest_per_key(current.select(*RESULT_COLUMNS).unionByName(fresh), "parcelid", "transaction_date")
 
 
+def merge_into(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int, buckets: int = BUCKETS) -> None:
+    """Merge one batch of raw sale records: rewrite only the buckets it touches, then commit."""
+    manifest = _manifest_before(spark, table_dir, batch_id)
+    dated = batch.where(parse_sale_date("transactiondate").isNotNull() & F.col("parcelid").isNotNull())
+    touched = sorted(r[0] for r in dated.select(_bucket(buckets).alias("b")).distinct().collect())
+    if touched:
+        current = _bucket_rows(spark, table_dir, manifest, touched)
+        merged = merge_batch(current, dated).withColumn("bucket", _bucket(buckets))
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/batch={batch_id}")
+        manifest = {**manifest, **{b: batch_id for b in touched}}
+    _write_manifest(spark, table_dir, batch_id, manifest)
+
+
 def start_latest_sales(spark: SparkSession, source: str, table_dir: str, checkpoint: str, *,
-                       max_files_per_trigger: int | None = None, available_now: bool = True):
+                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                       buckets: int = BUCKETS):
     """Start the stream from ``source`` (a folder or glob of Parquet sale files) into
     ``table_dir``; progress is saved under ``checkpoint``. Returns the ``StreamingQuery``."""
     reader = spark.readStream.schema(SALE_SCHEMA)
@@ -82,25 +134,25 @@ def start_latest_sales(spark: SparkSession, source: str, table_dir: str, checkpo
     stream = reader.parquet(source)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = current_table(batch.sparkSession, table_dir, before=batch_id)
-        merged = merge_batch(current, batch)
-        merged.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        merge_into(batch.sparkSession, table_dir, batch, batch_id, buckets)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def latest_sales_stream(spark: SparkSession, source: str, state_root: str | None = None) -> DataFrame:
+def latest_sales_stream(spark: SparkSession, source: str, state_root: str | None = None, *,
+                        max_files_per_trigger: int | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Bring the latest-sale table up to date with everything now in ``source`` and return it.
 
     State and progress live under ``state_root`` (default: a folder in the shared checkpoint
     folder derived from the source path), so calling this again resumes where it stopped.
     """
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    root = state_root or fixed_path(spark, "streams", f"latest-sales-{tag}")
-    query = start_latest_sales(spark, source, f"{root}/table", f"{root}/checkpoint")
+    root = state_root or fixed_path(spark, "streams", f"latest-sales-{tag}-b{buckets}")
+    query = start_latest_sales(spark, source, f"{root}/table", f"{root}/checkpoint",
+                               max_files_per_trigger=max_files_per_trigger, buckets=buckets)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return current_table(spark, f"{root}/table").select(*RESULT_COLUMNS)
+    return current_table(spark, f"{root}/table")

@@ -210,3 +210,21 @@ def test_stream_merges_batches_with_late_rows(spark):
     spark.createDataFrame(batches[2], schema).coalesce(1).write.parquet(f"{src}/b2")
     got2 = L.latest_sales_stream(spark, f"{src}/*", state_root=state)
     assert sorted(r.id for r in got2.collect()) == [2, 3, 5, 5]
+
+
+def test_stream_in_id_order_with_restart_equals_batch(spark, sf01, duck01):
+    from compare import assert_same_rows
+    from parcelkit.operators import relational
+    sales = spark.read.parquet(os.path.join(sf01, "predictions_2017.parquet"))
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    cuts = [0, 3000, 6000, 9000, 20000]
+    for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
+        part = sales.where((F.col("id") > lo) & (F.col("id") <= hi))
+        part.coalesce(1).write.parquet(f"{src}/part{i}")
+        if i == 1:
+            # Stop after the first two files have arrived; the restart must pick up from there.
+            L.latest_sales_stream(spark, f"{src}/*", state_root=state, max_files_per_trigger=1, buckets=4)
+    got = L.latest_sales_stream(spark, f"{src}/*", state_root=state, max_files_per_trigger=1, buckets=4)
+    assert len(L.committed_batches(spark, f"{state}/table")) == 4
+    assert_same_rows(got.toPandas(), duck01.execute(relational.LATEST_PER_KEY_SQL).df())
