@@ -103,7 +103,7 @@ def acquire_latest_enriched(parcels: DataFrame, sales: DataFrame, lookups: dict[
     latest = (latest.where(F.col("_sale_date") <= F.lit(cutoff))
                     .select(key, *sale_id, "logerror", F.col("_sale_date").alias("transactiondate")))
     scoped = parcels.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    joined = hot_key_join(latest, scoped, key)
+    joined = hot_key_join(latest, scoped, key, probe=sales.select(key))
     enriched = lookup_enrich(joined, lookups)
     enriched = enriched.where(F.col("propertylandusedesc") == F.lit(land_use_label))
     desc_cols = [c for t in lookups.values() for c in t.columns if c not in lookups]

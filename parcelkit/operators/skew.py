@@ -46,12 +46,15 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, sample_rows: int
 
 def hot_key_join(big: DataFrame, other: DataFrame, key: str, how: str = "inner", *,
                  share: float = HOT_SHARE, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                 salts: int = SALTS) -> DataFrame:
+                 salts: int = SALTS, probe: DataFrame | None = None) -> DataFrame:
     """``big.join(other, key, how)`` for ``how`` in inner / left_semi, with hot keys of ``big``
-    split off as described in the module notes. Columns as ``DataFrame.join`` on a key name."""
+    split off as described in the module notes. Columns as ``DataFrame.join`` on a key name.
+
+    ``probe`` is where hot keys are looked for (default ``big``); pass a cheap scan of the table
+    ``big`` comes from when ``big`` itself is expensive to compute (de-duplicated, joined)."""
     if how not in ("inner", "left_semi"):
         raise ValueError("hot_key_join supports inner and left_semi joins")
-    hot = hot_keys(big, key, share)
+    hot = hot_keys(big if probe is None else probe, key, share)
     if not hot:
         return big.join(other, key, how)
     is_hot = F.col(key).isin(hot)

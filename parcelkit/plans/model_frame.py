@@ -36,7 +36,7 @@ def sale_model_frame(sales: DataFrame, parcels: DataFrame, features: list[str],
     p = first_parcel_record(parcels.select("id", key, *wanted), key).drop("id")
     p = p.select(key, *[nan_to_null(F.col(c)).alias(c) if dict(p.dtypes)[c] in ("double", "float") else F.col(c)
                         for c in wanted])
-    frame = hot_key_join(s, p, key)
+    frame = hot_key_join(s, p, key, probe=sales.select(key))
     complete = F.lit(True)
     for f in features:
         complete = complete & F.col(f).isNotNull()
