@@ -16,10 +16,22 @@ from ..functions.columns import sql_double, sql_value
 from .quantiles import exact_quantiles
 
 
-def _fences(df: DataFrame, columns: list[str], k: float) -> dict[str, tuple[float, float, float] | None]:
-    """``{column: (iqr, lower, upper)}``, None for a column without values."""
+Quartiles = dict[str, tuple[int, list[float | None]]]
+
+
+def quartiles(df: DataFrame, columns: list[str]) -> Quartiles:
+    """``{column: (n, [q1, q3])}`` from the distributed exact quantile operator."""
+    return exact_quantiles(df, columns, (0.25, 0.75))
+
+
+def _fences(df: DataFrame, columns: list[str], k: float,
+            fitted: Quartiles | None = None) -> dict[str, tuple[float, float, float] | None]:
+    """``{column: (iqr, lower, upper)}``, None for a column without values. ``fitted`` quartiles
+    (see :func:`quartiles`) are used when given, so one profile can serve several reports."""
+    qs = fitted if fitted is not None else quartiles(df, columns)
     out = {}
-    for c, (n, (q1, q3)) in exact_quantiles(df, columns, (0.25, 0.75)).items():
+    for c in columns:
+        n, (q1, q3) = qs[c]
         out[c] = None if n == 0 else (q3 - q1, q1 - k * (q3 - q1), q3 + k * (q3 - q1))
     return out
 
@@ -35,11 +47,12 @@ def _outlier_counts(df: DataFrame, fences: dict) -> DataFrame:
     return df.selectExpr(*aggs)
 
 
-def iqr_bounds(df: DataFrame, exclude: list[str] | tuple[str, ...] = (), k: float = 1.5) -> DataFrame:
+def iqr_bounds(df: DataFrame, exclude: list[str] | tuple[str, ...] = (), k: float = 1.5,
+               fitted: Quartiles | None = None) -> DataFrame:
     """Per numeric column: ``feature``, ``data_type``, ``iqr``, ``lower_bound`` and ``upper_bound``
     (rounded to 5 decimals), and counts of values strictly beyond the unrounded fences."""
     columns = numeric_columns(df, exclude)
-    fences = _fences(df, columns, k)
+    fences = _fences(df, columns, k, fitted)
     types = dict(df.dtypes)
     counts = _outlier_counts(df, fences)
 
@@ -57,12 +70,13 @@ def iqr_bounds(df: DataFrame, exclude: list[str] | tuple[str, ...] = (), k: floa
     return counts.select(F.inline(F.array(*rows)))
 
 
-def upper_outlier_summary(df: DataFrame, exclude: list[str] | tuple[str, ...] = (), k: float = 1.5) -> DataFrame:
+def upper_outlier_summary(df: DataFrame, exclude: list[str] | tuple[str, ...] = (), k: float = 1.5,
+                          fitted: Quartiles | None = None) -> DataFrame:
     """Columns with values strictly above their upper fence: ``feature``, ``upper_bound``
     (unrounded), ``total_outliers`` and ``position`` (most first, ties by name). Empty, not an
     error, when no column has any."""
     columns = numeric_columns(df, exclude)
-    fences = _fences(df, columns, k)
+    fences = _fences(df, columns, k, fitted)
     counts = _outlier_counts(df, fences)
     rows = [F.struct(F.lit(c).alias("feature"),
                      F.lit(None if fences[c] is None else fences[c][2]).cast("double").alias("upper_bound"),
@@ -87,10 +101,10 @@ def cap_outliers(df: DataFrame, columns: list[str], k: float = 1.5, suffix: str
 
 
 def upper_excess_columns(df: DataFrame, columns: list[str], k: float = 1.5,
-                         suffix: str = "_outliers_upper") -> DataFrame:
+                         suffix: str = "_outliers_upper", fitted: Quartiles | None = None) -> DataFrame:
     """Append, per column, the distance above its upper fence (0 when not above). NULL and NaN give
     NULL; a column without values gives NULL throughout."""
-    fences = _fences(df, columns, k)
+    fences = _fences(df, columns, k, fitted)
     added = {}
     for c in columns:
         f = fences[c]

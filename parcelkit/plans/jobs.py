@@ -186,12 +186,26 @@ def approx_quartiles(spark: SparkSession, root: str) -> DataFrame:
                        F.col("p2").alias("q3"))
 
 
+def _parcel_quartiles(spark: SparkSession, root: str) -> O.Quartiles:
+    """Exact quartiles of every numeric parcel column but the two ids: fitted once per input
+    version (a small table in the shared folder) and applied by all the IQR reports."""
+    def build():
+        p = T.parcels(spark, root)
+        qs = O.quartiles(p, PF.numeric_columns(p, exclude=["id", "parcelid"]))
+        return spark.createDataFrame([(c, n, q[0], q[1]) for c, (n, q) in qs.items()],
+                                     "column_name string, n bigint, q1 double, q3 double")
+    rows = stage_snapshot(spark, "parcel-quartiles", [f"{root.rstrip('/')}/{T.PARCELS}.parquet"], build).collect()
+    return {r.column_name: (int(r.n), [r.q1, r.q3]) for r in rows}
+
+
 def iqr_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return O.iqr_bounds(T.parcels(spark, root), exclude=["id", "parcelid", "latitude", "longitude"])
+    return O.iqr_bounds(T.parcels(spark, root), exclude=["id", "parcelid", "latitude", "longitude"],
+                        fitted=_parcel_quartiles(spark, root))
 
 
 def upper_outlier_summary(spark: SparkSession, root: str) -> DataFrame:
-    return O.upper_outlier_summary(T.parcels(spark, root), exclude=["id", "parcelid"])
+    return O.upper_outlier_summary(T.parcels(spark, root), exclude=["id", "parcelid"],
+                                   fitted=_parcel_quartiles(spark, root))
 
 
 def upper_excess(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +216,7 @@ def upper_excess(spark: SparkSession, root: str) -> DataFrame:
 def upper_excess_columns(spark: SparkSession, root: str) -> DataFrame:
     p = T.parcels(spark, root)
     cols = PF.numeric_columns(p, exclude=["id", "parcelid"])
-    out = O.upper_excess_columns(p, cols)
+    out = O.upper_excess_columns(p, cols, fitted=_parcel_quartiles(spark, root))
     return out.select("id", *[f"{c}_outliers_upper" for c in cols], *[c for c in p.columns if c != "id"])
 
 
