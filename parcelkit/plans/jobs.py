@@ -79,10 +79,15 @@ def select_rename(spark: SparkSession, root: str) -> DataFrame:
     return H.rename_working_columns(H.acquire(spark, root))
 
 
+def _acquired_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The acquisition with the sale record id, written once per input and code version."""
+    return stage_snapshot(spark, "acquired-keys", _inputs(root), lambda: H.acquire_with_keys(spark, root))
+
+
 def cached_load(spark: SparkSession, root: str) -> DataFrame:
     """The acquisition through a read-through snapshot in the shared folder: read it if a snapshot
     of the same input files exists, else run the joins, write the snapshot and read it back."""
-    return stage_snapshot(spark, "acquired", _inputs(root), lambda: H.acquire(spark, root))
+    return _acquired_keys(spark, root).drop("sale_id")
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
@@ -321,8 +326,7 @@ def _split_sales(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned, in-range sales, one row per sale record, with month, age and an exact 56/24/20
     split keyed by the sale id."""
     def build():
-        acquired = materialize(H.acquire_with_keys(spark, root), "acquired-keys")
-        clean = H.clean_dataset_keyed(acquired)
+        clean = H.clean_dataset_keyed(_acquired_keys(spark, root))
         rows = H.in_range_sales(clean)
         first = rows.groupBy("sale_id").agg(F.min("property_id").alias("property_id"))
         rows = rows.join(first, ["sale_id", "property_id"], "left_semi").dropDuplicates(["sale_id"])
