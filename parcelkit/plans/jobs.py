@@ -301,6 +301,11 @@ def logerror_by_era_test(spark: SparkSession, root: str) -> DataFrame:
     return ST.one_way_anova(spark, rows, "g", "logerror")
 
 
+def logerror_by_county_test(spark: SparkSession, root: str) -> DataFrame:
+    """ANOVA of logerror of cleaned, in-range sales across counties (rows without one skipped)."""
+    return ST.one_way_anova(spark, _in_range(spark, root), "county_by_fips", "logerror")
+
+
 def cluster_profile(spark: SparkSession, root: str) -> DataFrame:
     p = T.parcels(spark, root).select(H.county_name("fips").alias("county_by_fips"),
                                       H.size_bin("calculatedfinishedsquarefeet").alias("living_sqfeet_binned"))

@@ -174,13 +174,13 @@ def test_three_way_split_sizes(spark, sf01, parcels):
 
 
 @pytest.mark.parametrize("job,group", [("logerror_by_month_test", "month"), ("logerror_by_size_test", "size"),
-                                       ("logerror_by_era_test", "era")])
+                                       ("logerror_by_era_test", "era"), ("logerror_by_county_test", "county")])
 def test_anova_jobs_match_numpy(spark, sf01, job, group):
     from parcelkit.plans import housing as H
     from pyspark.sql import functions as F
     rows = jobs.filter_ranges(spark, sf01)
     g = {"month": F.date_format("transaction_date", "MMMM"), "size": H.size_bin("living_sq_feet"),
-         "era": H.era_bin("home_age")}[group]
+         "era": H.era_bin("home_age"), "county": F.col("county_by_fips")}[group]
     pdf = rows.select(g.alias("g"), "logerror").toPandas().dropna()
     stats = pdf.groupby("g")["logerror"]
     grand = pdf["logerror"].mean()
