@@ -190,3 +190,29 @@ def test_anova_jobs_match_numpy(spark, sf01, job, group):
     r = getattr(jobs, job)(spark, sf01).collect()[0]
     assert (r.groups, r.n, r.df_between, r.df_within) == (k, n, k - 1, n - k)
     assert math.isclose(r.f_statistic, (ssb / (k - 1)) / (ssw / (n - k)), rel_tol=1e-9)
+
+
+def test_pipeline_jobs_properties(spark, sf01):
+    imputed_cols = jobs.IMPUTE_COLUMNS
+    train = jobs.impute_iterative(spark, sf01).toPandas()
+    holdout = jobs.impute_holdout(spark, sf01).toPandas()
+    split = jobs._split_sales(spark, sf01).toPandas().set_index("sale_id")
+    for frame in (train, holdout):
+        assert frame[imputed_cols].notna().all().all()
+        before = split.loc[frame["sale_id"], imputed_cols].reset_index(drop=True)
+        after = frame[imputed_cols].reset_index(drop=True)
+        observed = before.notna()
+        assert ((before == after) | ~observed).all().all()
+    n = len(split)
+    test = math.ceil(0.2 * n)
+    val = math.ceil(0.3 * (n - test))
+    assert (len(train), len(holdout)) == (n - test - val, test + val)
+    prepared = jobs.prepare_model_frames(spark, sf01).toPandas()
+    flags = [c for c in prepared.columns if c.startswith("transaction_month_")]
+    assert flags and prepared[flags].notna().all().all() and (prepared[flags].sum(axis=1) <= 1).all()
+    models = jobs.evaluate_models(spark, sf01).toPandas()
+    assert sorted(models["model"]) == sorted(["baseline", *jobs.MODEL_KINDS])
+    assert abs(models.set_index("model").loc["baseline", "train_r2"]) < 1e-9
+    assert (models["train_rmse"] > 0).all() and (models["validate_rmse"] > 0).all()
+    ranks = jobs.cluster_feature_ranking(spark, sf01).toPandas()
+    assert (ranks["ranking"] == 1).sum() == 3 and sorted(ranks["ranking"])[-1] == len(ranks) - 2
