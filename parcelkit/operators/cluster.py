@@ -61,6 +61,18 @@ def assign(df: DataFrame, cols: list[str], centers: np.ndarray, out: str = "clus
     return with_d.withColumn(out, best.cast("int")).drop(*names)
 
 
+def nearest(vector: list[Column], centers: np.ndarray) -> Column:
+    """Index of the nearest centre for a vector of expressions (ties to the lower index)."""
+    dists = []
+    for center in centers:
+        total = None
+        for x, v in zip(vector, center):
+            d = x - F.lit(float(v))
+            total = d * d if total is None else total + d * d
+        dists.append(total)
+    return (F.array_position(F.array(*dists), F.least(*dists)) - 1).cast("int")
+
+
 def _kmeans_pp(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     rng = np.random.default_rng(seed)
     p = weights / weights.sum()

@@ -30,8 +30,6 @@ from ..streaming.latest import latest_sales_stream
 from . import housing as H
 from . import modeling as MD
 
-ID_COUNT_SCHEMA = "id bigint, non_null_count int"
-
 
 def _id_counts(written: DataFrame) -> DataFrame:
     return written.select("id", PF.non_null_count(written).alias("non_null_count"))
@@ -404,7 +402,7 @@ def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
 
 def _clustered(spark: SparkSession, root: str) -> DataFrame:
     """Prepared sales with three cluster ids fitted on train (lot size with month, living area with
-    era, age with size range); rows outside train get no id."""
+    era, age with size range) and applied to every split."""
     def build():
         rows, _ = _prepared(spark, root)
         train = rows.where(F.col("split") == "train")
@@ -416,8 +414,7 @@ def _clustered(spark: SparkSession, root: str) -> DataFrame:
         out = rows
         for name, (numeric, category, k) in specs.items():
             fit_rows = train.where(F.col(numeric).isNotNull())
-            assigned = MD.cluster_assignments(fit_rows, numeric, category, k, key="sale_id")
-            out = out.join(assigned.withColumnRenamed("cluster", name), "sale_id", "left")
+            out = out.withColumn(name, MD.cluster_column(fit_rows, numeric, category, k))
         return out
     return stage_snapshot(spark, "clustered-sales", _inputs(root), build)
 

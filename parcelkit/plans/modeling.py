@@ -44,10 +44,25 @@ def prediction_expr(model: R.LinearModel, features: list[str], kind: str) -> Col
     return model.predict(exprs)
 
 
+def cluster_column(rows: DataFrame, numeric: str, category: Column, k: int, seed: int = 123) -> Column:
+    """Fit k-means on ``rows`` as :func:`cluster_assignments` does and return the assignment as a
+    column expression (fitted scaling and centres as literals) to apply to any frame."""
+    labels = sorted(r[0] for r in rows.select(category.alias("c")).where(F.col("c").isNotNull())
+                    .groupBy("c").count().limit(10_001).collect())
+    if len(labels) > 10_000:
+        raise ValueError("too many category labels for a dense flag vector")
+    vector = [C.min_max_scaled(rows, numeric), *C.one_hot_vector(category, labels)]
+    cols = [f"_x{i}" for i in range(len(vector))]
+    centers = C.fit_kmeans(rows.select(*[v.alias(c) for v, c in zip(vector, cols)]), cols, k, seed)
+    return C.nearest(vector, centers)
+
+
 def cluster_assignments(rows: DataFrame, numeric: str, category: Column, k: int, seed: int = 123,
-                        key: str = "id") -> DataFrame:
-    """``key, cluster`` for every row: k-means over ``[min-max scaled numeric, one flag per
-    category label present]``; a NULL category gives all-zero flags."""
+                        key: str = "id", apply_to: DataFrame | None = None) -> DataFrame:
+    """Fit k-means on ``rows`` over ``[min-max scaled numeric, one flag per category label present]``
+    (a NULL category gives all-zero flags) and return ``key, cluster`` for every row of
+    ``apply_to`` (default ``rows``), scaled with the fitted minimum and maximum. Assignment is a
+    projection; rows whose measure is missing get no cluster."""
     labels = sorted(r[0] for r in rows.select(category.alias("c")).where(F.col("c").isNotNull())
                     .groupBy("c").count().limit(10_001).collect())
     if len(labels) > 10_000:
@@ -55,9 +70,13 @@ def cluster_assignments(rows: DataFrame, numeric: str, category: Column, k: int,
     scaled = C.min_max_scaled(rows, numeric)
     flags = C.one_hot_vector(category, labels)
     cols = ["_x0", *[f"_x{i + 1}" for i in range(len(labels))]]
-    vec = rows.select(key, scaled.alias("_x0"), *[f.alias(c) for f, c in zip(flags, cols[1:])])
-    centers = C.fit_kmeans(vec.select(*cols), cols, k, seed)
-    return C.assign(vec, cols, centers).select(key, "cluster")
+
+    def vectors(df: DataFrame) -> DataFrame:
+        return df.select(key, scaled.alias("_x0"), *[f.alias(c) for f, c in zip(flags, cols[1:])])
+
+    centers = C.fit_kmeans(vectors(rows).select(*cols), cols, k, seed)
+    target = rows if apply_to is None else apply_to
+    return C.assign(vectors(target), cols, centers).select(key, "cluster")
 
 
 def centres_of(assigned: DataFrame, cols: list[str]) -> np.ndarray:

@@ -228,3 +228,14 @@ def test_stream_in_id_order_with_restart_equals_batch(spark, sf01, duck01):
     got = L.latest_sales_stream(spark, f"{src}/*", state_root=state, max_files_per_trigger=1, buckets=4)
     assert len(L.committed_batches(spark, f"{state}/table")) == 4
     assert_same_rows(got.toPandas(), duck01.execute(relational.LATEST_PER_KEY_SQL).df())
+
+
+def test_cluster_column_matches_assignments(spark):
+    from pyspark.sql import functions as F
+    from parcelkit.plans import modeling as MD
+    rng = np.random.default_rng(9)
+    rows = [(i, float(x), "a" if i % 3 else "b") for i, x in enumerate(rng.normal(size=120))]
+    df = spark.createDataFrame(rows, "id long, x double, c string")
+    a = {r.id: r.cluster for r in MD.cluster_assignments(df, "x", F.col("c"), 3).collect()}
+    b = {r.id: r.k for r in df.select("id", MD.cluster_column(df, "x", F.col("c"), 3).alias("k")).collect()}
+    assert a == b
