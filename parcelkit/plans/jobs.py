@@ -176,8 +176,11 @@ def distinct_periods(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ quantiles and outliers
 
 def exact_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact quartiles and median of the sale target and the main parcel measures (the parcel
+    columns come from the stored parcel profile)."""
     results = Q.exact_quantiles(T.sales(spark, root), H.QUARTILE_SALE_COLUMNS)
-    results.update(Q.exact_quantiles(T.parcels(spark, root), H.QUARTILE_PARCEL_COLUMNS))
+    profile = _parcel_profile(spark, root)
+    results.update({c: profile[c] for c in H.QUARTILE_PARCEL_COLUMNS})
     return Q.quartile_table(spark, results)
 
 
@@ -189,16 +192,20 @@ def approx_quartiles(spark: SparkSession, root: str) -> DataFrame:
                        F.col("p2").alias("q3"))
 
 
-def _parcel_quartiles(spark: SparkSession, root: str) -> O.Quartiles:
-    """Exact quartiles of every numeric parcel column but the two ids: fitted once per input
-    version (a small table in the shared folder) and applied by all the IQR reports."""
+def _parcel_profile(spark: SparkSession, root: str) -> dict[str, tuple[int, list[float | None]]]:
+    """Exact quartiles and median of every numeric parcel column but the two ids: fitted once per
+    input version (a small table in the shared folder) and read by the quartile and IQR reports.
+    ``{column: (n, [q1, median, q3])}``."""
     def build():
         p = T.parcels(spark, root)
-        qs = O.quartiles(p, PF.numeric_columns(p, exclude=["id", "parcelid"]))
-        return spark.createDataFrame([(c, n, q[0], q[1]) for c, (n, q) in qs.items()],
-                                     "column_name string, n bigint, q1 double, q3 double")
-    rows = stage_snapshot(spark, "parcel-quartiles", [f"{root.rstrip('/')}/{T.PARCELS}.parquet"], build).collect()
-    return {r.column_name: (int(r.n), [r.q1, r.q3]) for r in rows}
+        qs = Q.exact_quantiles(p, PF.numeric_columns(p, exclude=["id", "parcelid"]), (0.25, 0.5, 0.75))
+        return Q.quartile_table(spark, qs)
+    rows = stage_snapshot(spark, "parcel-profile", [f"{root.rstrip('/')}/{T.PARCELS}.parquet"], build).collect()
+    return {r.column_name: (int(r.n), [r.q1, r.median, r.q3]) for r in rows}
+
+
+def _parcel_quartiles(spark: SparkSession, root: str) -> O.Quartiles:
+    return {c: (n, [q[0], q[2]]) for c, (n, q) in _parcel_profile(spark, root).items()}
 
 
 def iqr_bounds(spark: SparkSession, root: str) -> DataFrame:
