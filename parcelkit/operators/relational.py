@@ -6,7 +6,8 @@ Scale notes
   therefore never partitions a window by parcel. It takes the per-parcel maximum with a grouped
   aggregate (partial aggregation on the map side collapses the hot parcel to one row per task)
   and keeps matching rows with a semi-join on ``(key, date)``, which spreads a hot parcel over
-  its dates; AQE's skew-join rule splits whatever hot partition remains.
+  its dates; a (parcel, date) group that is still hot, such as many re-delivered copies of one
+  sale, goes through the hot-key path of that join.
 * Parcel/sale joins go through :func:`parcelkit.operators.skew.hot_key_join`, which finds parcels
   holding a large share of the sales and joins them through a size-checked broadcast (or a salted
   join), so no single task receives a hot parcel's sales.
@@ -41,9 +42,8 @@ def latest_per_key(df: DataFrame, key: str, date_col: str) -> DataFrame:
     date (see :func:`with_sale_date`).
     """
     dated = df.where(F.col(date_col).isNotNull())
-    latest = group_max(dated, key, date_col, "_latest_date")
-    cond = (dated[key] == latest[key]) & (dated[date_col] == latest["_latest_date"])
-    return dated.join(latest, cond, "left_semi")
+    latest = group_max(dated, key, date_col, date_col)
+    return hot_key_join(dated, latest, [key, date_col], "left_semi")
 
 
 def with_sale_date(sales: DataFrame, text_col: str = "transactiondate", out_col: str = "transaction_date") -> DataFrame:

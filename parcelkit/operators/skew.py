@@ -44,26 +44,41 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, sample_rows: int
     return [r[key] for r in rows]
 
 
-def hot_key_join(big: DataFrame, other: DataFrame, key: str, how: str = "inner", *,
+def hot_key_join(big: DataFrame, other: DataFrame, key: str | list[str], how: str = "inner", *,
                  share: float = HOT_SHARE, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
                  salts: int = SALTS, probe: DataFrame | None = None) -> DataFrame:
     """``big.join(other, key, how)`` for ``how`` in inner / left_semi, with hot keys of ``big``
-    split off as described in the module notes. Columns as ``DataFrame.join`` on a key name.
+    split off as described in the module notes. Columns as ``DataFrame.join`` on key names.
 
+    ``key`` is one column or several; several are split hot/cold by a hash of all of them (both
+    sides use the same hash, so a key's rows always meet) and joined on the columns themselves.
     ``probe`` is where hot keys are looked for (default ``big``); pass a cheap scan of the table
     ``big`` comes from when ``big`` itself is expensive to compute (de-duplicated, joined)."""
     if how not in ("inner", "left_semi"):
         raise ValueError("hot_key_join supports inner and left_semi joins")
-    hot = hot_keys(big if probe is None else probe, key, share)
+    keys = [key] if isinstance(key, str) else list(key)
+    source = big if probe is None else probe
+    split_col = keys[0] if len(keys) == 1 else "_join_key_hash"
+
+    def tag(df: DataFrame) -> DataFrame:
+        if len(keys) == 1:
+            return df
+        return df.withColumn(split_col, F.xxhash64(*[F.col(k) for k in keys]))
+
+    hot = hot_keys(tag(source.select(*keys)), split_col, share)
+    join_on = keys[0] if len(keys) == 1 else keys
     if not hot:
-        return big.join(other, key, how)
-    is_hot = F.col(key).isin(hot)
-    cold = big.where(~is_hot).join(other.where(~is_hot), key, how)
-    other_hot = other.where(is_hot)
+        return big.join(other, join_on, how)
+    big_t, other_t = tag(big), tag(other)
+    is_hot = F.col(split_col).isin(hot)
+    drop = [] if len(keys) == 1 else [split_col]
+    cold = big_t.where(~is_hot).drop(*drop).join(other_t.where(~is_hot).drop(*drop), join_on, how)
+    other_hot = other_t.where(is_hot).drop(*drop)
+    big_hot = big_t.where(is_hot).drop(*drop)
     if other_hot.count() <= max_broadcast_rows:
-        hot_part = big.where(is_hot).join(F.broadcast(other_hot), key, how)
+        hot_part = big_hot.join(F.broadcast(other_hot), join_on, how)
     else:
-        salted_big = big.where(is_hot).withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
+        salted_big = big_hot.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
         spread = other_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        hot_part = salted_big.join(spread, [key, "_salt"], how).drop("_salt")
+        hot_part = salted_big.join(spread, [*keys, "_salt"], how).drop("_salt")
     return cold.unionByName(hot_part)

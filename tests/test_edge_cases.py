@@ -165,3 +165,16 @@ def test_hot_key_join_equals_plain_join(spark, monkeypatch):
     assert sorted(map(tuple, salted.select("k", "v", "w").collect())) == plain
     semi = skew.hot_key_join(big, other, "k", "left_semi", share=0.1, max_broadcast_rows=0, salts=8)
     assert sorted(map(tuple, semi.collect())) == sorted(map(tuple, big.join(other, "k", "left_semi").collect()))
+
+
+def test_hot_key_join_on_two_columns(spark):
+    from parcelkit.operators import skew
+    # Made-up rows: one (k, d) pair repeated many times, like re-delivered copies of one sale.
+    big = spark.createDataFrame([(1, 5, i) for i in range(300)] + [(k, k % 3, k) for k in range(2, 60)],
+                                "k long, d long, v long")
+    other = spark.createDataFrame([(1, 5)] + [(k, k % 3) for k in range(2, 40)], "k long, d long")
+    want = sorted(map(tuple, big.join(other, ["k", "d"], "left_semi").collect()))
+    got = skew.hot_key_join(big, other, ["k", "d"], "left_semi", share=0.1)
+    assert sorted(map(tuple, got.collect())) == want
+    salted = skew.hot_key_join(big, other, ["k", "d"], "left_semi", share=0.1, max_broadcast_rows=0, salts=4)
+    assert sorted(map(tuple, salted.collect())) == want
