@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents, even when a few words at an edge were changed.
 
 An item is compared with every window of a document that has the item's number of words. Both are
-sets of five-word shingles; letter case and punctuation don't count. Each shingle votes on the 64 bits
+sets of five-word shingles; letter case and punctuation after a word don't count. Each shingle votes on the 64 bits
 of a SimHash with its weight, rarer ones more. A fingerprint is cut into blocks, one more than the
 radius, so two fingerprints within the radius agree on at least one block (multi-index Hamming
 search); windows and items that agree are compared in full, and an exact weighted similarity of their
@@ -26,21 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from .text import WordTable, mixed, ragged_words, runs, utf8, window_hashes
+from .text import PLAIN, distinct, mixed, ragged_words, runs, window_hashes
 
 PART = 20_000
 SHINGLE = 5
 _BITS = np.arange(64, dtype=np.uint64)
 
 
-def plain_word_hashes() -> WordTable:
-    """Hashes of words in lower case without punctuation at their ends."""
-    import xxhash
-
-    return WordTable(lambda w: xxhash.xxh3_64_intdigest(
-        w.decode("utf-8", "replace").lower().strip(".,;:!?\"'()[]|#$%&*").encode()))
-
-
 def votes(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """What each shingle adds to each bit of a SimHash: its weight, or less its weight."""
     bits = (mixed(shingles)[:, None] >> _BITS) & np.uint64(1)
@@ -56,11 +48,10 @@ class Benchmark:
     """Items, the weights of their shingles, and for each item length an index of fingerprint blocks."""
 
     def __init__(self, items: list[tuple[object, str]], radius: int):
-        table = plain_word_hashes()
         self.radius = radius
         kept = [(i, window_hashes(w, SHINGLE)) for i, t in items
-                if len(w := table.array((t or "").encode().split())) >= SHINGLE]
-        self.items = [(i, np.unique(s)) for i, s in kept]
+                if len(w := ragged_words([(t or "").lower().encode()], PLAIN)[0]) >= SHINGLE]
+        self.items = [(i, distinct(s)) for i, s in kept]
         every = np.concatenate([s for _, s in self.items] or [np.zeros(0, np.uint64)])
         self.shingles, counts = np.unique(every, return_counts=True)
         #: A shingle that no item has weighs most.
@@ -88,7 +79,7 @@ class Benchmark:
 
     def similarity(self, window: np.ndarray, number: int) -> float:
         """Weight of the shared shingles over that of all shingles of either."""
-        own, item = np.unique(window), self.items[number][1]
+        own, item = distinct(window), self.items[number][1]
         shared = self.weigh(np.intersect1d(own, item, assume_unique=True))[0].sum()
         return shared / (self.weigh(own)[0].sum() + self.weigh(item)[0].sum() - shared)
 
@@ -134,14 +125,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
         def find(batches):
             import pyarrow as pa
 
-            known, table = Benchmark(held, radius), plain_word_hashes()
+            known = Benchmark(held, radius)
             # Most texts share nothing with the benchmark; one look at a bit for each shingle tells.
             seen = np.zeros(1 << 22, dtype=bool)
             seen[known.shingles >> np.uint64(42)] = True
             for batch in batches:
                 for start, stop in runs(batch.column(1)):
                     part = batch.slice(start, stop - start)
-                    words, ends = ragged_words([t or b"" for t in utf8(part.column(1))], table)
+                    words, ends = ragged_words([(t or "").lower().encode() for t in part.column(1).to_pylist()], PLAIN)
                     hits = np.concatenate([[0], np.cumsum(seen[window_hashes(words, SHINGLE) >> np.uint64(42)])])
                     last = np.minimum(np.maximum(ends[1:] - SHINGLE + 1, ends[:-1]), len(hits) - 1)
                     rows = []

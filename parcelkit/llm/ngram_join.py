@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from ..sources.snapshot import materialize
 from .components import components
-from .text import mixed, ragged_words, row_key, window_hashes, with_columns, word_hashes
+from .text import LOWER, distinct, mixed, ragged_words, row_key, window_hashes, with_columns
 
 SHINGLE, LOWEST, CROWD = 5, 32, 4_000
 #: Bits of the bitmaps that travel, and the most that a group's exact bitmaps may have.
@@ -44,7 +44,7 @@ LEAF, FAN = 1, 8
 
 def shingle_set(words: np.ndarray) -> np.ndarray:
     """The distinct shingle hashes of a text's word hashes, rising."""
-    return np.unique(window_hashes(words, SHINGLE))
+    return distinct(window_hashes(words, SHINGLE))
 
 
 def bitmap(places: np.ndarray, bits: int) -> np.ndarray:
@@ -127,10 +127,8 @@ def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, row, n_shingles, set, keys, signature) of each document."""
 
     def sketcher():
-        table = word_hashes()
-
         def sketch(texts):
-            words, ends = ragged_words([t.lower() for t in texts], table)
+            words, ends = ragged_words(texts, LOWER)
             rows = []
             for a, b in zip(ends[:-1], ends[1:]):
                 s = shingle_set(words[a:b])
@@ -253,10 +251,8 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     near = components(candidate_links(materialize(classes, "classes"), percent))
 
     def shingler():
-        table = word_hashes()
-
         def shingles(texts):
-            words, ends = ragged_words([t.lower() for t in texts], table)
+            words, ends = ragged_words(texts, LOWER)
             return [[shingle_set(words[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])]]
 
         return shingles

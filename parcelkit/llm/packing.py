@@ -70,19 +70,20 @@ def token_bytes(tokenizer_file: str):
                 parted.append((w, stem, word[len(stem) :]))
             else:
                 other.append(w)
-        encode_letters(list({stem for _, stem, _ in parted} - stems.keys()))
-        for mark in {mark for *_, mark in parted} - stems.keys():
+        encode_letters([stem for stem in {stem for _, stem, _ in parted} if stem not in stems])
+        for mark in {mark for *_, mark in parted}:
             stems[mark] = encode_each([mark])[0]
         for w, stem, mark in parted:
             table[w] = stems[stem] + stems[mark]
         table.update(zip(other, encode_each([w.decode("utf-8", "replace") for w in other])))
 
     def ids_of(texts: list[bytes]) -> list[bytes]:
-        if len(table) > 500_000:
+        if len(table) > 600_000:
             table.clear()
+        if len(stems) > 1_500_000:
             stems.clear()
         words = [t.split() for t in texts]
-        learn(list(set(chain.from_iterable(words)) - table.keys()))
+        learn([w for w in set(chain.from_iterable(words)) if w not in table])
         return [b"".join(map(table.__getitem__, w)) for w in words]
 
     return ids_of

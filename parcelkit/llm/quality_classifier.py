@@ -16,15 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .labelled import labelled_sample, with_labels
-from .text import mixed, ragged_words, with_columns, word_hashes
+from .text import mixed, ragged_words, with_columns
 
 
-def feature_columns(texts: list[bytes], table, bits: int) -> tuple[np.ndarray, np.ndarray]:
+def feature_columns(texts: list[bytes], bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers of all texts in one array, and where each text's begin.
 
     A text of n words has 2n features: the words and, for each, the pair with its successor; the last
     word is paired with nothing. Any word followed by itself gives the same pair."""
-    words, ends = ragged_words(texts, table)
+    words, ends = ragged_words(texts)
     following = np.zeros_like(words)
     following[:-1] = words[1:]
     following[ends[1:][np.diff(ends) > 0] - 1] = 0
@@ -36,8 +36,8 @@ def feature_columns(texts: list[bytes], table, bits: int) -> tuple[np.ndarray, n
     return (out >> np.uint64(64 - bits)).astype(np.int64), 2 * ends
 
 
-def fit_ftrl(examples, bits: int, alpha: float = 0.3, beta: float = 1.0, l1: float = 0.5, l2: float = 1.0,
-             epochs: int = 3) -> np.ndarray:
+def fit_ftrl(examples, bits: int, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.2, l2: float = 0.1,
+             epochs: int = 8) -> np.ndarray:
     """Weights after ``epochs`` passes over ``examples``, a list of (feature numbers, label 0 or 1).
     The last weight is the intercept."""
     size = 1 << bits
@@ -68,10 +68,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label:
     def fit(batches):
         import pandas as pd
 
-        table, examples = word_hashes(), []
+        examples = []
         for batch in batches:
             texts = [(t or "").encode() for t in batch["text"]]
-            features, ends = feature_columns(texts, table, bits)
+            features, ends = feature_columns(texts, bits)
             examples += [(batch["id"].iloc[i], features[ends[i] : ends[i + 1]], int(y))
                          for i, y in enumerate(batch["label"])]
         examples.sort(key=lambda e: (e[0], len(e[1])))  # the order of rows doesn't matter
@@ -88,10 +88,8 @@ def score(docs: DataFrame, weights: np.ndarray, text_col: str = "text", keep: li
     bits = int(len(weights) - 1).bit_length() - 1
 
     def scorer():
-        table = word_hashes()
-
         def scores(texts):
-            features, ends = feature_columns(texts, table, bits)
+            features, ends = feature_columns(texts, bits)
             sums = np.concatenate([[0.0], np.cumsum(weights[features], dtype=np.float64)])
             sizes = np.maximum(np.diff(ends), 1)
             margin = (sums[ends[1:]] - sums[ends[:-1]]) / np.sqrt(sizes) + float(weights[-1])

@@ -42,16 +42,15 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none.astype(np.uint64), none, none
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight = np.zeros(len(data), np.uint64)
-    for k in range(8):
-        eight |= padded[k : k + len(data)].astype(np.uint64) << np.uint64(8 * k)
     n, width = len(data) - GRAM + 1, length - GRAM + 1
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # the eight bytes from each place on
     with np.errstate(over="ignore"):
-        grams = np.zeros(n, np.uint64)
-        for k in range(0, GRAM, 8):
-            grams = grams * _BASE + eight[k : k + n]
-        grams = mixed(grams)
+        grams = eight[:n] * _BASE
+        for k in range(8, GRAM, 8):
+            grams += eight[k : k + n]
+            grams *= _BASE
+        grams ^= grams >> np.uint64(32)
+        grams *= _BASE
     # The place in the low bits makes the first of equal pieces the smallest.
     low = np.uint64((1 << 24) - 1)
     value = np.concatenate([(grams & ~low) | (np.arange(n, dtype=np.uint64) & low),

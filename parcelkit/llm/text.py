@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,28 +18,6 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 _ODD = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-class WordTable(dict):
-    """Memo of a function of a word's bytes. It starts again when it holds ``limit`` words, so a
-    worker's memory stays bounded whatever the vocabulary."""
-
-    def __init__(self, function, limit: int = 400_000):
-        super().__init__()
-        self.function, self.limit = function, limit
-
-    def __missing__(self, word: bytes):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = self.function(word)
-        return value
-
-    def array(self, words: list[bytes], dtype=np.uint64) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), dtype=dtype, count=len(words))
-
-
-def word_hashes(limit: int = 400_000) -> WordTable:
-    return WordTable(xxhash.xxh3_64_intdigest, limit)
-
-
 def mixed(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit hashes so that their order says nothing about how they were combined."""
     h = (h ^ (h >> np.uint64(32))) * _STEP
@@ -50,6 +25,12 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def distinct(h: np.ndarray) -> np.ndarray:
+    """The distinct values, rising."""
+    h = np.sort(h)
+    return h[np.concatenate([[True], h[1:] != h[:-1]])] if len(h) else h
+
+
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` word hashes; of the whole sequence when it is shorter."""
     n = len(words)
@@ -80,7 +61,7 @@ def text_key(text_col: str) -> Column:
     return F.coalesce(F.md5(F.col(text_col)), F.lit("null"))
 
 
-def runs(column, size: int = 2_000_000) -> list[tuple[int, int]]:
+def runs(column, size: int = 500_000) -> list[tuple[int, int]]:
     """Ranges of an Arrow text column's rows with about ``size`` bytes each, or one longer text, so
     that what a task makes of its texts stays small however many rows a batch has."""
     import pyarrow.compute as pc
@@ -119,8 +100,31 @@ def with_columns(docs: DataFrame, text_col: str, fields: str, function, keep: li
     return docs.select(*keep, F.col(text_col).alias("__text")).mapInArrow(run, schema)
 
 
-def ragged_words(texts: list[bytes], table: WordTable) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of all texts in one array, and where each text's begin (one entry more)."""
-    words = [t.split() for t in texts]
-    ends = np.cumsum([0, *map(len, words)])
-    return table.array(list(chain.from_iterable(words))), ends
+with np.errstate(over="ignore"):
+    #: What a byte adds to the hash of its word; in ``LOWER`` letters A to Z count as lower case, and in
+    #: ``PLAIN`` punctuation after a word doesn't count either.
+    EXACT = mixed(np.arange(1, 257, dtype=np.uint64))
+LOWER = EXACT.copy()
+LOWER[65:91] = EXACT[97:123]
+PLAIN = LOWER.copy()
+PLAIN[list(b".,;:!?#$%&*|'()[]") + [34]] = 0
+_GAP = np.zeros(256, dtype=bool)
+_GAP[[32, *range(9, 14)]] = True
+_BACK = np.uint64(pow(int(_MIX), -1, 1 << 64))
+
+
+def ragged_words(texts: list[bytes], values: np.ndarray = EXACT) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts in one array, and where each text's begin (one entry more).
+
+    All words are hashed at once: a word's bytes, times rising powers, are a difference of running sums.
+    """
+    data = np.frombuffer(b" ".join([b"", *texts, b""]), dtype=np.uint8)
+    gap = _GAP[data]
+    edge = np.flatnonzero(gap[1:] != gap[:-1]) + 1
+    first, last = edge[::2], edge[1::2]
+    ends = np.searchsorted(first, np.cumsum([1, *(len(t) + 1 for t in texts)]))
+    with np.errstate(over="ignore"):
+        up = np.cumprod(np.full(len(data), _MIX))
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(values[data] * up)])
+        down = np.cumprod(np.full(len(data), _BACK))
+        return mixed((sums[last] - sums[first]) * down[first]), ends
