@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # English month names, January first; used to label sale months.
-MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July", "August",
-               "September", "October", "November", "December"]
-
-
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -48,14 +44,6 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def is_missing(c: str | Column, dtype: T.DataType) -> Column:
-    """True for NULL, and for NaN in floating-point columns."""
-    c = col_of(c)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
-
-
 def non_null_count(df: DataFrame, columns: list[str] | None = None) -> Column:
     """Per-row count of non-missing cells among ``columns`` (NaN counts as missing)."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
@@ -96,7 +84,7 @@ def round_half_even(c: str | Column, decimals: int) -> Column:
 
 def parse_sale_date(c: str | Column) -> Column:
     """Date text written ``YYYY-MM-DD`` or ``YYYY/MM/DD``; any other text, or NULL, gives NULL."""
-    return F.try_to_date(F.translate(col_of(c), "/", "-"), "yyyy-MM-dd")
+    return F.coalesce(F.try_to_date(col_of(c), "yyyy-MM-dd"), F.try_to_date(col_of(c), "yyyy/MM/dd"))
 
 
 def month_name(date: str | Column) -> Column:

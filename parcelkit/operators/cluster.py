@@ -2,8 +2,8 @@
 
 * Identical vectors are pre-aggregated into ``(vector, weight)`` rows with one group-by, so each
   Lloyd round reads the distinct vectors only; that table is written to the shared folder once.
-* Seeds come from weighted k-means++ on a bounded, seeded-hash sample of distinct vectors (a
-  top-k plan), so they do not depend on partitioning.
+* Seeds come from weighted k-means++ over all distinct vectors: each draw is one top-1 plan over
+  seeded-hash keys, so it does not depend on partitioning.
 * Each round assigns every vector to its nearest centre (ties to the lower index) in one
   projection and sums coordinates per cluster with DECIMAL arithmetic, whose sums are exact and
   therefore identical whatever the partitioning or task order.
@@ -21,12 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import seeded_hash
+from ..functions import seeded_uniform
 from ..sources.snapshot import materialize
 
-SEED_SAMPLE = 20_000
-MAX_ROUNDS = 1000
-_DEC = T.DecimalType(38, 18)
+# Coordinates lie in [0, 1]; these types keep all 18 decimals of coordinate times weight.
+_COORDINATE, _WEIGHT = T.DecimalType(19, 18), T.DecimalType(18, 0)
 
 
 def min_max_scaled(df: DataFrame, column: str) -> Column:
@@ -73,35 +72,34 @@ def nearest(vector: list[Column], centers: np.ndarray) -> Column:
     return (F.array_position(F.array(*dists), F.least(*dists)) - 1).cast("int")
 
 
-def _kmeans_pp(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    rng = np.random.default_rng(seed)
-    p = weights / weights.sum()
-    centers = [points[rng.choice(len(points), p=p)]]
-    d2 = ((points - centers[0]) ** 2).sum(axis=1)
-    for _ in range(1, k):
-        mass = d2 * weights
-        if mass.sum() <= 0:
-            raise ValueError("fewer distinct vectors than clusters")
-        nxt = points[rng.choice(len(points), p=mass / mass.sum())]
-        centers.append(nxt)
-        d2 = np.minimum(d2, ((points - nxt) ** 2).sum(axis=1))
+def _kmeans_pp(distinct: DataFrame, cols: list[str], k: int, seed: int) -> np.ndarray:
+    """k-means++ seeds: each vector is drawn with a chance in proportion to its weight times its
+    squared distance to the seeds so far. The largest ``log(u) / mass`` is such a draw."""
+    centers: list[list[float]] = []
+    for i in range(k):
+        mass = F.col("w").cast("double")
+        if centers:
+            near = [_sq_dist(cols, np.array(c)) for c in centers]
+            mass = mass * (F.least(*near) if len(near) > 1 else near[0])
+        key = F.log(F.greatest(seeded_uniform(seed + i, *cols), F.lit(1e-300))) / F.col("_mass")
+        drawn = (distinct.withColumn("_mass", mass).where("_mass > 0").orderBy(key.desc(), *cols).limit(1).collect())
+        if not drawn:
+            raise ValueError(f"{i} distinct vectors cannot make {k} non-empty clusters")
+        centers.append([float(drawn[0][c]) for c in cols])
     return np.array(centers)
 
 
 def fit_kmeans(vectors: DataFrame, cols: list[str], k: int, seed: int = 123) -> np.ndarray:
     """Centres (``k x len(cols)``) of a Lloyd fixed point over the rows of ``vectors``."""
     distinct = materialize(vectors.groupBy(*cols).agg(F.count(F.lit(1)).alias("w")), "kmeans-points")
-    sample = (distinct.withColumn("_h", seeded_hash(seed, *cols)).orderBy("_h", *cols)
-                      .limit(SEED_SAMPLE).collect())
-    if len(sample) < k:
-        raise ValueError(f"{len(sample)} distinct vectors cannot make {k} non-empty clusters")
-    pts = np.array([[float(r[c]) for c in cols] for r in sample])
-    wts = np.array([float(r["w"]) for r in sample])
-    centers = _kmeans_pp(pts, wts, k, seed)
-    for _ in range(MAX_ROUNDS):
+    centers = _kmeans_pp(distinct, cols, k, seed)
+    past: set[bytes] = set()
+    # Every round lowers the exact cost, so only rounding can bring centres back; that ends it too.
+    while centers.tobytes() not in past:
+        past.add(centers.tobytes())
         tagged = assign(distinct, cols, centers, "_c")
         sums = (tagged.groupBy("_c")
-                      .agg(F.sum("w").alias("w"), *[F.sum(F.col(c).cast(_DEC) * F.col("w")).alias(f"s{i}")
+                      .agg(F.sum("w").alias("w"), *[F.sum(F.col(c).cast(_COORDINATE) * F.col("w").cast(_WEIGHT)).alias(f"s{i}")
                                                     for i, c in enumerate(cols)]).collect())
         new = centers.copy()
         seen = set()
@@ -118,4 +116,4 @@ def fit_kmeans(vectors: DataFrame, cols: list[str], k: int, seed: int = 123) ->
         if not (set(range(k)) - seen) and np.array_equal(new, centers):
             return centers
         centers = new
-    raise RuntimeError("k-means did not reach a fixed point")
+    return centers

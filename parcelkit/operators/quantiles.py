@@ -265,12 +265,3 @@ def quartile_table(spark, results: dict[str, tuple[int, list[float | None]]]) ->
     """``column_name, n, q1, median, q3`` rows from :func:`exact_quantiles` results (p = .25, .5, .75)."""
     rows = [(c, n, *qs) for c, (n, qs) in results.items()]
     return spark.createDataFrame(rows, "column_name string, n bigint, q1 double, median double, q3 double")
-
-
-def fences(df: DataFrame, columns: list[str], k: float = 1.5) -> dict[str, tuple[float | None, float | None]]:
-    """Tukey fences ``(q1 - k iqr, q3 + k iqr)`` per column from exact quartiles; None without values."""
-    qs = exact_quantiles(df, columns, (0.25, 0.75))
-    out = {}
-    for c, (n, (q1, q3)) in qs.items():
-        out[c] = (None, None) if n == 0 else (q1 - k * (q3 - q1), q3 + k * (q3 - q1))
-    return out

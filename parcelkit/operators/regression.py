@@ -111,9 +111,11 @@ def _moments_one_pass(cols: DataFrame, names: list[str]) -> Moments:
 
 
 def _scaled(m: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    d = np.sqrt(np.diag(m.cov_xx))
-    d = np.where(d > 0, d, 1.0)
-    return m.cov_xx / np.outer(d, d), m.cov_xy / d, d
+    """Correlation-scaled system and the scales. What rounding leaves of a constant's variance is nil."""
+    d = np.sqrt(np.maximum(np.diag(m.cov_xx), 0))
+    varies = d > 1e-12 * np.abs(m.mean_x)
+    d = np.where(varies, d, 1.0)
+    return m.cov_xx / np.outer(d, d) * np.outer(varies, varies), m.cov_xy / d * varies, d
 
 
 def _model(m: Moments, coef: np.ndarray) -> LinearModel:
@@ -129,10 +131,12 @@ def fit_ols(m: Moments) -> LinearModel:
     w, v = np.linalg.eigh(s)
     keep = w > max(w.max(), 0.0) * 1e-12
     if keep.all():
-        coef = np.linalg.solve(s, sy) / d
-    else:
-        coef = np.linalg.pinv(m.cov_xx, rcond=1e-12, hermitian=True) @ m.cov_xy
-    return _model(m, coef)
+        return _model(m, np.linalg.solve(s, sy) / d)
+    coef = v[:, keep] @ (v[:, keep].T @ sy / w[keep]) / d
+    # Directions that change no prediction, in unscaled coefficients; dropping them leaves the
+    # shortest of all minimisers.
+    free, _ = np.linalg.qr(v[:, ~keep] / d[:, None])
+    return _model(m, coef - free @ (free.T @ coef))
 
 
 def fit_ridge(m: Moments, alpha: float) -> LinearModel:
@@ -159,8 +163,8 @@ def fit_lasso(m: Moments, alpha: float, tol: float = 1e-14, max_sweeps: int = 1_
             biggest = max(biggest, abs(new - b[j]) * np.sqrt(s[j, j]))
             b[j] = new
         if biggest <= tol * max(np.sqrt(m.var_y), 1e-300):
-            break
-    return _model(m, b)
+            return _model(m, b)
+    raise RuntimeError(f"the lasso did not converge in {max_sweeps} sweeps")
 
 
 def fit_pca_regression(m: Moments, components: int) -> LinearModel:

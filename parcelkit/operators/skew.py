@@ -9,7 +9,7 @@ work instead:
    the sample only decides *where* rows are joined, never *whether*, so results are exact whatever
    it picks.
 2. **Hot rows** join the other side's rows of those keys. That slice is counted first; under
-   ``max_broadcast_rows`` it is broadcast (a proven bound), so the hot rows never shuffle.
+   ``max_broadcast_cells`` values it is broadcast (a proven bound), so the hot rows never shuffle.
    Above the bound, the hot rows get a salt in ``[0, salts)`` and the other side's rows are
    replicated once per salt, so each hot key spreads over ``salts`` tasks.
 3. **All other rows** join normally (sort-merge, with AQE).
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 2_000_000
 HOT_SHARE = 0.001
-MAX_BROADCAST_ROWS = 2_000_000
+# Values in a broadcast slice: tens of megabytes for numbers and short codes.
+MAX_BROADCAST_CELLS = 4_000_000
 SALTS = 64
 
 
@@ -45,7 +46,7 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, sample_rows: int
 
 
 def hot_key_join(big: DataFrame, other: DataFrame, key: str | list[str], how: str = "inner", *,
-                 share: float = HOT_SHARE, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                 share: float = HOT_SHARE, max_broadcast_cells: int = MAX_BROADCAST_CELLS,
                  salts: int = SALTS, probe: DataFrame | None = None) -> DataFrame:
     """``big.join(other, key, how)`` for ``how`` in inner / left_semi, with hot keys of ``big``
     split off as described in the module notes. Columns as ``DataFrame.join`` on key names.
@@ -75,10 +76,11 @@ def hot_key_join(big: DataFrame, other: DataFrame, key: str | list[str], how: st
     cold = big_t.where(~is_hot).drop(*drop).join(other_t.where(~is_hot).drop(*drop), join_on, how)
     other_hot = other_t.where(is_hot).drop(*drop)
     big_hot = big_t.where(is_hot).drop(*drop)
-    if other_hot.count() <= max_broadcast_rows:
+    if other_hot.count() * len(other_hot.columns) <= max_broadcast_cells:
         hot_part = big_hot.join(F.broadcast(other_hot), join_on, how)
     else:
-        salted_big = big_hot.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
+        # By position, so that identical rows spread too.
+        salted_big = big_hot.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
         spread = other_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         hot_part = salted_big.join(spread, [*keys, "_salt"], how).drop("_salt")
     return cold.unionByName(hot_part)

@@ -79,10 +79,6 @@ CAPPED_COLUMNS = ["home_value", "logerror", "bathroom_count", "bedroom_count", "
 # Model features, target and the parcel columns the imputer fills.
 MODEL_FEATURES = ["bathroomcnt", "bedroomcnt", "calculatedfinishedsquarefeet", "yearbuilt", "taxvaluedollarcnt"]
 TARGET = "logerror"
-IMPUTED_COLUMNS = ["home_value", "logerror", "bathroom_count", "bedroom_count", "living_sq_feet",
-                   "property_sq_feet", "year_built", "home_age", "latitude", "longitude"]
-
-
 def county_name(c):
     return recode(c, COUNTY_NAMES)
 
@@ -154,12 +150,6 @@ def clean_dataset(acquired: DataFrame, max_null_fraction: float = MAX_NULL_FRACT
     return cast_working_columns(renamed)
 
 
-def clean_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Acquire and clean; the acquired join is written once to the shared folder so the null
-    count and the cleaning pass read files rather than recomputing the joins."""
-    return clean_dataset(materialize(acquire(spark, root), "acquired"))
-
-
 def with_age(df: DataFrame, year_col: str = "year_built") -> DataFrame:
     return df.withColumn("home_age", age_from_year(year_col, AS_OF_YEAR))
 

@@ -7,6 +7,8 @@ write under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,11 +23,10 @@ from ..operators import regression as R
 from ..operators import relational as REL
 from ..operators import split as S
 from ..operators import stats as ST
-from ..operators.evaluate import model_comparison, split_scorecard
 from ..session import fixed_path
 from ..sources import csv as CSV
 from ..sources import tables as T
-from ..sources.snapshot import materialize, stage_snapshot, write_replace
+from ..sources.snapshot import stage_snapshot, write_replace
 from ..streaming.latest import latest_sales_stream
 from . import housing as H
 from . import modeling as MD
@@ -35,6 +36,11 @@ def _id_counts(written: DataFrame) -> DataFrame:
     return written.select("id", PF.non_null_count(written).alias("non_null_count"))
 
 
+def _output_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """A stable place for a job's written table, apart for each input folder."""
+    return fixed_path(spark, *parts, hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12])
+
+
 def _inputs(root: str) -> list[str]:
     return [f"{root.rstrip('/')}/{name}.parquet" for name in (T.PARCELS, T.SALES, *[t for t, _, _ in T.LOOKUPS])]
 
@@ -95,13 +101,13 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_dataset(spark: SparkSession, root: str) -> DataFrame:
-    return _clean(spark, root)
+    return H.clean_dataset(H.acquire(spark, root))
 
 
 def csv_sink(spark: SparkSession, root: str) -> DataFrame:
     """Export the cleaned sales as a headed CSV folder (replacing the previous export) and return
     the rows read back from it."""
-    return CSV.round_trip_csv(_clean(spark, root), fixed_path(spark, "exports", "clean_sales_csv"))
+    return CSV.round_trip_csv(_clean(spark, root), _output_path(spark, root, "exports", "clean_sales_csv"))
 
 
 def latest_sale_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -176,11 +182,9 @@ def distinct_periods(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ quantiles and outliers
 
 def exact_quartiles(spark: SparkSession, root: str) -> DataFrame:
-    """Exact quartiles and median of the sale target and the main parcel measures (the parcel
-    columns come from the stored parcel profile)."""
+    """Exact quartiles and median of the sale target and the main parcel measures."""
     results = Q.exact_quantiles(T.sales(spark, root), H.QUARTILE_SALE_COLUMNS)
-    profile = _parcel_profile(spark, root)
-    results.update({c: profile[c] for c in H.QUARTILE_PARCEL_COLUMNS})
+    results.update(Q.exact_quantiles(T.parcels(spark, root), H.QUARTILE_PARCEL_COLUMNS))
     return Q.quartile_table(spark, results)
 
 
@@ -248,33 +252,33 @@ def drop_sparse_columns(spark: SparkSession, root: str) -> DataFrame:
     """Null-fraction report per column; writes the table with only the kept columns."""
     p = T.parcels(spark, root)
     kept, report = M.sparse_column_report(p, H.MAX_NULL_FRACTION)
-    write_replace(p.select(*kept), fixed_path(spark, "tables", "parcels_dense_columns"))
+    write_replace(p.select(*kept), _output_path(spark, root, "tables", "parcels_dense_columns"))
     return spark.createDataFrame(report, "column_name string, null_fraction double, kept boolean")
 
 
 def drop_sparse_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows with at least 32 non-missing values; writes the kept rows with all columns."""
     p = T.parcels(spark, root)
-    kept = write_replace(M.drop_sparse_rows(p, 32), fixed_path(spark, "tables", "parcels_dense_rows"))
+    kept = write_replace(M.drop_sparse_rows(p, 32), _output_path(spark, root, "tables", "parcels_dense_rows"))
     return _id_counts(kept)
 
 
 def drop_nulls(spark: SparkSession, root: str) -> DataFrame:
     p = T.parcels(spark, root)
-    kept = write_replace(M.drop_nulls(p, 0.8, 0.75), fixed_path(spark, "tables", "parcels_drop_nulls"))
+    kept = write_replace(M.drop_nulls(p, 0.8, 0.75), _output_path(spark, root, "tables", "parcels_drop_nulls"))
     return _id_counts(kept)
 
 
 def handle_missing(spark: SparkSession, root: str) -> DataFrame:
     p = T.parcels(spark, root)
-    kept = write_replace(M.handle_missing(p, 0.5, 0.75), fixed_path(spark, "tables", "parcels_handle_missing"))
+    kept = write_replace(M.handle_missing(p, 0.5, 0.75), _output_path(spark, root, "tables", "parcels_handle_missing"))
     return _id_counts(kept)
 
 
 def data_prep(spark: SparkSession, root: str) -> DataFrame:
     p = T.parcels(spark, root)
     out = M.data_prep(p, ["taxdelinquencyflag", "taxdelinquencyyear", "censustractandblock"], 0.5, 0.75)
-    kept = write_replace(out, fixed_path(spark, "tables", "parcels_data_prep"))
+    kept = write_replace(out, _output_path(spark, root, "tables", "parcels_data_prep"))
     return _id_counts(kept)
 
 
@@ -329,7 +333,7 @@ PIPELINE_FEATURES = ["bathroom_count", "bedroom_count", "living_sq_feet", "home_
 ENCODED_FEATURES = ["transaction_month", "home_age_binned", "bathroom_count", "bedroom_count", "county_by_fips",
                     "living_sqfeet_binned", "transaction_quarter"]
 IMPUTE_COLUMNS = ["home_value", "bathroom_count", "bedroom_count", "living_sq_feet", "latitude", "longitude",
-                  "property_sq_feet", "year_built", "home_age"]
+                  "property_sq_feet", "blockgroup_number", "year_built", "home_age"]
 
 
 def _split_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -340,29 +344,32 @@ def _split_sales(spark: SparkSession, root: str) -> DataFrame:
         rows = H.in_range_sales(clean)
         first = rows.groupBy("sale_id").agg(F.min("property_id").alias("property_id"))
         rows = rows.join(first, ["sale_id", "property_id"], "left_semi").dropDuplicates(["sale_id"])
-        rows = H.with_month(rows)
+        rows = H.with_month(rows).withColumn("blockgroup_number", F.col("blockgroup_assignment").cast("double"))
         return S.three_way_split(rows, "sale_id", seed=123)
     return stage_snapshot(spark, "split-sales", _inputs(root), build)
 
 
+def _impute(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Train with gaps filled by the imputer fitted on it, and the other splits filled by replaying it."""
+    rows = _split_sales(spark, root)
+    imputer, train = IM.IterativeImputer.fit(rows.where(F.col("split") == "train"), IMPUTE_COLUMNS)
+    return train, imputer.transform(rows.where(F.col("split") != "train"))
+
+
 def _imputed_rows(spark: SparkSession, root: str) -> DataFrame:
-    """All splits with gaps filled: train by the fitted imputer, validate and test by replaying it."""
-    def build():
-        rows = _split_sales(spark, root)
-        imputer, train = IM.IterativeImputer.fit(rows.where(F.col("split") == "train"), IMPUTE_COLUMNS)
-        holdout = imputer.transform(rows.where(F.col("split") != "train"))
-        return train.unionByName(holdout)
-    return stage_snapshot(spark, "imputed-sales", _inputs(root), build)
+    """All splits with gaps filled, written once for the modelling jobs."""
+    return stage_snapshot(spark, "imputed-sales", _inputs(root), lambda: DataFrame.unionByName(*_impute(spark, root)))
 
 
 def impute_iterative(spark: SparkSession, root: str) -> DataFrame:
-    """Training sales with gaps in the nine numeric columns filled by the iterative imputer."""
-    return _imputed_rows(spark, root).where(F.col("split") == "train")
+    """Training sales with gaps in the ten numeric columns, the census block number among them, filled
+    by the iterative imputer."""
+    return _impute(spark, root)[0]
 
 
 def impute_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Validate and test sales filled by replaying the imputer fitted on train."""
-    return _imputed_rows(spark, root).where(F.col("split") != "train")
+    return _impute(spark, root)[1]
 
 
 def _prepared(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, list[str]]]:
@@ -379,32 +386,33 @@ def prepare_model_frames(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned, in-range, split, imputed, binned and one-hot encoded sales (all splits, with
     the ``split`` column); the encoded categorical columns replace their sources."""
     rows, levels = _prepared(spark, root)
-    return E.one_hot_encode(rows, levels, drop_features=False)
+    return E.one_hot_encode(rows, levels)
 
 
-MODEL_KINDS = ["linear", "lasso", "tweedie", "polynomial", "pca"]
+#: Model names in reports, and what is fitted for each.
+MODELS = {"linear": "linear", "lars": "lasso", "glm": "tweedie", "polynomial": "polynomial", "pca": "pca"}
 
 
-def _scored(spark: SparkSession, root: str) -> DataFrame:
-    """Every prepared sale with the mean baseline and the five models' predictions (fit on train)."""
-    rows, _ = _prepared(spark, root)
-    baseline = rows.where(F.col("split") == "train").agg(F.avg("logerror")).collect()[0][0]
-    preds = {"baseline": F.lit(float(baseline))}
-    for kind in MODEL_KINDS:
-        model = MD.fit_on_train(rows, PIPELINE_FEATURES, "logerror", kind)
-        preds[kind] = MD.prediction_expr(model, PIPELINE_FEATURES, kind)
-    return rows.select("sale_id", "split", "logerror", *[c.alias(n) for n, c in preds.items()])
+def _score_models(rows: DataFrame, features: list[str]) -> DataFrame:
+    """One row per model and split with ``n`` and ``rmse``: the mean baseline and the five models, all
+    fitted on train from one pass over the degree-2 terms. Rows without a target are left out."""
+    rows = rows.where(F.col("logerror").isNotNull())
+    terms = R.polynomial_terms(features)
+    every = R.moments(MD.train_rows(rows), terms, "logerror")
+    plain = every.subset([every.features.index(f) for f in features])
+    preds = {"baseline": F.lit(every.mean_y)}
+    for name, kind in MODELS.items():
+        preds[name] = MD.fit(kind, every if kind == "polynomial" else plain).predict(terms)
+    scored = rows.select("split", "logerror", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("model"), p.alias("prediction")) for n, p in preds.items()])).alias("p")).select(
+        "split", "logerror", "p.*")
+    error = F.col("logerror") - F.col("prediction")
+    return scored.groupBy("model", "split").agg(F.count("*").alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"))
 
 
 def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
-    """Train R-squared and train / validate RMSE of the five models and the mean baseline, plus
-    the degree-2 model's scorecard on every split."""
-    scored = materialize(_scored(spark, root), "scored")
-    models = ["baseline", *MODEL_KINDS]
-    comparison = model_comparison(scored, "logerror", models)
-    card = split_scorecard(scored, "logerror", "polynomial", "baseline")
-    test_rmse = card.where(F.col("stage") == "test").collect()[0]["rmse"]
-    return comparison.withColumn("polynomial_test_rmse", F.lit(test_rmse).cast("double"))
+    """Train, validate and test scores of the five models and the mean baseline."""
+    return _score_models(_prepared(spark, root)[0], PIPELINE_FEATURES)
 
 
 def _clustered(spark: SparkSession, root: str) -> DataFrame:
@@ -431,20 +439,34 @@ CLUSTER_ENCODED = ["transaction_month", "home_age_binned", "bathroom_count", "be
 
 
 def one_hot_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """Training sales with nine features one-hot encoded, the three cluster ids among them."""
-    rows = _clustered(spark, root).where(F.col("split") == "train")
-    levels = E.fit_levels(rows, CLUSTER_ENCODED)
-    return E.one_hot_encode(rows, levels)
+    """Sales of all splits with nine features one-hot encoded, the three cluster ids among them; the
+    levels are those of train."""
+    rows = _clustered(spark, root)
+    return E.one_hot_encode(rows, E.fit_levels(MD.train_rows(rows), CLUSTER_ENCODED))
+
+
+def _membership_flags(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    """Sales of all splits with a 0/1 flag for each cluster that train has; a sale without a cluster has
+    zeros."""
+    rows = _clustered(spark, root).where(F.col("logerror").isNotNull())
+    levels = E.fit_levels(MD.train_rows(rows), ["month_clusters", "era_clusters", "size_clusters"])
+    flags = E.one_hot_columns(rows, levels)
+    return rows.select("split", "logerror", *[c.cast("double").alias(n) for n, c in flags.items()]), list(flags)
 
 
 def cluster_feature_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Rank cluster-membership flags by recursive elimination against logerror (keep 3)."""
-    rows = _clustered(spark, root).where(F.col("split") == "train")
-    levels = E.fit_levels(rows, ["month_clusters", "era_clusters", "size_clusters"])
-    wide = E.one_hot_encode(rows, levels)
-    flags = [E.snake_name(f, lv) for f, lvs in levels.items() for lv in lvs]
-    m = R.moments(wide, {f: F.col(f).cast("double") for f in flags}, "logerror")
-    return spark.createDataFrame(R.rfe_ranking(m, 3), "feature string, ranking int")
+    wide, flags = _membership_flags(spark, root)
+    ranking = R.rfe_ranking(R.moments(MD.train_rows(wide), flags, "logerror"), 3)
+    return spark.createDataFrame(ranking, "feature string, ranking int")
+
+
+def evaluate_cluster_models(spark: SparkSession, root: str) -> DataFrame:
+    """Whether cluster membership predicts ``logerror``: the models of :func:`evaluate_models` on the
+    membership flags that the elimination keeps."""
+    wide, flags = _membership_flags(spark, root)
+    ranking = R.rfe_ranking(R.moments(MD.train_rows(wide), flags, "logerror"), 3)
+    return _score_models(wide, [f for f, rank in ranking if rank == 1])
 
 
 # ------------------------------------------------------------------ SQL statements (DuckDB dialect)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +47,7 @@ def cluster_column(rows: DataFrame, numeric: str, category: Column, k: int, seed
     """Fit k-means on ``rows`` as :func:`cluster_assignments` does and return the assignment as a
     column expression (fitted scaling and centres as literals) to apply to any frame."""
     labels = sorted(r[0] for r in rows.select(category.alias("c")).where(F.col("c").isNotNull())
-                    .groupBy("c").count().limit(10_001).collect())
-    if len(labels) > 10_000:
-        raise ValueError("too many category labels for a dense flag vector")
+                    .groupBy("c").count().collect())
     vector = [C.min_max_scaled(rows, numeric), *C.one_hot_vector(category, labels)]
     cols = [f"_x{i}" for i in range(len(vector))]
     centers = C.fit_kmeans(rows.select(*[v.alias(c) for v, c in zip(vector, cols)]), cols, k, seed)
@@ -64,9 +61,7 @@ def cluster_assignments(rows: DataFrame, numeric: str, category: Column, k: int,
     ``apply_to`` (default ``rows``), scaled with the fitted minimum and maximum. Assignment is a
     projection; rows whose measure is missing get no cluster."""
     labels = sorted(r[0] for r in rows.select(category.alias("c")).where(F.col("c").isNotNull())
-                    .groupBy("c").count().limit(10_001).collect())
-    if len(labels) > 10_000:
-        raise ValueError("too many category labels for a dense flag vector")
+                    .groupBy("c").count().collect())
     scaled = C.min_max_scaled(rows, numeric)
     flags = C.one_hot_vector(category, labels)
     cols = ["_x0", *[f"_x{i + 1}" for i in range(len(labels))]]
@@ -77,8 +72,3 @@ def cluster_assignments(rows: DataFrame, numeric: str, category: Column, k: int,
     centers = C.fit_kmeans(vectors(rows).select(*cols), cols, k, seed)
     target = rows if apply_to is None else apply_to
     return C.assign(vectors(target), cols, centers).select(key, "cluster")
-
-
-def centres_of(assigned: DataFrame, cols: list[str]) -> np.ndarray:
-    rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).orderBy("cluster").collect()
-    return np.array([[r[c] for c in cols] for r in rows])

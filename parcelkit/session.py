@@ -63,12 +63,3 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def fixed_path(spark: SparkSession, *parts: str) -> str:
     """A stable folder under the shared folder, for outputs that reruns replace."""
     return "/".join([shared_dir(spark), "parcelkit", *parts])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can see a local-mode path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -1,7 +1,7 @@
 """Headed CSV import and export.
 
 Options pair up so a written folder reads back unchanged: RFC 4180 quoting (a quote inside a
-value is doubled), quoted values may hold line breaks (``multiLine`` on read), a NULL is an empty
+value is doubled), quoted values may hold line breaks (``multi_line`` on read), a NULL is an empty
 unquoted field and empty text is ``""``. Schemas are always declared, never
 inferred, so reading costs one pass and types cannot drift with the data.
 """
@@ -20,12 +20,14 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "nullValue": "",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 # A quoted empty field reads as this marker, which string columns turn back into empty text, so
 # empty text and NULL (an unquoted empty field) stay apart.
 _EMPTY_MARK = "\u0000empty\u0000"
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": _EMPTY_MARK}
+READ_OPTIONS = {**CSV_OPTIONS, "mode": "FAILFAST", "emptyValue": _EMPTY_MARK}
 
 INDEX_COLUMN = "_row_index"
 
@@ -38,9 +40,10 @@ def write_csv(df: DataFrame, path: str) -> None:
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV folder or file with a declared schema."""
-    reader = spark.read.schema(schema)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Read a headed CSV folder or file with a declared schema. Without ``multi_line``, values must not
+    hold line breaks, and large files are split over several tasks."""
+    reader = spark.read.schema(schema).option("multiLine", multi_line)
     for k, v in READ_OPTIONS.items():
         reader = reader.option(k, v)
     df = reader.csv(path)
@@ -49,11 +52,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
                            for c in strings}) if strings else df
 
 
-def read_indexed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_indexed_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read a CSV export whose first column is an unnamed row index, and drop that column.
     ``schema`` describes the remaining columns."""
     full = T.StructType([T.StructField(INDEX_COLUMN, T.LongType(), True), *schema.fields])
-    return read_csv(spark, path, full).drop(INDEX_COLUMN)
+    return read_csv(spark, path, full, multi_line).drop(INDEX_COLUMN)
 
 
 def round_trip_csv(df: DataFrame, path: str) -> DataFrame:

@@ -82,12 +82,6 @@ def test_pruning_boundaries_differ(spark):
     assert "a" not in M.drop_nulls(df, 0.8, 0.0).columns
 
 
-@pytest.mark.parametrize("m,p,truncated,rounded", [(10, 0.75, 7, 8), (6, 0.75, 4, 4)])
-def test_row_thresholds(m, p, truncated, rounded):
-    assert int(p * m) == truncated
-    assert round(p * m) == rounded
-
-
 def test_remove_columns_fails_on_unknown(spark):
     df = _nullish_table(spark)
     with pytest.raises(KeyError):
@@ -160,10 +154,10 @@ def test_hot_key_join_equals_plain_join(spark, monkeypatch):
     plain = sorted(map(tuple, big.join(other, "k").collect()))
     assert skew.hot_keys(big, "k", share=0.1) == [1]
     assert sorted(map(tuple, skew.hot_key_join(big, other, "k", share=0.1).select("k", "v", "w").collect())) == plain
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
-    salted = skew.hot_key_join(big, other, "k", share=0.1, max_broadcast_rows=0, salts=8)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_CELLS", 0)
+    salted = skew.hot_key_join(big, other, "k", share=0.1, max_broadcast_cells=0, salts=8)
     assert sorted(map(tuple, salted.select("k", "v", "w").collect())) == plain
-    semi = skew.hot_key_join(big, other, "k", "left_semi", share=0.1, max_broadcast_rows=0, salts=8)
+    semi = skew.hot_key_join(big, other, "k", "left_semi", share=0.1, max_broadcast_cells=0, salts=8)
     assert sorted(map(tuple, semi.collect())) == sorted(map(tuple, big.join(other, "k", "left_semi").collect()))
 
 
@@ -176,5 +170,5 @@ def test_hot_key_join_on_two_columns(spark):
     want = sorted(map(tuple, big.join(other, ["k", "d"], "left_semi").collect()))
     got = skew.hot_key_join(big, other, ["k", "d"], "left_semi", share=0.1)
     assert sorted(map(tuple, got.collect())) == want
-    salted = skew.hot_key_join(big, other, ["k", "d"], "left_semi", share=0.1, max_broadcast_rows=0, salts=4)
+    salted = skew.hot_key_join(big, other, ["k", "d"], "left_semi", share=0.1, max_broadcast_cells=0, salts=4)
     assert sorted(map(tuple, salted.collect())) == want

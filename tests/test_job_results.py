@@ -210,9 +210,13 @@ def test_pipeline_jobs_properties(spark, sf01):
     prepared = jobs.prepare_model_frames(spark, sf01).toPandas()
     flags = [c for c in prepared.columns if c.startswith("transaction_month_")]
     assert flags and prepared[flags].notna().all().all() and (prepared[flags].sum(axis=1) <= 1).all()
-    models = jobs.evaluate_models(spark, sf01).toPandas()
-    assert sorted(models["model"]) == sorted(["baseline", *jobs.MODEL_KINDS])
-    assert abs(models.set_index("model").loc["baseline", "train_r2"]) < 1e-9
-    assert (models["train_rmse"] > 0).all() and (models["validate_rmse"] > 0).all()
+    assert not set(jobs.ENCODED_FEATURES) & set(prepared.columns)
+    for models in (jobs.evaluate_models(spark, sf01).toPandas(), jobs.evaluate_cluster_models(spark, sf01).toPandas()):
+        assert len(models) == 18 and set(models["model"]) == {"baseline", *jobs.MODELS} and (models["rmse"] > 0).all()
+        assert models.groupby("split")["n"].nunique().eq(1).all() and models.loc[models.model == "linear", "n"].sum() == n
+        train = models[models["split"] == "train"].set_index("model")["rmse"]
+        assert train["linear"] <= train["baseline"] + 1e-12 and train["polynomial"] <= train["linear"] + 1e-12
+    clusters = jobs.one_hot_clusters(spark, sf01).toPandas()
+    assert len(clusters) == n and set(clusters["split"]) == {"train", "validate", "test"}
     ranks = jobs.cluster_feature_ranking(spark, sf01).toPandas()
     assert (ranks["ranking"] == 1).sum() == 3 and sorted(ranks["ranking"])[-1] == len(ranks) - 2

@@ -239,3 +239,46 @@ def test_cluster_column_matches_assignments(spark):
     a = {r.id: r.cluster for r in MD.cluster_assignments(df, "x", F.col("c"), 3).collect()}
     b = {r.id: r.k for r in df.select("id", MD.cluster_column(df, "x", F.col("c"), 3).alias("k")).collect()}
     assert a == b
+
+
+def test_least_squares_takes_the_shortest_of_many_solutions(spark):
+    """A constant and a repeated feature, on dollar-scale columns, against a scaled solution in NumPy."""
+    rng = np.random.default_rng(3)
+    dollars, rooms = rng.normal(4e5, 1e5, 400), rng.normal(2, 1, 400)
+    x = np.column_stack([dollars, np.full(400, 1990.0), rooms, rooms])
+    y = 1e-7 * dollars + 0.01 * rooms + rng.normal(0, 0.01, 400)
+    df = spark.createDataFrame([(*map(float, r), float(t)) for r, t in zip(x, y)], "a double, b double, c double, d double, y double")
+    coef = R.fit_ols(R.moments(df, ["a", "b", "c", "d"], "y")).coef
+    slim = np.linalg.lstsq(np.column_stack([(dollars - dollars.mean()) / 1e5, rooms - rooms.mean()]), y - y.mean(), rcond=None)[0]
+    assert np.allclose(coef, [slim[0] / 1e5, 0.0, slim[1] / 2, slim[1] / 2], rtol=1e-7, atol=1e-12)
+
+
+def test_encoder_takes_any_number_of_levels(spark):
+    from parcelkit.operators import encode as E
+
+    df = spark.range(1001).selectExpr("concat('v', id) AS f")
+    assert len(E.fit_levels(df, ["f"])["f"]) == 1001
+
+
+def test_dates_with_mixed_separators_are_not_dates(spark):
+    from parcelkit.functions import parse_sale_date
+
+    df = spark.createDataFrame([("2017-01-05",), ("2017/01/05",), ("2017-01/05",), ("x",), (None,)], "d string")
+    assert [r[0] is not None for r in df.select(parse_sale_date("d")).collect()] == [True, True, False, False, False]
+
+
+def test_csv_keeps_spaces_around_text(spark, tmp_path):
+    from parcelkit.sources import csv as CSV
+
+    rows = [(1, " lead"), (2, "trail "), (3, " "), (4, ""), (5, None)]
+    back = CSV.round_trip_csv(spark.createDataFrame(rows, "id int, t string"), f"file://{tmp_path}/t")
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_kmeans_uses_all_distinct_vectors_and_ends_at_a_fixed_point(spark):
+    from parcelkit.operators import cluster as C
+
+    df = spark.range(25_000).selectExpr("id / 24999D AS x", "CAST(id % 2 AS double) AS f")
+    centers = C.fit_kmeans(df, ["x", "f"], 3)
+    means = C.assign(df, ["x", "f"], centers).groupBy("cluster").agg({"x": "avg", "f": "avg"}).orderBy("cluster").toPandas()
+    assert np.allclose(means[["avg(x)", "avg(f)"]].to_numpy(), centers, atol=1e-9)
