@@ -16,7 +16,7 @@ from ..operators.features import age_from_year, bin_by_edges, filter_minimum, fi
 from ..operators.missing import drop_sparse_rows, sparse_column_report
 from ..operators.relational import acquire_latest_enriched
 from ..sources import tables
-from ..sources.snapshot import materialize
+
 
 AS_OF_YEAR = 2017
 SALE_CUTOFF = _dt.date(2017, 12, 31)
