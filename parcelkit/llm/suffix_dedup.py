@@ -144,15 +144,19 @@ def repeated_ranges(docs: DataFrame, id_col: str, text_col: str, length: int) ->
     around = materialize(
         texts.join(wanted.join(one_row, "text"), "row").select("text", "__bytes", F.explode("places").alias("p"))
         .select("text", "p.anchor", "p.first",
-                F.expr(f"substring(__bytes, CAST(p.first + 1 AS int), CAST(p.last - p.first + {length} AS int))").alias("bytes")),
+                F.expr(f"substring(__bytes, CAST(p.first + 1 AS int), CAST(p.last - p.first + {length} AS int))").alias("bytes"))
+        .withColumn("like", F.md5("bytes")),
         "suffixes")
-    tasks = around.count() // TASK + 1
-    tiled = in_tiles(around, "anchor", "text", CROWD)
+    # Suffixes with equal surroundings, as in periodic text and inside common passages, are compared
+    # once; two of them are enough to know that all of their bytes repeat.
+    alike = materialize(around.groupBy("anchor", "like").agg(F.first("bytes").alias("bytes"), F.count("*").alias("n")), "alike")
+    tasks = alike.count() // TASK + 1
+    tiled = in_tiles(alike, "anchor", "like", CROWD)
 
     def match(batches):
         import pandas as pd
 
-        family, names, firsts, sizes = SuffixLevels(), [], [], [0]
+        family, names, sizes = SuffixLevels(), [], [0]
         for batch in batches:
             if not len(batch):
                 continue
@@ -163,21 +167,23 @@ def repeated_ranges(docs: DataFrame, id_col: str, text_col: str, length: int) ->
             offset = np.cumsum(count) - count
             inside = np.repeat(starts - offset, count) + np.arange(count.sum())
             family.add(prints[inside], sizes[-1] + np.arange(len(inside)))
-            names.append(batch["text"].to_numpy())
-            firsts.append(batch["first"].to_numpy())
+            names.append(batch["like"].to_numpy())
             sizes += (sizes[-1] + offset + count).tolist()
         met = family.repeated()
         if len(met):
-            names, firsts, sizes = np.concatenate(names), np.concatenate(firsts), np.array(sizes)
+            names, sizes = np.concatenate(names), np.array(sizes)
             row = np.searchsorted(sizes, met, side="right") - 1
-            at = firsts[row] + met - sizes[row]
+            at = met - sizes[row]
             new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)]))
             end = np.append(new[1:], len(met)) - 1
-            yield pd.DataFrame({"text": names[row[new]], "start": at[new], "stop": at[end] + length})
-
-    return (tiled.select("anchor", "tile", "text", "first", "bytes").repartition(tasks, "anchor", "tile")
-            .mapInPandas(match, "text string, start long, stop long")
-            .groupBy("text").agg(F.collect_set(F.struct("start", "stop")).alias("ranges")))
+            yield pd.DataFrame({"like": names[row[new]], "from": at[new], "to": at[end] + length})
+
+    met = (tiled.select("anchor", "tile", "like", "bytes").repartition(tasks, "anchor", "tile")
+           .mapInPandas(match, "like string, from long, to long"))
+    several = alike.where("n > 1").select("like", F.lit(0).cast("long").alias("from"), F.length("bytes").cast("long").alias("to"))
+    return (around.select("text", "first", "like").join(met.union(several).distinct(), "like")
+            .groupBy("text").agg(F.collect_set(F.struct(
+                (F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to")).alias("stop"))).alias("ranges")))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
