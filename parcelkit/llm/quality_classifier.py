@@ -79,7 +79,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label:
         weights = fit_ftrl([e[1:] for e in examples], bits) if len(labels_seen) == 2 else np.zeros((1 << bits) + 1, np.float32)
         yield pd.DataFrame({"weights": [weights.tobytes()]})
 
-    return np.frombuffer(rows.coalesce(1).mapInPandas(fit, "weights binary").first().weights, dtype=np.float32)
+    fitted = rows.coalesce(1).mapInPandas(fit, "weights binary").first()  # none without any labelled text
+    return np.frombuffer(fitted.weights, dtype=np.float32) if fitted else np.zeros((1 << bits) + 1, np.float32)
 
 
 def score(docs: DataFrame, weights: np.ndarray, text_col: str = "text", keep: list[str] | None = None,

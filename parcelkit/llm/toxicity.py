@@ -147,7 +147,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label:
         odds = fit_softmax(texts, marks, buckets) if usable else np.zeros(buckets + 1, np.float32)
         yield pd.DataFrame({"odds": [odds.tobytes()]})
 
-    return np.frombuffer(rows.coalesce(1).mapInPandas(fit, "odds binary").first().odds, dtype=np.float32)
+    fitted = rows.coalesce(1).mapInPandas(fit, "odds binary").first()  # none without any labelled text
+    return np.frombuffer(fitted.odds, dtype=np.float32) if fitted else np.zeros(buckets + 1, np.float32)
 
 
 def score(docs: DataFrame, odds: np.ndarray, text_col: str = "text", keep: list[str] | None = None,
