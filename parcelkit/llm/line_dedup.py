@@ -16,11 +16,13 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.snapshot import materialize
-from .text import GAP_PATTERN, row_key
+from .text import row_key, with_columns
 
 
 def anchors(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -75,22 +77,31 @@ def common_blocks(later: list[int], earlier: list[int], words: list[int], min_wo
     return out
 
 
+def outliner():
+    """A function from texts (UTF-8 bytes) to their lines' hashes and numbers of words."""
+    def outline(texts):
+        lines = [t.split(b"\n") for t in texts]
+        hashes = [np.array([xxhash.xxh3_64_intdigest(x.strip(b" ")) for x in each], np.uint64).view(np.int64) for each in lines]
+        return [hashes, [[len(x.split()) for x in each] for each in lines]]
+
+    return outline
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8) -> DataFrame:
     """(key, removed): for each document that loses lines, its :func:`row_key` and their numbers from 0."""
-    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
-    outlines = materialize(
-        docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), lines.alias("__lines")).select(
-            "id", "key", F.transform("__lines", lambda x: F.xxhash64(F.trim(x))).alias("lines"),
-            F.transform("__lines", lambda x: F.size(F.array_remove(F.split(x, GAP_PATTERN, -1), ""))).alias("words")),
-        "outlines")
+    rows = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    outlines = materialize(with_columns(rows, "text", "lines array<long>, words array<int>", outliner, ["id", "key"])
+                           .dropDuplicates(["key"]), "outlines")
     place = F.struct(F.col("id").isNull().alias("last"), F.col("id"), F.col("key"))
     each = outlines.select("key", place.alias("place"), F.explode(F.array_distinct(F.expr(
         "transform(filter(arrays_zip(lines, words), x -> x.words > 0), x -> x.lines)"))).alias("line"))
-    first = (each.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("__other"))
-             .where("first != __other").select("line", F.col("first.key").alias("earlier")))
-    pairs = each.join(first, "line").where("key != earlier").select("key", "earlier").distinct()
-    sources = outlines.select(F.col("key").alias("earlier"), F.col("lines").alias("source")).dropDuplicates(["earlier"])
-    joined = pairs.join(sources, "earlier").join(outlines.drop("id").dropDuplicates(["key"]), "key")
+    # A line or a first document that very many share is a skewed join key. Spark splits those only when
+    # both sides are read from a shuffle as they are, so what is grouped here is written before it is joined.
+    first = materialize(each.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("__other"))
+                        .where("first != __other").select("line", F.col("first.key").alias("earlier")), "shared-lines")
+    pairs = each.select("key", "line").join(first, "line").where("key != earlier").select("key", "earlier").distinct()
+    sources = outlines.select(F.col("key").alias("earlier"), F.col("lines").alias("source"))
+    joined = pairs.join(sources, "earlier").join(outlines.drop("id"), "key")
 
     def align(batches):
         for batch in batches:
