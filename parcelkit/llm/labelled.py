@@ -16,8 +16,17 @@ def labelled_sample(labels: DataFrame, id_col: str, label: Column, limit: int) -
         .groupBy("id").agg(F.min("label").alias("label"), F.max("label").alias("__other"))
         .where("label = __other").drop("__other")
     )
-    ranked = [agreed.where(F.col("label") == y).orderBy(F.xxhash64(F.lit(17), "id"), "id").limit(limit) for y in (0, 1)]
-    return ranked[0].union(ranked[1])
+    order = F.xxhash64(F.lit(17), "id")
+    counts = {r.label: r["count"] for r in agreed.where("label IN (0, 1)").groupBy("label").count().collect()}
+
+    def lowest(y: int) -> DataFrame:
+        """The ``limit`` ids of label ``y`` with the lowest hashes. A bound that half as many again are
+        expected to meet comes first, so that the final sort gets few rows however many there are."""
+        share = (1.5 * limit + 100) / max(counts.get(y, 0), 1)
+        bound = min(int(share * 2**64) - 2**63, 2**63 - 1)
+        return agreed.where((F.col("label") == y) & (order <= bound)).orderBy(order, "id").limit(limit)
+
+    return lowest(0).union(lowest(1))
 
 
 def with_labels(docs: DataFrame, sample: DataFrame, id_col: str, text_col: str) -> DataFrame:
