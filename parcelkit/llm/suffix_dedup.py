@@ -134,8 +134,10 @@ def repeated_ranges(docs: DataFrame, id_col: str, text_col: str, length: int) ->
     that several documents have are compared once."""
     found = materialize(found_anchors(docs, text_col, length), "anchors")
     place = F.struct("text", "first")
-    shared = (found.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b")
-              .select("anchor"))
+    # Written before it is joined: Spark can split a very common anchor only if both sides come straight
+    # from a shuffle.
+    shared = materialize(found.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b")
+                         .select("anchor"), "shared-anchors")
     wanted = (found.join(shared, "anchor").groupBy("text")
               .agg(F.collect_set(F.struct("anchor", "first", "last")).alias("places")))
     one_row = docs.select(text_key(text_col).alias("text"), row_key(id_col, text_col).alias("row")).groupBy("text").agg(
