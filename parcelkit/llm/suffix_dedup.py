@@ -152,14 +152,18 @@ def repeated_ranges(docs: DataFrame, id_col: str, text_col: str, length: int) ->
     # Suffixes with equal surroundings, as in periodic text and inside common passages, are compared
     # once; two of them are enough to know that all of their bytes repeat.
     alike = materialize(around.groupBy("anchor", "like").agg(F.first("bytes").alias("bytes"), F.count("*").alias("n")), "alike")
-    tasks = alike.count() // TASK + 1
+    # An anchor's rows are copied into as many tiles as it has parts.
+    copied = alike.groupBy("anchor").count().agg(F.sum(F.expr(f"count * (count div {CROWD} + 1)"))).first()[0]
+    tasks = (copied or 0) // TASK + 1
     tiled = in_tiles(alike, "anchor", "like", CROWD)
 
     def match(batches):
         import pandas as pd
 
-        family, names, sizes = SuffixLevels(), [], [0]
+        family, names, sizes, seen = SuffixLevels(), [], [0], set()
         for batch in batches:
+            # Several tiles of an anchor can be in one task; a row that is in two of them isn't its own like.
+            batch = batch[[x not in seen and not seen.add(x) for x in batch["like"]]]
             if not len(batch):
                 continue
             lengths = batch["bytes"].str.len().to_numpy()
