@@ -1,10 +1,12 @@
 """Removing blocks of lines that an earlier document already has.
 
-Documents are ordered by id. A line that several documents share points each of them to the first one
-that has it, so a document is compared with few others however common its lines are. Each such pair is
-aligned by patience diff: lines that occur once in both and stand in the same order anchor the
-alignment, which then grows between them. Aligned runs with at least ``min_words`` words are deleted
-from the later document.
+Documents are ordered by id. A block is a run of lines with at least ``min_words`` words in all. It is
+deleted from a document when any earlier one has the same lines in a row, wherever they stand and however
+often. Each document names its shortest blocks by a hash, and those that an earlier document names too go;
+so no two documents need to be compared, however common their lines are.
+
+:func:`common_blocks` compares two documents by themselves. It aligns them by patience diff: lines that
+occur once in both and stand in the same order anchor the alignment, which then grows between them.
 
 Defined results: a null text stays null, and a text without shared lines stays as it is. Rows with
 equal id and text are one document given twice and get the same result; null ids come last. A text whose
@@ -22,7 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.snapshot import materialize
-from .text import row_key, with_columns
+from .text import mixed, row_key, with_columns
+
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BACK = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def anchors(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -77,12 +82,32 @@ def common_blocks(later: list[int], earlier: list[int], words: list[int], min_wo
     return out
 
 
-def outliner():
-    """A function from texts (UTF-8 bytes) to their lines' hashes and numbers of words."""
+def outliner(min_words: int):
+    """A function from texts (UTF-8 bytes) to the hashes and places of their shortest blocks: runs of lines
+    with ``min_words`` words that have fewer without their last line, or without their first. Together they
+    cover every longer block. A place is the first line, times 2^32, plus the line after the last."""
     def outline(texts):
         lines = [t.split(b"\n") for t in texts]
-        hashes = [np.array([xxhash.xxh3_64_intdigest(x.strip(b" ")) for x in each], np.uint64).view(np.int64) for each in lines]
-        return [hashes, [[len(x.split()) for x in each] for each in lines]]
+        ends = np.cumsum([0, *map(len, lines)])
+        hashes = np.array([xxhash.xxh3_64_intdigest(x.strip(b" ")) for each in lines for x in each], np.uint64)
+        words = np.cumsum([0, *(len(x.split()) for each in lines for x in each)])
+        line = np.arange(len(hashes))
+        text = np.repeat(np.arange(len(lines)), np.diff(ends))
+        stop = np.maximum(np.searchsorted(words, words[:-1] + min_words), line + 1)
+        start = np.minimum(np.searchsorted(words, words[1:] - min_words, side="right") - 1, line)
+        ahead = stop <= ends[text + 1]
+        behind = (start >= ends[text]) & (stop[start] != line + 1)
+        first, last = np.concatenate([line[ahead], start[behind]]), np.concatenate([stop[ahead], line[behind] + 1])
+        order = np.argsort(first, kind="stable")
+        first, last = first[order], last[order]
+        with np.errstate(over="ignore"):
+            # A block's line hashes, times rising powers, are a difference of running sums.
+            up, down = (np.cumprod(np.full(len(hashes), x)) for x in (_BASE, _BACK))
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(hashes) * up)])
+            blocks = mixed((sums[last] - sums[first]) * down[first]).view(np.int64)
+        places = (first - ends[text[first]] << 32) + last - ends[text[first]]
+        cuts = np.searchsorted(first, ends[1:-1])
+        return [np.split(blocks, cuts), np.split(places, cuts)]
 
     return outline
 
@@ -90,28 +115,29 @@ def outliner():
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8) -> DataFrame:
     """(key, removed): for each document that loses lines, its :func:`row_key` and their numbers from 0."""
     rows = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    outlines = materialize(with_columns(rows, "text", "lines array<long>, words array<int>", outliner, ["id", "key"])
-                           .dropDuplicates(["key"]), "outlines")
-    place = F.struct(F.col("id").isNull().alias("last"), F.col("id"), F.col("key"))
-    each = outlines.select("key", place.alias("place"), F.explode(F.array_distinct(F.expr(
-        "transform(filter(arrays_zip(lines, words), x -> x.words > 0), x -> x.lines)"))).alias("line"))
-    # A line or a first document that very many share is a skewed join key. Spark splits those only when
-    # both sides are read from a shuffle as they are, so what is grouped here is written before it is joined.
-    first = materialize(each.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("__other"))
-                        .where("first != __other").select("line", F.col("first.key").alias("earlier")), "shared-lines")
-    pairs = each.select("key", "line").join(first, "line").where("key != earlier").select("key", "earlier").distinct()
-    sources = outlines.select(F.col("key").alias("earlier"), F.col("lines").alias("source"))
-    joined = pairs.join(sources, "earlier").join(outlines.drop("id"), "key")
-
-    def align(batches):
+    outlines = materialize(with_columns(rows, "text", "blocks array<long>, places array<long>",
+                                        lambda: outliner(min_words), ["id", "key"]), "outlines")
+    holder = F.struct(F.col("id").isNull().alias("last"), F.col("id"), F.col("key"))
+    each = outlines.select("key", holder.alias("holder"), F.explode(F.arrays_zip("blocks", "places")).alias("b")).select(
+        "key", "holder", F.col("b.blocks").alias("block"), F.col("b.places").alias("place"))
+    # A block that very many share is a skewed join key. Spark splits those only when both sides are read
+    # from a shuffle as they are, so what is grouped here is written before it is joined.
+    first = materialize(each.groupBy("block").agg(F.min("holder").alias("first"), F.max("holder").alias("__other"))
+                        .where("first != __other").select("block", F.col("first.key").alias("earlier")), "shared-blocks")
+    found = (each.select("key", "block", "place").join(first, "block").where("key != earlier")
+             .groupBy("key").agg(F.collect_set("place").alias("places")))
+
+    def number(batches):
         for batch in batches:
-            removed = [common_blocks(list(a), list(b), list(w), min_words)
-                       for a, b, w in zip(batch["lines"], batch["source"], batch["words"])]
+            removed = []
+            for places in batch["places"]:
+                start, stop = places >> 32, places & 0xFFFFFFFF
+                size = stop.max() + 1
+                open_ = np.cumsum(np.bincount(start, minlength=size) - np.bincount(stop, minlength=size))
+                removed.append(np.flatnonzero(open_))
             yield batch[["key"]].assign(removed=removed)
 
-    return (joined.select("key", "lines", "source", "words").mapInPandas(align, "key string, removed array<int>")
-            .where(F.size("removed") > 0).select("key", F.explode("removed").alias("n"))
-            .groupBy("key").agg(F.collect_set("n").alias("removed")))
+    return found.mapInPandas(number, "key string, removed array<int>")
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
