@@ -45,8 +45,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     found = materialize(ngram_join.ngram_components(docs), "near-copies")
     grouped = found.where("n_shingles > 0")
     rows = grouped.groupBy("row").agg(F.count("*").alias("copies"))
-    first = (grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row"))
-                                                .alias("first")).select("first.row").join(rows, "row"))
+    first = (grouped.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row"))
+                                             .alias("first")).select("first.row").join(rows, "row"))
     chosen = first.union(found.where("n_shingles = 0").select("row", F.lit(1).cast("long")).distinct())
     kept = docs.withColumn("__row", row_key("doc_id", "text")).join(chosen.withColumnRenamed("row", "__row"), "__row")
     once, more = kept.where("copies = 1"), kept.where("copies > 1").dropDuplicates(["__row"])

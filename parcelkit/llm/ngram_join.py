@@ -242,7 +242,9 @@ def exact_links(groups: DataFrame, percent: int) -> DataFrame:
 
 
 def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
-    """One row per document: its id, ``row`` (its :func:`row_key`), ``n_shingles`` and ``component_id``."""
+    """One row per document: its id, ``row`` (its :func:`row_key`), ``n_shingles``, ``component`` and
+    ``component_id``. ``component`` is a key that no other component has, null without shingles;
+    ``component_id`` is the smallest id in it, which odd ids can make null or equal to another's."""
     members = materialize(sketches(docs, id_col, text_col), "sketches")
     some = members.where("n_shingles > 0")
     classes = some.groupBy("set").agg(
@@ -265,7 +267,8 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     named = (classes.select("set", "least").join(linked, "set", "left")
              .withColumn("component", F.coalesce("component", "set")))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    of_set = named.join(smallest, "component").select("set", "component_id")
+    of_set = named.join(smallest, "component").select("set", "component", "component_id")
     return (members.select("id", "row", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set")).alias("set"))
             .join(of_set, "set", "left")
-            .select(F.col("id").alias(id_col), "row", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
+            .select(F.col("id").alias(id_col), "row", "n_shingles", "component",
+                    F.coalesce("component_id", "id").alias("component_id")))

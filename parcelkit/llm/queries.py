@@ -23,7 +23,7 @@ def _fold(folds: int) -> Column:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies: shingle count and smallest connected id of each document."""
-    return ngram_join.ngram_components(read_table(spark, folder, "documents")).drop("row")
+    return ngram_join.ngram_components(read_table(spark, folder, "documents")).drop("row", "component")
 
 
 def quality_predictions(spark: SparkSession, folder: str) -> DataFrame:
