@@ -1,6 +1,7 @@
 """Finding benchmark items inside documents, even when a few words at an edge were changed.
 
-An item is compared with every window of a document that has the item's number of words. Both are
+An item is compared with every window of a document that has the item's number of words, or with the
+whole document when that is shorter. Both are
 sets of five-word shingles; letter case and punctuation after a word don't count. Each shingle votes on the 64 bits
 of a SimHash with its weight, rarer ones more. A fingerprint is cut into blocks, one more than the
 radius, so two fingerprints within the radius agree on at least one block (multi-index Hamming
@@ -91,8 +92,7 @@ class Benchmark:
         summed = None
         best: dict[int, tuple[float, int]] = {}
         for size, index in self.by_length.items():
-            if size > len(shingles):
-                continue
+            size = min(size, len(shingles))
             starts = np.flatnonzero(held[size:] - held[:-size] >= least * (whole[size:] - whole[:-size]) - 1e-9)
             if not len(starts):
                 continue
@@ -138,7 +138,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                     rows = []
                     for i in np.flatnonzero(hits[last] > hits[np.minimum(ends[:-1], len(hits) - 1)]):
                         shingles = window_hashes(words[ends[i] : ends[i + 1]], SHINGLE)
-                        rows += [(i, known.items[n][0], similar, first, len(known.items[n][1]) + SHINGLE - 1)
+                        rows += [(i, known.items[n][0], similar, first, min(len(known.items[n][1]), len(shingles)) + SHINGLE - 1)
                                  for n, first, similar in known.matches(shingles, least)]
                     if rows:
                         row, item, *rest = zip(*rows)
