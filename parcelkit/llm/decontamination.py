@@ -11,7 +11,8 @@ shingles decides.
 Windows are fingerprinted only where they could pass that last test: what a window shares with the
 benchmark as a whole bounds what it shares with any one item.
 
-Every task holds the benchmark, in parts of at most ``PART`` items, each with a pass of its own.
+Every task holds the benchmark, in parts of about ``PART`` items, each with a pass of its own. Weights come
+from all items, so they don't depend on the parts.
 Defined results: null and empty texts match nothing, and neither do items with fewer than five words,
 which are too short to tell. Equal items are all reported, and so are repeated rows.
 """
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from .text import PLAIN, distinct, mixed, ragged_words, runs, window_hashes
+from .text import PLAIN, distinct, mixed, ragged_words, runs, window_hashes, with_columns
 
 PART = 20_000
 SHINGLE = 5
@@ -45,19 +46,38 @@ def fingerprint(sums: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce((sums > 0).astype(np.uint64) << _BITS, axis=1)
 
 
+def item_shingles(text: str | None) -> np.ndarray:
+    """The shingles of an item in their order; none for an item that is too short."""
+    words = ragged_words([(text or "").lower().encode()], PLAIN)[0]
+    return window_hashes(words, SHINGLE) if len(words) >= SHINGLE else words[:0]
+
+
+def shared_shingles(items: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of items with shingles, the shingles that several of them have, and how many have each."""
+
+    def lister():
+        return lambda texts: [[distinct(item_shingles(t.decode())).view(np.int64) for t in texts]]
+
+    listed = with_columns(items, "text", "shingles array<long>", lister, []).where("size(shingles) > 0")
+    shared = listed.select(F.explode("shingles").alias("s")).groupBy("s").count().where("count > 1").toArrow()
+    return listed.count(), shared["s"].to_numpy().view(np.uint64), shared["count"].to_numpy()
+
+
 class Benchmark:
-    """Items, the weights of their shingles, and for each item length an index of fingerprint blocks."""
+    """Items, the weights of shingles, and for each item length an index of fingerprint blocks. ``total``,
+    ``shared`` and ``counts`` are the :func:`shared_shingles` of all parts."""
 
-    def __init__(self, items: list[tuple[object, str]], radius: int):
+    def __init__(self, items: list[tuple[object, str]], radius: int, total: int, shared: np.ndarray, counts: np.ndarray):
         self.radius = radius
-        kept = [(i, window_hashes(w, SHINGLE)) for i, t in items
-                if len(w := ragged_words([(t or "").lower().encode()], PLAIN)[0]) >= SHINGLE]
+        kept = [(i, s) for i, t in items if len(s := item_shingles(t))]
         self.items = [(i, distinct(s)) for i, s in kept]
-        every = np.concatenate([s for _, s in self.items] or [np.zeros(0, np.uint64)])
-        self.shingles, counts = np.unique(every, return_counts=True)
-        #: A shingle that no item has weighs most.
-        self.most = log(1 + len(kept))
-        self.weights = np.log(1 + len(kept) / counts) if len(kept) else np.zeros(0)
+        self.own = distinct(np.concatenate([s for _, s in self.items] or [np.zeros(0, np.uint64)]))
+        self.shingles = np.union1d(self.own, shared)
+        self.held = np.isin(self.shingles, self.own)
+        #: A shingle that one item has, or none, weighs most.
+        self.most = log(1 + total)
+        self.weights = np.full(len(self.shingles), self.most)
+        self.weights[np.searchsorted(self.shingles, shared)] = np.log(1 + total / counts)
         self.cuts = np.linspace(0, 64, radius + 2).astype(int)
         self.by_length: dict[int, dict[tuple[int, int], list[int]]] = {}
         self.prints = [0] * len(kept)
@@ -68,12 +88,12 @@ class Benchmark:
                 index.setdefault(key, []).append(number)
 
     def weigh(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weights of shingles, and which of them the benchmark has."""
+        """The weights of shingles, and which of them these items have."""
         if not len(self.shingles):
             return np.full(len(shingles), self.most), np.zeros(len(shingles), bool)
         at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
         known = self.shingles[at] == shingles
-        return np.where(known, self.weights[at], self.most), known
+        return np.where(known, self.weights[at], self.most), known & self.held[at]
 
     def blocks(self, print_: int) -> list[tuple[int, int]]:
         return [(b, print_ >> int(lo) & ((1 << int(hi - lo)) - 1)) for b, (lo, hi) in enumerate(zip(self.cuts, self.cuts[1:]))]
@@ -114,6 +134,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     best window, its ``first_word`` and ``n_words``."""
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
     parts = items.count() // PART + 1
+    frequent = shared_shingles(items)
     item_type = benchmark.schema[item_col]
     schema = StructType([docs.schema[id_col], item_type] + StructType.fromDDL(
         "similarity double, first_word long, n_words long").fields)
@@ -125,10 +146,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
         def find(batches):
             import pyarrow as pa
 
-            known = Benchmark(held, radius)
+            known = Benchmark(held, radius, *frequent)
             # Most texts share nothing with the benchmark; one look at a bit for each shingle tells.
             seen = np.zeros(1 << 22, dtype=bool)
-            seen[known.shingles >> np.uint64(42)] = True
+            seen[known.own >> np.uint64(42)] = True
             for batch in batches:
                 for start, stop in runs(batch.column(1)):
                     part = batch.slice(start, stop - start)
