@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (decontamination, labelled, line_dedup, ngram_join, packing, quality_classifier, quality_rules, secret_scan,
-               sharding, suffix_dedup, toxicity)
+from . import (decontamination, line_dedup, ngram_join, packing, quality_classifier, quality_rules, secret_scan, sharding,
+               suffix_dedup, toxicity)
 
 
 def _fold(folds: int) -> Column:
@@ -65,8 +65,8 @@ def without_long_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Surface counts and the likelihood-ratio verdict; good labelled documents are the trusted text."""
-    trusted = labelled.labelled_sample(read_table(spark, folder, "labels").where("quality = 1"), "doc_id",
-                                       F.col("quality"), 20_000)
+    trusted = (read_table(spark, folder, "labels").where("quality = 1 AND doc_id IS NOT NULL")
+               .select(F.col("doc_id").alias("id")).distinct())
     return quality_rules.quality_verdicts(read_table(spark, folder, "documents"), trusted)
 
 
