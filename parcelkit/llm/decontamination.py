@@ -13,8 +13,8 @@ benchmark as a whole bounds what it shares with any one item.
 
 Every task holds the benchmark, in parts of about ``PART`` items, each with a pass of its own. Weights come
 from all items, so they don't depend on the parts.
-Defined results: null and empty texts match nothing, and neither do items with fewer than five words,
-which are too short to tell. Equal items are all reported, and so are repeated rows.
+Defined results: null and empty texts match nothing. An item with fewer than five words counts as one shingle, so
+only a document that consists of just these words matches it. Equal items are all reported, and so are repeated rows.
 """
 
 from __future__ import annotations
@@ -47,9 +47,8 @@ def fingerprint(sums: np.ndarray) -> np.ndarray:
 
 
 def item_shingles(text: str | None) -> np.ndarray:
-    """The shingles of an item in their order; none for an item that is too short."""
-    words = ragged_words([(text or "").lower().encode()], PLAIN)[0]
-    return window_hashes(words, SHINGLE) if len(words) >= SHINGLE else words[:0]
+    """The shingles of an item in their order; its whole sequence if it has fewer words than a shingle."""
+    return window_hashes(ragged_words([(text or "").lower().encode()], PLAIN)[0], SHINGLE)
 
 
 def shared_shingles(items: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
@@ -156,10 +155,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                     words, ends = ragged_words([(t or "").lower().encode() for t in part.column(1).to_pylist()], PLAIN)
                     hits = np.concatenate([[0], np.cumsum(seen[window_hashes(words, SHINGLE) >> np.uint64(42)])])
                     last = np.minimum(np.maximum(ends[1:] - SHINGLE + 1, ends[:-1]), len(hits) - 1)
+                    few = (np.diff(ends) > 0) & (np.diff(ends) < SHINGLE)  # no window of these was looked at
                     rows = []
-                    for i in np.flatnonzero(hits[last] > hits[np.minimum(ends[:-1], len(hits) - 1)]):
+                    for i in np.flatnonzero(few | (hits[last] > hits[np.minimum(ends[:-1], len(hits) - 1)])):
                         shingles = window_hashes(words[ends[i] : ends[i + 1]], SHINGLE)
-                        rows += [(i, known.items[n][0], similar, first, min(len(known.items[n][1]), len(shingles)) + SHINGLE - 1)
+                        rows += [(i, known.items[n][0], similar, first,
+                                  min(len(known.items[n][1]) + SHINGLE - 1, ends[i + 1] - ends[i]))
                                  for n, first, similar in known.matches(shingles, least)]
                     if rows:
                         row, item, *rest = zip(*rows)

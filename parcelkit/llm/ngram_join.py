@@ -29,7 +29,7 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.snapshot import materialize
@@ -37,6 +37,8 @@ from .components import components
 from .text import LOWER, distinct, mixed, ragged_words, row_key, window_hashes, with_columns
 
 SHINGLE, LOWEST, CROWD = 5, 32, 4_000
+#: Bytes of shingles for which a set counts as one member of its group.
+MEMBER_BYTES = 1 << 14
 #: Bits of the bitmaps that travel, and the most that a group's exact bitmaps may have.
 BITS, MOST_BITS = 1024, 1 << 16
 LEAF, FAN = 1, 8
@@ -146,10 +148,11 @@ def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                         ["id", "row"])
 
 
-def in_tiles(rows: DataFrame, group: str, member: str, crowd: int = CROWD) -> DataFrame:
+def in_tiles(rows: DataFrame, group: str, member: str, crowd: int = CROWD, weight: Column | None = None) -> DataFrame:
     """``rows`` with a column ``tile``; any two members of a group share a tile of at most about
-    twice ``crowd`` members. Groups within that size are one tile."""
-    parts = rows.groupBy(group).agg((F.floor(F.count("*") / crowd) + 1).alias("parts")).where("parts > 1")
+    twice ``crowd`` members. Groups within that size are one tile. ``weight`` lets a member count as several."""
+    size = F.count("*") if weight is None else F.sum(weight)
+    parts = rows.groupBy(group).agg((F.floor(size / crowd) + 1).alias("parts")).where("parts > 1")
     dealt = rows.join(parts, group, "left").withColumn("part", F.pmod(F.xxhash64(member), F.coalesce("parts", F.lit(1))))
     pairs = F.when(F.col("parts").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
@@ -215,7 +218,7 @@ def candidate_links(classes: DataFrame, percent: int) -> DataFrame:
 def exact_links(groups: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the classes of each group whose sets are similar. ``groups`` has
     (component, set, shingles)."""
-    tiled = in_tiles(groups, "component", "set")
+    tiled = in_tiles(groups, "component", "set", weight=F.ceil(F.length("shingles") / MEMBER_BYTES))
 
     def link(batches):
         import pandas as pd
@@ -261,7 +264,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     chosen = materialize(near.join(classes.select(F.col("set").alias("node"), "row"), "node")
                          .select("row", "component", F.col("node").alias("set")), "candidates")
-    texts = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text")).join(chosen, "row")
+    texts = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text")).join(chosen, "row").dropDuplicates(["row"])
     groups = with_columns(texts, "text", "shingles binary", shingler, ["component", "set"])
     linked = components(exact_links(materialize(groups, "groups"), percent)).withColumnRenamed("node", "set")
     named = (classes.select("set", "least").join(linked, "set", "left")

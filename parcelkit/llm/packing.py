@@ -64,9 +64,11 @@ def token_bytes(tokenizer_file: str):
     def learn(new: list[bytes]) -> None:
         parted, other = [], []
         for w in new:
-            word = w.decode("utf-8", "replace").lower()
+            text = w.decode("utf-8", "replace")
+            word = text.lower()
             stem = word.rstrip(".,;:!?#$%&*|")
-            if stem.isalpha():
+            # Python ends a word in a final sigma where the tokenizer doesn't.
+            if stem.isalpha() and "\u03a3" not in text:
                 parted.append((w, stem, word[len(stem) :]))
             else:
                 other.append(w)

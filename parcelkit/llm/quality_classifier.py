@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .labelled import labelled_sample, with_labels
+from .labelled import fit_on_sample, labelled_sample
 from .text import mixed, ragged_words, with_columns
 
 
@@ -36,19 +36,26 @@ def feature_columns(texts: list[bytes], bits: int) -> tuple[np.ndarray, np.ndarr
     return (out >> np.uint64(64 - bits)).astype(np.int64), 2 * ends
 
 
+def bags(texts: list[bytes], bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct feature numbers and their scaled counts. The intercept's comes last."""
+    features, ends = feature_columns(texts, bits)
+    out = []
+    for a, b in zip(ends[:-1], ends[1:]):
+        columns, counts = np.unique(features[a:b], return_counts=True)
+        out.append((np.append(columns, 1 << bits).astype(np.int32),
+                    np.append(counts / max(b - a, 1) ** 0.5, 1.0).astype(np.float32)))
+    return out
+
+
 def fit_ftrl(examples, bits: int, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.2, l2: float = 0.1,
              epochs: int = 8) -> np.ndarray:
-    """Weights after ``epochs`` passes over ``examples``, a list of (feature numbers, label 0 or 1).
+    """Weights after ``epochs`` passes over ``examples``, a list of (feature numbers, values, label 0 or 1).
     The last weight is the intercept."""
     size = 1 << bits
     z, n, weights = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
-    packed = []
-    for features, label in examples:
-        columns, counts = np.unique(features, return_counts=True)
-        packed.append((np.append(columns, size), np.append(counts / max(len(features), 1) ** 0.5, 1.0), label))
     for epoch in range(epochs):
-        for i in np.random.default_rng(epoch).permutation(len(packed)):
-            columns, values, label = packed[i]
+        for i in np.random.default_rng(epoch).permutation(len(examples)):
+            columns, values, label = examples[i]
             zi, ni = z[columns], n[columns]
             w = np.where(np.abs(zi) <= l1, 0.0, -(zi - np.sign(zi) * l1) / ((beta + np.sqrt(ni)) / alpha + l2))
             p = 1.0 / (1.0 + np.exp(-np.clip(w @ values, -35, 35)))
@@ -63,24 +70,16 @@ def fit_ftrl(examples, bits: int, alpha: float = 0.5, beta: float = 1.0, l1: flo
 def train(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label: Column, bits: int = 18,
           sample: int = 6_000) -> np.ndarray:
     """Fit on at most ``sample`` documents of each label, in one task; only the weights come back."""
-    rows = with_labels(docs, labelled_sample(labels, id_col, label, sample), id_col, text_col)
+    unfitted = np.zeros((1 << bits) + 1, np.float32)
 
-    def fit(batches):
-        import pandas as pd
+    def fit(parts) -> bytes:
+        examples = [(*bag, y) for texts, marks in parts for bag, y in zip(bags(texts, bits), marks)]
+        both = len({y for *_, y in examples}) == 2
+        return (fit_ftrl(examples, bits) if both else unfitted).tobytes()
 
-        examples = []
-        for batch in batches:
-            texts = [(t or "").encode() for t in batch["text"]]
-            features, ends = feature_columns(texts, bits)
-            examples += [(batch["id"].iloc[i], features[ends[i] : ends[i + 1]], int(y))
-                         for i, y in enumerate(batch["label"])]
-        examples.sort(key=lambda e: (e[0], len(e[1])))  # the order of rows doesn't matter
-        labels_seen = {e[2] for e in examples}
-        weights = fit_ftrl([e[1:] for e in examples], bits) if len(labels_seen) == 2 else np.zeros((1 << bits) + 1, np.float32)
-        yield pd.DataFrame({"weights": [weights.tobytes()]})
-
-    fitted = rows.coalesce(1).mapInPandas(fit, "weights binary").first()  # none without any labelled text
-    return np.frombuffer(fitted.weights, dtype=np.float32) if fitted else np.zeros((1 << bits) + 1, np.float32)
+    known = labels.where(label.isin(0, 1))
+    weights = fit_on_sample(docs, labelled_sample(known, id_col, label.cast("int"), sample), id_col, text_col, fit)
+    return unfitted if weights is None else np.frombuffer(weights, dtype=np.float32)
 
 
 def score(docs: DataFrame, weights: np.ndarray, text_col: str = "text", keep: list[str] | None = None,

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (decontamination, line_dedup, ngram_join, packing, quality_classifier, quality_rules, secret_scan, sharding,
-               suffix_dedup, toxicity)
+from . import (decontamination, language_id, line_dedup, ngram_join, packing, quality_classifier, quality_rules, secret_scan,
+               sharding, suffix_dedup, toxicity)
 
 
 def _fold(folds: int) -> Column:
-    """A fixed fold for each document id."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+    """A fixed fold for each document id; -1 for a null id, which no fold holds out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(-1))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +65,7 @@ def without_long_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Surface counts and the likelihood-ratio verdict; good labelled documents are the trusted text."""
-    trusted = (read_table(spark, folder, "labels").where("quality = 1 AND doc_id IS NOT NULL")
-               .select(F.col("doc_id").alias("id")).distinct())
+    trusted = read_table(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("id"))
     return quality_rules.quality_verdicts(read_table(spark, folder, "documents"), trusted)
 
 
@@ -82,6 +81,14 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document by a model that never sees the languages of fold 1 of 3."""
+    docs = read_table(spark, folder, "documents")
+    model = language_id.train(docs, docs.where(_fold(3) != 1))
+    return language_id.predict(docs, model, keep=["doc_id"]).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "accepted")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Documents as pieces of token sequences of at most 4096 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file())

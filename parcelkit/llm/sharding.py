@@ -1,7 +1,7 @@
 """Spreading documents over shards so that bytes, tokens and rows are balanced together.
 
-Documents with equal texts form a group that stays in one shard, unless it is larger than a twentieth
-of a shard; then it is split by document id. Large groups and buckets of small ones are *lots*, whose
+Documents with equal texts form a group that stays in one shard. Only a group larger than an even shard,
+which no shard could hold, is split into parts of equal size. Large groups and buckets of small ones are *lots*, whose
 sizes are summed by Spark; the number of lots depends on the number of shards alone. The lots are
 placed from large to small, each in the shard whose residual capacity has the highest dot product with
 the lot's size (vector bin packing).
@@ -21,8 +21,8 @@ from .text import WORD_PATTERN, text_key
 
 #: Bytes that a document takes besides its text.
 OVERHEAD = 8
-#: Lots of small groups for each shard, and parts of a shard that a group may fill before it is split.
-LOTS, PARTS = 200, 20
+#: Lots of small groups for each shard.
+LOTS = 200
 #: Rows that are numbered together.
 CHUNK = 1_000_000
 
@@ -50,16 +50,17 @@ def shard_documents(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", t
     text = F.coalesce(F.col(text_col), F.lit(""))
     sized = materialize(docs.select(
         F.col(id_col).alias("id"), text_key(text_col).alias("group"), (F.octet_length(text) + OVERHEAD).cast("long").alias("size"),
-        F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("tokens"), F.crc32(text).alias("text_crc32")), "sizes")
+        F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("tokens"), F.crc32(text).alias("text_crc32"),
+        F.monotonically_increasing_id().alias("row")), "sizes")
     total, rows = sized.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     # At most shards * LOTS groups can each hold more than a lot's share of all bytes.
     large = (sized.groupBy("group").agg(F.sum("size").alias("held")).where(F.col("held") * shards * LOTS > total)
-             .select("group", F.ceil(F.col("held") * shards * PARTS / max(total, 1)).alias("parts")))
-    lot = F.when(F.col("parts").isNotNull(), F.concat_ws("-", "group", F.pmod(F.xxhash64("id"), "parts").cast("string"))
+             .select("group", F.ceil(F.col("held") * shards / max(total, 1)).alias("parts")))
+    lot = F.when(F.col("parts").isNotNull(), F.concat_ws("-", "group", F.pmod(F.xxhash64("row"), "parts").cast("string"))
                  ).otherwise(F.pmod(F.xxhash64("group"), F.lit(shards * LOTS)).cast("string"))
     chunks = rows // CHUNK + 1
     lotted = sized.join(F.broadcast(large), "group", "left").withColumn("lot", lot).withColumn(
-        "chunk", F.pmod(F.xxhash64("id", "text_crc32"), F.lit(chunks))).drop("group", "parts")
+        "chunk", F.pmod(F.xxhash64("row"), F.lit(chunks))).drop("group", "parts")  # by place, since a row can be repeated often
 
     sums = lotted.groupBy("lot").agg(F.sum("size"), F.sum("tokens"), F.count("*")).orderBy("lot").collect()
     shard = place(np.array([r[1:] for r in sums], dtype=float).reshape(-1, 3), shards)
@@ -67,7 +68,7 @@ def shard_documents(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", t
 
     counts = lotted.groupBy("lot", "chunk").agg(F.count("*").alias("n")).join(F.broadcast(placed), "lot")
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("lot", "chunk")) - F.col("n")
-    numbered = F.row_number().over(Window.partitionBy("lot", "chunk").orderBy("id", "text_crc32", "size")) - 1
+    numbered = F.row_number().over(Window.partitionBy("lot", "chunk").orderBy("id", "row")) - 1
     return (lotted.withColumn("__at", numbered).join(counts.withColumn("__first", before).drop("n"), ["lot", "chunk"])
             .select(F.col("id").alias(id_col), "size", "tokens", "text_crc32", "shard",
                     (F.col("__first") + F.col("__at")).cast("long").alias("slot")))

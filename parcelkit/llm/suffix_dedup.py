@@ -30,8 +30,8 @@ from .ngram_join import in_tiles
 from .text import mixed, row_key, runs, text_key, utf8
 
 GRAM = 32
-#: Anchors in a task, and places of one anchor that are compared in one tile.
-TASK, CROWD = 30_000, 20_000
+#: Suffixes in a task, suffixes that get an array together, and places of one anchor that are compared in one tile.
+TASK, BATCH, CROWD = 2_000_000, 250_000, 20_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -153,7 +153,8 @@ def repeated_ranges(docs: DataFrame, id_col: str, text_col: str, length: int) ->
     # once; two of them are enough to know that all of their bytes repeat.
     alike = materialize(around.groupBy("anchor", "like").agg(F.first("bytes").alias("bytes"), F.count("*").alias("n")), "alike")
     # An anchor's rows are copied into as many tiles as it has parts.
-    copied = alike.groupBy("anchor").count().agg(F.sum(F.expr(f"count * (count div {CROWD} + 1)"))).first()[0]
+    copied = (alike.groupBy("anchor").agg(F.count("*").alias("rows"), F.sum(F.length("bytes") - (length - 1)).alias("suffixes"))
+              .agg(F.sum(F.expr(f"suffixes * (rows div {CROWD} + 1)"))).first()[0])
     tasks = (copied or 0) // TASK + 1
     tiled = in_tiles(alike, "anchor", "like", CROWD)
 
@@ -161,20 +162,26 @@ def repeated_ranges(docs: DataFrame, id_col: str, text_col: str, length: int) ->
         import pandas as pd
 
         family, names, sizes, seen = SuffixLevels(), [], [0], set()
+
+        def add(likes: np.ndarray, texts: list[bytes], count: np.ndarray) -> None:
+            lengths = count + length - 1
+            prints = prefix_prints(np.frombuffer(b"".join(texts), np.uint8), length)
+            offset = np.cumsum(count) - count
+            inside = np.repeat(np.cumsum(lengths) - lengths - offset, count) + np.arange(count.sum())
+            family.add(prints[inside], sizes[-1] + np.arange(len(inside)))
+            names.append(likes)
+            sizes.extend((sizes[-1] + offset + count).tolist())
+
         for batch in batches:
             # Several tiles of an anchor can be in one task; a row that is in two of them isn't its own like.
             batch = batch[[x not in seen and not seen.add(x) for x in batch["like"]]]
-            if not len(batch):
-                continue
-            lengths = batch["bytes"].str.len().to_numpy()
-            prints = prefix_prints(np.frombuffer(b"".join(batch["bytes"]), np.uint8), length)
-            starts = np.cumsum(lengths) - lengths
-            count = lengths - length + 1
-            offset = np.cumsum(count) - count
-            inside = np.repeat(starts - offset, count) + np.arange(count.sum())
-            family.add(prints[inside], sizes[-1] + np.arange(len(inside)))
-            names.append(batch["like"].to_numpy())
-            sizes += (sizes[-1] + offset + count).tolist()
+            likes, texts = batch["like"].to_numpy(), batch["bytes"].tolist()
+            count = np.array([len(t) - length + 1 for t in texts], dtype=np.int64)
+            part = np.cumsum(count) // BATCH
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+            for start, stop in zip(cuts, cuts[1:]):
+                if stop > start:
+                    add(likes[start:stop], texts[start:stop], count[start:stop])
         met = family.repeated()
         if len(met):
             names, sizes = np.concatenate(names), np.array(sizes)

@@ -21,8 +21,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .labelled import labelled_sample, with_labels
-from .text import mixed, with_columns
+from .labelled import fit_on_sample, labelled_sample
+from .subwords import Bags, gradients, ranges
+from .text import with_columns
 
 #: Words in a passage.
 WINDOW = 16
@@ -33,34 +34,8 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.decode("utf-8", "replace").lower().encode().translate(None, b".,;:!?#$%&*|\"'()").split()
 
 
-def parts_of(words: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The parts of all words in one array of bucket numbers, and where each word's begin.
-
-    A word's parts are its runs of 3 to 6 UTF-8 bytes, with marks at its ends, and the whole of it."""
-    marked = [b"<%s>" % w for w in words]
-    data = np.frombuffer(b"".join(marked), dtype=np.uint8).astype(np.uint64)
-    lengths = np.fromiter(map(len, marked), dtype=np.int64, count=len(marked))
-    owner = np.repeat(np.arange(len(words)), lengths)
-    stops = np.repeat(np.cumsum(lengths), lengths)
-    place = np.arange(len(data))
-    hashes, owners = [], []
-    with np.errstate(over="ignore"):
-        run = data.copy()
-        for size in range(2, 7):
-            run = run[:-1] | (data[size - 1 :] << np.uint64(8 * (size - 1)))
-            if size > 2:
-                inside = place[: len(run)] + size <= stops[: len(run)]
-                hashes.append(mixed(run[inside]))
-                owners.append(owner[: len(run)][inside])
-        power = np.cumprod(np.full(int(lengths.max(initial=1)), 0x9E3779B97F4A7C15, dtype=np.uint64))
-        at = place - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        if len(words):
-            hashes.append(mixed(np.add.reduceat(data * power[at], np.cumsum(lengths) - lengths)))
-            owners.append(np.arange(len(words)))
-    owners = np.concatenate(owners)
-    order = np.argsort(owners, kind="stable")
-    parts = (np.concatenate(hashes)[order] % np.uint64(buckets)).astype(np.int64)
-    return parts, np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(words)))])
+def bags_of(words: dict[bytes, int], buckets: int) -> Bags:
+    return Bags([w.decode("utf-8", "replace") for w in words], buckets)
 
 
 def worst_passages(odds: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,69 +61,44 @@ def fit_softmax(texts: list[bytes], labels: np.ndarray, buckets: int, dim: int =
     numbers = [[known.setdefault(w, len(known)) for w in plain_words(t)] for t in texts]
     labels, numbers = labels[[len(x) > 0 for x in numbers]], [x for x in numbers if x]
     words, ends = np.concatenate(numbers), np.cumsum([0, *map(len, numbers)])
-    parts, bag_ends = parts_of(list(known), buckets)
-    sizes = np.diff(bag_ends)
+    bags = bags_of(known, buckets)
 
     table = rng.normal(0, 0.1, (buckets, dim)).astype(np.float32)
     head, bias = rng.normal(0, 0.1, (dim, 2)).astype(np.float32), np.zeros(2, np.float32)
     past_table, past_head, past_bias = np.full(buckets, 1e-8), np.full(head.shape, 1e-8), np.full(2, 1e-8)
 
-    def ranges(starts, lengths):
-        """The numbers of all ranges one after another."""
-        return np.repeat(starts - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) + np.arange(lengths.sum())
-
     for epoch in range(whole_epochs + passage_epochs):
         starts, lengths = ends[:-1], np.diff(ends)
         if epoch >= whole_epochs:
-            added = table @ (head[:, 1] - head[:, 0])
-            starts, _ = worst_passages((np.add.reduceat(added[parts], bag_ends[:-1]) / sizes)[words], ends)
+            starts, _ = worst_passages(bags.mean(table @ (head[:, 1] - head[:, 0]))[words], ends)
             lengths = np.minimum(lengths, WINDOW)
         order = rng.permutation(len(labels))
         for at in range(0, len(order), batch):
             rows = order[at : at + batch]
-            n = lengths[rows]
-            used, seen = np.unique(words[ranges(starts[rows], n)], return_inverse=True)
-            own = parts[ranges(bag_ends[used], sizes[used])]
-            first = np.concatenate([[0], np.cumsum(sizes[used])[:-1]])
-            vectors = np.add.reduceat(table[own], first) / sizes[used][:, None]
-            row_first = np.concatenate([[0], np.cumsum(n)[:-1]])
-            mean = np.add.reduceat(vectors[seen], row_first) / n[:, None]
-            logits = mean @ head + bias
-            p = np.exp(logits - logits.max(1, keepdims=True))
-            p /= p.sum(1, keepdims=True)
-            p[np.arange(len(rows)), labels[rows]] -= 1
-            back = np.repeat(p @ head.T / n[:, None], n, axis=0)
-            to_word = np.stack([np.bincount(seen, back[:, d], len(used)) for d in range(dim)], 1) / sizes[used][:, None]
-            columns, place = np.unique(own, return_inverse=True)
-            to_part = np.repeat(to_word, sizes[used], axis=0)
-            step = np.stack([np.bincount(place, to_part[:, d], len(columns)) for d in range(dim)], 1)
+            columns, step, to_head, to_bias = gradients(
+                bags, words[ranges(starts[rows], lengths[rows])], lengths[rows], labels[rows], table, head, bias)
             past_table[columns] += (step**2).mean(1)
             table[columns] -= (rate * step / np.sqrt(past_table[columns])[:, None]).astype(np.float32)
-            g = mean.T @ p
-            past_head += g**2
-            head -= (0.2 * rate * g / np.sqrt(past_head)).astype(np.float32)
-            past_bias += p.sum(0) ** 2
-            bias -= (0.2 * rate * p.sum(0) / np.sqrt(past_bias)).astype(np.float32)
+            past_head += to_head**2
+            head -= (0.2 * rate * to_head / np.sqrt(past_head)).astype(np.float32)
+            past_bias += to_bias**2
+            bias -= (0.2 * rate * to_bias / np.sqrt(past_bias)).astype(np.float32)
     return np.append(table @ (head[:, 1] - head[:, 0]), bias[1] - bias[0]).astype(np.float32)
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label: Column, buckets: int = 1 << 16,
           sample: int = 5_000) -> np.ndarray:
     """Fit on at most ``sample`` documents of each label, in one task; only the log odds come back."""
-    rows = with_labels(docs, labelled_sample(labels, id_col, label, sample), id_col, text_col)
-
-    def fit(batches):
-        import pandas as pd
+    unfitted = np.zeros(buckets + 1, np.float32)
 
-        found = pd.concat([pd.DataFrame({"id": [], "text": [], "label": []}), *batches])
-        found = found.fillna({"text": ""}).sort_values(["id", "text"])
-        texts, marks = [t.encode() for t in found["text"]], found["label"].to_numpy(int)
-        usable = len({y for t, y in zip(texts, marks) if plain_words(t)}) == 2
-        odds = fit_softmax(texts, marks, buckets) if usable else np.zeros(buckets + 1, np.float32)
-        yield pd.DataFrame({"odds": [odds.tobytes()]})
+    def fit(parts) -> bytes:
+        rows = [(t, int(y)) for texts, marks in parts for t, y in zip(texts, marks) if plain_words(t)]
+        both = len({y for _, y in rows}) == 2
+        return (fit_softmax([t for t, _ in rows], np.array([y for _, y in rows]), buckets) if both else unfitted).tobytes()
 
-    fitted = rows.coalesce(1).mapInPandas(fit, "odds binary").first()  # none without any labelled text
-    return np.frombuffer(fitted.odds, dtype=np.float32) if fitted else np.zeros(buckets + 1, np.float32)
+    known = labels.where(label.isin(0, 1))
+    odds = fit_on_sample(docs, labelled_sample(known, id_col, label.cast("int"), sample), id_col, text_col, fit)
+    return unfitted if odds is None else np.frombuffer(odds, dtype=np.float32)
 
 
 def score(docs: DataFrame, odds: np.ndarray, text_col: str = "text", keep: list[str] | None = None,
@@ -164,8 +114,7 @@ def score(docs: DataFrame, odds: np.ndarray, text_col: str = "text", keep: list[
             known: dict[bytes, int] = {}
             words = [[known.setdefault(w, len(known)) for w in plain_words(t)] for t in texts]
             ends = np.cumsum([0, *map(len, words)])
-            parts, bag_ends = parts_of(list(known), buckets)
-            values = np.add.reduceat(odds[parts], bag_ends[:-1]) / np.diff(bag_ends) if known else np.zeros(0)
+            values = bags_of(known, buckets).mean(odds[:-1])
             margin = worst_passages(values[np.fromiter(chain.from_iterable(words), np.int64, ends[-1])], ends)[1]
             return [1.0 / (1.0 + np.exp(-np.clip(margin + float(odds[-1]), -35, 35)))]
 
