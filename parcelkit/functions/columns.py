@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# English month names, January first; used to label sale months.
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -83,8 +82,10 @@ def round_half_even(c: str | Column, decimals: int) -> Column:
 # ---------------------------------------------------------------- dates
 
 def parse_sale_date(c: str | Column) -> Column:
-    """Date text written ``YYYY-MM-DD`` or ``YYYY/MM/DD``; any other text, or NULL, gives NULL."""
-    return F.coalesce(F.try_to_date(col_of(c), "yyyy-MM-dd"), F.try_to_date(col_of(c), "yyyy/MM/dd"))
+    """Date text written ``YYYY-MM-DD`` or ``YYYY/MM/DD``; any other text, or NULL, gives NULL. The parser
+    alone would also take a sign before the year."""
+    text = F.when(col_of(c).rlike("^[0-9]"), col_of(c))
+    return F.coalesce(F.try_to_date(text, "yyyy-MM-dd"), F.try_to_date(text, "yyyy/MM/dd"))
 
 
 def month_name(date: str | Column) -> Column:

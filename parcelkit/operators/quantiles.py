@@ -25,10 +25,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import sql_double, sql_value
+from ..sources.snapshot import materialize
 
 ACCURACY = 10_000
 MAX_COLLECTED_GROUPS = 200_000
@@ -247,6 +248,41 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float] | tupl
     return out
 
 
+def grouped_quantiles(df: DataFrame, keys: list[str], columns: list[str], probs: list[float] | tuple[float, ...] = (0.5,)) -> DataFrame:
+    """Exact quantiles of ``columns`` in every group of ``keys``: ``keys``, ``column_name``, ``n`` and ``quantiles``
+    (an array, one entry for each of ``probs``). Null and NaN are skipped; a group without values has no row.
+
+    For any number of groups of any size. Equal values are counted first. Spark then sorts groups and values together into
+    ranges, so a large group spreads over many of them. The sizes of a group's pieces tell which hold the wanted order
+    statistics, and only those are numbered. Nothing reaches the driver, and no task gets a whole large group."""
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.expr(_value(c)).alias("v")) for c in columns])
+    counts = (df.select(F.struct(*keys).alias("g"), F.explode(values).alias("e")).select("g", "e.*").where("v IS NOT NULL")
+              .groupBy("g", "column_name", "v").agg(F.count("*").alias("held")))
+    group = ["g", "column_name"]
+    # Written before it is sorted into ranges, since the bounds come from a sample that would compute it once more.
+    ranges = materialize(materialize(counts, "value-counts").repartitionByRange(*group, "v")
+                         .withColumn("piece", F.spark_partition_id()), "value-ranges")
+
+    of_group = Window.partitionBy(*group)
+    pieces = ranges.groupBy(*group, "piece").agg(F.sum("held").alias("size")).select(
+        *group, "piece", "size", F.sum("size").over(of_group).alias("n"),
+        (F.sum("size").over(of_group.orderBy("piece")) - F.col("size")).alias("before"))
+    place = [f"{sql_double(p)} * (n - 1)" for p in probs]
+    wanted = F.expr("array(" + ", ".join(f"floor({h}), ceil({h})" for h in place) + ")")
+    needed = pieces.where(F.exists(wanted, lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("size"))))
+    numbered = ranges.join(needed.drop("size"), [*group, "piece"]).withColumn(
+        "upto", F.col("before") + F.sum("held").over(Window.partitionBy(*group, "piece").orderBy("v")))
+
+    def at(rank: str):
+        return f"max(CASE WHEN {rank} >= upto - held AND {rank} < upto THEN v END)"
+
+    found = numbered.groupBy(*group).agg(F.first("n").alias("n"), *[
+        F.expr(at(f"{edge}({h})")).alias(f"{edge}{i}") for i, h in enumerate(place) for edge in ("floor", "ceil")])
+    quantiles = [f"floor{i} + ({h} - floor({h})) * (ceil{i} - floor{i})" for i, h in enumerate(place)]
+    return found.select(*[F.col("g")[k].alias(k) for k in keys], "column_name", "n",
+                        F.expr("array(" + ", ".join(quantiles) + ")").alias("quantiles"))
+
+
 def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float] | tuple[float, ...] = (0.25, 0.5, 0.75),
                      accuracy: int = ACCURACY) -> DataFrame:
     """One aggregate: exact counts and ``percentile_approx`` (rank error at most ``n / accuracy``),

@@ -147,24 +147,72 @@ def fit_ridge(m: Moments, alpha: float) -> LinearModel:
     return _model(m, coef)
 
 
-def fit_lasso(m: Moments, alpha: float, tol: float = 1e-14, max_sweeps: int = 1_000_000) -> LinearModel:
-    """Minimise ``(1/2n) sum r^2 + alpha |b|_1`` by cyclic coordinate descent on the covariance
-    matrix; coefficients at zero come out exactly 0."""
-    k = len(m.features)
-    s, sy = m.cov_xx, m.cov_xy
-    b = np.zeros(k)
-    for _ in range(max_sweeps):
-        biggest = 0.0
-        for j in range(k):
-            if s[j, j] <= 0:
-                continue
-            rho = sy[j] - s[j] @ b + s[j, j] * b[j]
-            new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / s[j, j]
-            biggest = max(biggest, abs(new - b[j]) * np.sqrt(s[j, j]))
-            b[j] = new
-        if biggest <= tol * max(np.sqrt(m.var_y), 1e-300):
-            return _model(m, b)
-    raise RuntimeError(f"the lasso did not converge in {max_sweeps} sweeps")
+def lasso_path(m: Moments) -> list[tuple[float, np.ndarray]]:
+    """Every turning point of the lasso: ``(alpha, coefficients)`` from the smallest ``alpha`` at which all
+    coefficients are zero down to 0, which is least squares.
+
+    The objective is ``(1/2n) sum r^2 + alpha |b|_1`` on unscaled features. Between turning points the coefficients
+    are linear in ``alpha``: those of the active features keep their residual correlation at its bound
+    (least-angle steps). A feature enters when its correlation reaches the bound and leaves when its
+    coefficient reaches zero, so the path takes finitely many small solves and no further look at the data.
+    A feature that the active ones already explain in full stays at zero.
+    """
+    s, q, d = _scaled(m)
+    k, w, tiny = len(m.features), 1.0 / d, 1e-9
+    usable = np.diag(s) > 0
+    active: list[int] = []
+    sign = np.zeros(k)
+    coef = np.zeros(k)  # of scaled features
+    alpha = float(np.max(np.abs(q[usable]) / w[usable], initial=0.0))
+    path = [(alpha, coef / d)]
+    left = -1
+    while alpha > 0:
+        # On this piece the active coefficients are level - alpha * slope, and the other correlations rest + alpha * pull.
+        level, slope, rest, pull = np.zeros(k), np.zeros(k), q, np.zeros(k)
+        if active:
+            solved = np.linalg.solve(s[np.ix_(active, active)], np.stack([q[active], w[active] * sign[active]], 1))
+            level[active], slope[active] = solved.T
+            rest, pull = q - s[:, active] @ level[active], s[:, active] @ slope[active]
+        free = [j for j in range(k) if usable[j] and j not in active]
+        if active:
+            free = [j for j in free if s[j, j] - s[j, active] @ np.linalg.solve(s[np.ix_(active, active)], s[active, j]) > tiny]
+        due = [j for j in free if j != left and abs(rest[j] + alpha * pull[j]) >= alpha * w[j] * (1 - tiny)
+               and np.sign(rest[j]) * pull[j] < w[j] * (1 - tiny)]
+        if due:  # at its bound already, and beyond it if alpha fell any further
+            active.append(due[0])
+            sign[due[0]] = np.sign(rest[due[0]] + alpha * pull[due[0]])
+            left = -1
+            continue
+        events = [(level[j] / slope[j], j) for j in active if slope[j]]
+        events += [(rest[j] / (side * w[j] - pull[j]), j) for j in free for side in (-1, 1) if side * w[j] != pull[j]]
+        reached, feature = max(((a, j) for a, j in events if 0 < a < alpha * (1 - tiny)), default=(0.0, -1))
+        alpha, left = float(reached), -1
+        coef = level - alpha * slope
+        if feature in active:
+            active.remove(feature)
+            coef[feature], left = 0.0, feature
+        path.append((alpha, coef / d))
+    return path
+
+
+def fit_lasso(m: Moments, alpha: float) -> LinearModel:
+    """Minimise ``(1/2n) sum r^2 + alpha |b|_1``: a point on the :func:`lasso_path`. Coefficients at zero come
+    out exactly 0."""
+    path = lasso_path(m)
+    if alpha >= path[0][0]:
+        return _model(m, np.zeros(len(m.features)))
+    for (high, a), (low, b) in zip(path, path[1:]):
+        if alpha >= low:
+            share = (alpha - low) / (high - low)
+            return _model(m, share * a + (1 - share) * b)
+    raise ValueError("the penalty must not be negative")
+
+
+def rmse_on(m: Moments, model: LinearModel) -> float:
+    """Root mean squared error of ``model`` on the rows behind ``m``."""
+    b = model.coef
+    bias = m.mean_y - model.intercept - m.mean_x @ b
+    return float(np.sqrt(max(m.var_y - 2 * b @ m.cov_xy + b @ m.cov_xx @ b, 0.0) + bias**2))
 
 
 def fit_pca_regression(m: Moments, components: int) -> LinearModel:

@@ -106,7 +106,7 @@ def acquire_with_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_dataset_keyed(acquired: DataFrame) -> DataFrame:
     """:func:`clean_dataset` carrying ``property_id`` and ``sale_id`` first."""
-    return clean_dataset(acquired, keys={"id": "property_id", "sale_id": "sale_id"})
+    return clean_dataset(acquired, keys={"id": "property_id", "sale_id": "sale_id"}, added=("sale_id",))
 
 
 def rename_working_columns(df: DataFrame) -> DataFrame:
@@ -127,23 +127,23 @@ def cast_working_columns(df: DataFrame) -> DataFrame:
 
 
 def clean_dataset(acquired: DataFrame, max_null_fraction: float = MAX_NULL_FRACTION,
-                  min_row_fraction: float = MIN_ROW_FRACTION, keys: dict[str, str] | None = None) -> DataFrame:
+                  min_row_fraction: float = MIN_ROW_FRACTION, keys: dict[str, str] | None = None,
+                  added: tuple[str, ...] = ()) -> DataFrame:
     """Prune sparse columns, then sparse rows, drop tiny homes, keep the 14 working columns
     renamed, and cast ids, county codes and dates. NaN counts as missing.
 
-    ``keys`` maps extra key columns to carry (exempt from pruning and counting) to their output
-    names; they come first. One aggregate decides the columns; everything after is lazy. Raises
+    ``keys`` maps key columns to carry to their output names; they come first. ``added`` names columns that
+    aren't part of the acquisition proper, so that rows are kept or dropped just as without them. One aggregate decides the columns; everything after is lazy. Raises
     ``ValueError`` when a working column was pruned.
     """
     keys = keys or {}
     acquired = clean_double(acquired)
-    body = acquired.drop(*keys)
-    kept, _ = sparse_column_report(body, max_null_fraction)
+    kept, _ = sparse_column_report(acquired.drop(*added), max_null_fraction)
     lost = [c for c in WORKING_COLUMNS if c not in kept]
     if lost:
         raise ValueError(f"working columns pruned as too sparse: {lost}")
     threshold = int(min_row_fraction * len(kept))
-    rows = drop_sparse_rows(acquired.select(*keys, *kept), threshold, columns=kept)
+    rows = drop_sparse_rows(acquired.select(*added, *kept), threshold, columns=kept)
     rows = filter_minimum(rows, "calculatedfinishedsquarefeet", MIN_LIVING_SQ_FEET)
     carried = [F.col(k).alias(v) for k, v in keys.items()]
     renamed = rows.select(*carried, *[F.col(c).alias(RENAMES.get(c, c)) for c in WORKING_COLUMNS])

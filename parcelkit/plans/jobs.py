@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import functions as PF
@@ -26,8 +26,9 @@ from ..operators import stats as ST
 from ..session import fixed_path
 from ..sources import csv as CSV
 from ..sources import tables as T
-from ..sources.snapshot import stage_snapshot, write_replace
+from ..sources.snapshot import materialize, stage_snapshot, write_replace
 from ..streaming.latest import latest_sales_stream
+from . import home_values as HV
 from . import housing as H
 from . import modeling as MD
 
@@ -321,6 +322,38 @@ def cluster_profile(spark: SparkSession, root: str) -> DataFrame:
     return E.group_profile(p, "county_by_fips", "living_sqfeet_binned")
 
 
+def _segments() -> Column:
+    """The segmentations of a sale by date and place, as an array of (segmentation, segment)."""
+    day, month = F.col("transaction_date"), F.month("transaction_date")
+
+    def first_of(month_number) -> Column:
+        return F.make_date(F.year(day), month_number, F.lit(1))
+
+    periods = {"week": F.trunc(day, "week"), "two_months": first_of(month - (month - 1) % 2), "quarter": F.trunc(day, "quarter"),
+               "half_year": first_of(F.when(month <= 6, 1).otherwise(7))}
+    places = {"zip": PF.integer_text(PF.nan_to_null("regionidzip")), "blockgroup": F.col("blockgroup_assignment"),
+              "zoning": F.col("county_zoning_code")}
+    named = {**{n: F.date_format(d, "yyyy-MM-dd") for n, d in periods.items()}, **places}
+    return F.array(*[F.struct(F.lit(n).alias("segmentation"), c.alias("segment")) for n, c in named.items()])
+
+
+def segment_error_report(spark: SparkSession, root: str) -> DataFrame:
+    """``logerror`` and home value of cleaned, in-range sales by four kinds of period and three kinds of place, with
+    the mean coordinates in degrees. A sale counts once in each segmentation that has a segment for it."""
+    sales = H.in_range_sales(H.clean_dataset_keyed(_acquired_keys(spark, root))).where(F.col("logerror").isNotNull())
+    zips = T.parcels(spark, root).select(F.col("id").alias("property_id"), "regionidzip")
+    keys = ["segmentation", "segment"]
+    rows = (sales.dropDuplicates(["property_id", "sale_id"]).join(zips, "property_id")
+            .select("logerror", "home_value", "latitude", "longitude", F.explode(_segments()).alias("s"))
+            .select("s.*", "logerror", "home_value", "latitude", "longitude").where(F.col("segment").isNotNull()))
+    rows = materialize(rows, "sale-segments")
+    totals = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.avg("logerror").alias("mean_logerror"),
+                                     *[(F.avg(c) / 1e6).alias(c) for c in ("latitude", "longitude")])
+    medians = Q.grouped_quantiles(rows, keys, ["logerror", "home_value"]).groupBy(*keys).agg(*[
+        F.max(F.when(F.col("column_name") == c, F.col("quantiles")[0])).alias(f"median_{c}") for c in ("logerror", "home_value")])
+    return totals.join(medians, keys).select(*keys, "n", "mean_logerror", "median_logerror", "median_home_value", "latitude", "longitude")
+
+
 # ------------------------------------------------------------------ splitting
 
 def three_way_split(spark: SparkSession, root: str) -> DataFrame:
@@ -415,6 +448,18 @@ def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
     return _score_models(_prepared(spark, root)[0], PIPELINE_FEATURES)
 
 
+def score_parcels(spark: SparkSession, root: str) -> DataFrame:
+    """The expected ``logerror`` of every single-family home, sold or not, by the polynomial model of
+    :func:`evaluate_models`. Homes with a missing or implausible feature get null."""
+    rows = MD.train_rows(_prepared(spark, root)[0]).where(F.col("logerror").isNotNull())
+    terms = R.polynomial_terms(PIPELINE_FEATURES)
+    model = R.fit_ols(R.moments(rows, terms, "logerror"))
+    homes = HV.single_family(T.parcels(spark, root), T.read_table(spark, root, "propertylandusetype"))
+    named = homes.select("id", "parcelid", HV.plausible(H.MODEL_FEATURES).alias("usable"), FT.age_from_year("yearbuilt", H.AS_OF_YEAR),
+                         *[F.col(c).alias(H.RENAMES[c]) for c in H.MODEL_FEATURES])
+    return named.select("id", "parcelid", F.when(F.col("usable"), model.predict(terms)).alias("predicted_logerror"))
+
+
 def _clustered(spark: SparkSession, root: str) -> DataFrame:
     """Prepared sales with three cluster ids fitted on train (lot size with month, living area with
     era, age with size range) and applied to every split."""

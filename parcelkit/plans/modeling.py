@@ -43,6 +43,23 @@ def prediction_expr(model: R.LinearModel, features: list[str], kind: str) -> Col
     return model.predict(exprs)
 
 
+def scored_lasso_path(frame: DataFrame, features: list[str], target: str, validate: str = "validate") -> DataFrame:
+    """Every turning point of the lasso on the train rows, by falling penalty: ``step, penalty``, the coefficients,
+    ``validate_rmse`` and ``chosen``, which marks the best one (the larger penalty on a tie). Two passes over the
+    data, whatever the number of turning points."""
+    fitted = R.moments(train_rows(frame), features, target)
+    held = train_rows(frame, train=validate)
+    other = None if held.isEmpty() else R.moments(held, features, target)
+    rows = []
+    for step, (penalty, coef) in enumerate(R.lasso_path(fitted)):
+        model = R.LinearModel(features, float(fitted.mean_y - fitted.mean_x @ coef), coef)
+        rows.append([step, penalty, *map(float, coef), None if other is None else R.rmse_on(other, model)])
+    best = None if other is None else min(rows, key=lambda r: r[-1])
+    terms = "".join(f"`{f}` double, " for f in features)
+    return frame.sparkSession.createDataFrame([(*r, r is best) for r in rows],
+                                              f"step int, penalty double, {terms}validate_rmse double, chosen boolean")
+
+
 def cluster_column(rows: DataFrame, numeric: str, category: Column, k: int, seed: int = 123) -> Column:
     """Fit k-means on ``rows`` as :func:`cluster_assignments` does and return the assignment as a
     column expression (fitted scaling and centres as literals) to apply to any frame."""
