@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from parcelkit.operators import cluster as C
 from parcelkit.operators import impute as IM
 from parcelkit.operators import quantiles as Q
 from parcelkit.operators import regression as R
@@ -163,3 +164,29 @@ def test_dates_with_a_sign_are_no_dates(spark):
 
     rows = spark.createDataFrame([("-2017-01-05",), ("+2017-01-05",), (" 2017-01-05",), ("2017/01/05",), ("",)], "t string")
     assert [r[0] is None for r in rows.select(parse_sale_date("t")).collect()] == [True, True, True, False, True]
+
+
+@pytest.mark.parametrize("max_cells", [300, 10**6])
+def test_clusters_end_at_a_fixed_point_with_few_or_many_cells(spark, max_cells):
+    """An outlier squeezes most values into a thousandth of the range, and borders cut cells."""
+    rng = np.random.default_rng(6)
+    x = np.append(rng.lognormal(0, 1, 20_000) / 1e4, 1.0)
+    x[:300] += 0.4
+    frame = pd.DataFrame({"x": x, "f": rng.integers(0, 2, len(x)).astype(float)})
+    df = spark.createDataFrame(frame)
+    centers = C.fit_kmeans(df, ["x", "f"], 5, max_cells=max_cells)
+    assert np.array_equal(centers, C.fit_kmeans(df.repartition(7), ["x", "f"], 5, max_cells=max_cells))
+    gaps = ((frame.to_numpy()[:, None] - centers) ** 2).sum(-1)
+    owner = gaps.argmin(1)
+    assert set(owner) == set(range(5))
+    assert np.allclose(frame.groupby(owner).mean(), centers, atol=1e-12)
+
+
+def test_rounds_read_only_cells_that_a_border_cuts(spark, monkeypatch):
+    read = []
+    split = C._split_sums
+    monkeypatch.setattr(C, "_split_sums", lambda points, flags, cells, cut, centers: (
+        read.append(cells.weight[cut].sum()), split(points, flags, cells, cut, centers))[1])
+    df = spark.range(50_000).selectExpr("id / 49999D AS x", "CAST(id % 3 = 0 AS double) AS f")
+    C.fit_kmeans(df, ["x", "f"], 4, max_cells=1000)
+    assert read and max(read) < 50_000 / 50
