@@ -27,15 +27,17 @@ def filter_minimum(df: DataFrame, column: str, minimum: float) -> DataFrame:
     return df.where(cond)
 
 
-def filter_ranges(df: DataFrame, ranges: dict[str, tuple[float, float]]) -> DataFrame:
-    """Rows where every listed column is NULL or inside its inclusive ``(low, high)`` range.
-
-    One predicate for all ranges, so Catalyst evaluates it in a single filter.
-    """
+def within_ranges(ranges: dict[str, tuple[float, float]]) -> Column:
+    """Whether every listed column is NULL or inside its inclusive ``(low, high)`` range. Never NULL itself."""
     cond = F.lit(True)
     for c, (lo, hi) in ranges.items():
         cond = cond & (F.col(c).isNull() | F.col(c).between(F.lit(lo), F.lit(hi)))
-    return df.where(cond)
+    return cond
+
+
+def filter_ranges(df: DataFrame, ranges: dict[str, tuple[float, float]]) -> DataFrame:
+    """Rows :func:`within_ranges`. One predicate for all ranges, so Catalyst evaluates it in a single filter."""
+    return df.where(within_ranges(ranges))
 
 
 def age_from_year(year: str | Column, as_of_year: int = 2017) -> Column:

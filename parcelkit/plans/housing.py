@@ -126,6 +126,17 @@ def cast_working_columns(df: DataFrame) -> DataFrame:
     return df.withColumns(casts)
 
 
+def dense_columns(acquired: DataFrame, max_null_fraction: float = MAX_NULL_FRACTION,
+                  min_row_fraction: float = MIN_ROW_FRACTION) -> tuple[list[str], int]:
+    """Columns of the acquisition that aren't too sparse, and how many of them a row must fill. One aggregate.
+    Raises ``ValueError`` when a working column is too sparse."""
+    kept, _ = sparse_column_report(acquired, max_null_fraction)
+    lost = [c for c in WORKING_COLUMNS if c not in kept]
+    if lost:
+        raise ValueError(f"working columns pruned as too sparse: {lost}")
+    return kept, int(min_row_fraction * len(kept))
+
+
 def clean_dataset(acquired: DataFrame, max_null_fraction: float = MAX_NULL_FRACTION,
                   min_row_fraction: float = MIN_ROW_FRACTION, keys: dict[str, str] | None = None,
                   added: tuple[str, ...] = ()) -> DataFrame:
@@ -138,11 +149,7 @@ def clean_dataset(acquired: DataFrame, max_null_fraction: float = MAX_NULL_FRACT
     """
     keys = keys or {}
     acquired = clean_double(acquired)
-    kept, _ = sparse_column_report(acquired.drop(*added), max_null_fraction)
-    lost = [c for c in WORKING_COLUMNS if c not in kept]
-    if lost:
-        raise ValueError(f"working columns pruned as too sparse: {lost}")
-    threshold = int(min_row_fraction * len(kept))
+    kept, threshold = dense_columns(acquired.drop(*added), max_null_fraction, min_row_fraction)
     rows = drop_sparse_rows(acquired.select(*added, *kept), threshold, columns=kept)
     rows = filter_minimum(rows, "calculatedfinishedsquarefeet", MIN_LIVING_SQ_FEET)
     carried = [F.col(k).alias(v) for k, v in keys.items()]

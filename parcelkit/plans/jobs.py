@@ -31,6 +31,7 @@ from ..streaming.latest import latest_sales_stream
 from . import home_values as HV
 from . import housing as H
 from . import modeling as MD
+from . import outcomes as OC
 
 
 def _id_counts(written: DataFrame) -> DataFrame:
@@ -239,6 +240,11 @@ def filter_ranges(spark: SparkSession, root: str) -> DataFrame:
     return H.in_range_sales(_clean(spark, root))
 
 
+def sale_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Every recorded sale with the preparation step that dropped it, or ``kept``."""
+    return OC.reported_outcomes(T.parcels(spark, root), T.sales(spark, root), T.lookups(spark, root), cached_load(spark, root))
+
+
 def cap_outliers(spark: SparkSession, root: str) -> DataFrame:
     return O.cap_outliers(_clean(spark, root), H.CAPPED_COLUMNS)
 
