@@ -3,14 +3,13 @@
 Scale notes
 -----------
 * Sales are skewed: one parcel can hold a large share of all rows. The latest-per-key operator
-  therefore never partitions a window by parcel. It takes the per-parcel maximum with a grouped
-  aggregate (partial aggregation on the map side collapses the hot parcel to one row per task)
-  and keeps matching rows with a semi-join on ``(key, date)``, which spreads a hot parcel over
-  its dates; a (parcel, date) group that is still hot, such as many re-delivered copies of one
-  sale, goes through the hot-key path of that join.
-* Parcel/sale joins go through :func:`parcelkit.operators.skew.hot_key_join`, which finds parcels
-  holding a large share of the sales and joins them through a size-checked broadcast (or a salted
-  join), so no single task receives a hot parcel's sales.
+  therefore never partitions a window by parcel. One grouped aggregate gives each parcel's latest date and number of
+  rows (partial aggregation collapses the hot parcel to one row per task); a semi-join on ``(key, date)`` keeps the
+  matching rows, and the numbers of rows tell which parcels it must split.
+* Parcel/sale joins go through :func:`parcelkit.operators.skew.hot_key_join`, which joins parcels with more sales than
+  one task should take through a size-checked broadcast (or in several parts), so no single task receives a hot
+  parcel's sales.
+* Filters run below the joins: parcel records of other land uses are gone before sales are attached.
 * Lookup tables are small and fixed-size, so the planner broadcasts them on its own size
   estimate (``spark.sql.autoBroadcastJoinThreshold``); beyond that threshold it falls back to a
   sort-merge join. Nothing here forces a broadcast of data whose size grows.
@@ -24,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import parse_sale_date
+from ..sources.snapshot import materialize
 from .skew import hot_key_join
 
 
@@ -42,8 +42,8 @@ def latest_per_key(df: DataFrame, key: str, date_col: str) -> DataFrame:
     date (see :func:`with_sale_date`).
     """
     dated = df.where(F.col(date_col).isNotNull())
-    latest = group_max(dated, key, date_col, date_col)
-    return hot_key_join(dated, latest, [key, date_col], "left_semi")
+    latest = materialize(dated.groupBy(key).agg(F.max(date_col).alias(date_col), F.count("*").alias("rows")), "latest-dates")
+    return hot_key_join(dated, latest, [key, date_col], "left_semi", counts=latest)
 
 
 def with_sale_date(sales: DataFrame, text_col: str = "transactiondate", out_col: str = "transaction_date") -> DataFrame:
@@ -71,16 +71,20 @@ def parcel_sale_pairs(parcels: DataFrame, sales: DataFrame, key: str = "parcelid
     return hot_key_join(s, p, key).select(key, "property_id", "sale_id", "logerror", "transactiondate")
 
 
+def scoped_parcels(parcels: DataFrame, land_use: DataFrame, land_use_label: str) -> DataFrame:
+    """Parcel records of one land use with both coordinates."""
+    codes = land_use.where(F.col("propertylandusedesc") == F.lit(land_use_label)).select("propertylandusetypeid")
+    placed = parcels.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return placed.join(codes, "propertylandusetypeid", "left_semi")
+
+
 def scope_filter(parcels: DataFrame, sales: DataFrame, land_use: DataFrame, *,
                  land_use_label: str = "Single Family Residential",
                  cutoff: _dt.date = _dt.date(2017, 12, 31),
                  key: str = "parcelid") -> DataFrame:
     """Parcel/sale pairs limited to one land use, sales dated on or before ``cutoff`` and parcels
     with both coordinates. Each filter runs before the join, on the side that owns the column."""
-    codes = land_use.where(F.col("propertylandusedesc") == F.lit(land_use_label)).select("propertylandusetypeid")
-    p = (parcels.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-                .join(codes, "propertylandusetypeid", "left_semi")
-                .select(F.col(key), F.col("id").alias("property_id")))
+    p = scoped_parcels(parcels, land_use, land_use_label).select(F.col(key), F.col("id").alias("property_id"))
     s = (with_sale_date(sales)
          .where(F.col("transaction_date") <= F.lit(cutoff))
          .select(F.col(key), F.col("id").alias("sale_id"), "transaction_date"))
@@ -102,10 +106,9 @@ def acquire_latest_enriched(parcels: DataFrame, sales: DataFrame, lookups: dict[
     sale_id = [F.col("id").alias("sale_id")] if keep_sale_id else []
     latest = (latest.where(F.col("_sale_date") <= F.lit(cutoff))
                     .select(key, *sale_id, "logerror", F.col("_sale_date").alias("transactiondate")))
-    scoped = parcels.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    scoped = scoped_parcels(parcels, lookups["propertylandusetypeid"], land_use_label)
     joined = hot_key_join(latest, scoped, key, probe=sales.select(key))
     enriched = lookup_enrich(joined, lookups)
-    enriched = enriched.where(F.col("propertylandusedesc") == F.lit(land_use_label))
     desc_cols = [c for t in lookups.values() for c in t.columns if c not in lookups]
     extra = ["sale_id"] if keep_sale_id else []
     return enriched.select(*parcels.columns, *extra, "logerror", "transactiondate", *desc_cols)

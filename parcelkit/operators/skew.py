@@ -4,14 +4,12 @@ A sort-merge join sends every row of a key to one task. When a single parcel car
 third) of all sales, that task does a tenth of the whole join. :func:`hot_key_join` splits the
 work instead:
 
-1. **Find hot keys** from a bounded random sample of the big side's key column (one small job):
-   keys holding at least ``share`` of the sampled rows. There are at most ``1 / share`` of them;
-   the sample only decides *where* rows are joined, never *whether*, so results are exact whatever
-   it picks.
+1. **Hot keys** are those with more rows than one task should take. They come from exact counts by key, which partial
+   aggregation keeps cheap; a caller that has grouped the rows already passes its own counts.
 2. **Hot rows** join the other side's rows of those keys. That slice is counted first; under
    ``max_broadcast_cells`` values it is broadcast (a proven bound), so the hot rows never shuffle.
-   Above the bound, the hot rows get a salt in ``[0, salts)`` and the other side's rows are
-   replicated once per salt, so each hot key spreads over ``salts`` tasks.
+   Above the bound, hot rows are dealt into as many parts as the hottest key needs tasks, and the other side's rows are
+   repeated once per part.
 3. **All other rows** join normally (sort-merge, with AQE).
 
 The two parts are disjoint by key, so their union is exactly the plain join.
@@ -22,65 +20,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 2_000_000
-HOT_SHARE = 0.001
+#: Rows of one key that a task takes without being split: some tens of megabytes.
+ROWS_PER_TASK = 500_000
+#: Keys treated apart, hottest first. They become a literal in the plan.
+MAX_HOT_KEYS = 10_000
 # Values in a broadcast slice: tens of megabytes for numbers and short codes.
 MAX_BROADCAST_CELLS = 4_000_000
-SALTS = 64
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, sample_rows: int = SAMPLE_ROWS,
-             seed: int = 17) -> list:
-    """Keys holding at least ``share`` of a random sample of ``df``'s rows (at most ``1/share``)."""
-    n = df.count()
-    if n == 0:
-        return []
-    fraction = min(1.0, sample_rows / n)
-    sample = df.select(key).sample(fraction=fraction, seed=seed) if fraction < 1.0 else df.select(key)
-    expected = max(n * fraction, 1.0)
-    limit = int(1 / share) + 1
-    rows = (sample.where(F.col(key).isNotNull()).groupBy(key).count()
-                  .where(F.col("count") >= F.lit(share * expected))
-                  .orderBy(F.col("count").desc()).limit(limit).collect())
-    return [r[key] for r in rows]
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """``key`` and its number of ``rows``."""
+    return df.groupBy(key).agg(F.count("*").alias("rows"))
+
+
+def hot_keys(counts: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> dict:
+    """Keys with more than ``rows_per_task`` rows, and how many they have."""
+    found = (counts.where((F.col("rows") > rows_per_task) & F.col(key).isNotNull())
+                   .orderBy(F.col("rows").desc(), key).select(key, "rows").limit(MAX_HOT_KEYS).collect())
+    return {r[0]: r[1] for r in found}
 
 
 def hot_key_join(big: DataFrame, other: DataFrame, key: str | list[str], how: str = "inner", *,
-                 share: float = HOT_SHARE, max_broadcast_cells: int = MAX_BROADCAST_CELLS,
-                 salts: int = SALTS, probe: DataFrame | None = None) -> DataFrame:
+                 rows_per_task: int = ROWS_PER_TASK, max_broadcast_cells: int = MAX_BROADCAST_CELLS,
+                 probe: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """``big.join(other, key, how)`` for ``how`` in inner / left_semi, with hot keys of ``big``
     split off as described in the module notes. Columns as ``DataFrame.join`` on key names.
 
-    ``key`` is one column or several; several are split hot/cold by a hash of all of them (both
-    sides use the same hash, so a key's rows always meet) and joined on the columns themselves.
-    ``probe`` is where hot keys are looked for (default ``big``); pass a cheap scan of the table
-    ``big`` comes from when ``big`` itself is expensive to compute (de-duplicated, joined)."""
+    ``key`` is one column or several; the first of several decides which rows are hot. Rows are counted in ``probe``
+    (default ``big``): pass a cheap scan of the table ``big`` comes from when ``big`` itself is expensive to
+    compute. ``counts`` replaces this by a table with the first key column and ``rows``."""
     if how not in ("inner", "left_semi"):
         raise ValueError("hot_key_join supports inner and left_semi joins")
     keys = [key] if isinstance(key, str) else list(key)
-    source = big if probe is None else probe
-    split_col = keys[0] if len(keys) == 1 else "_join_key_hash"
-
-    def tag(df: DataFrame) -> DataFrame:
-        if len(keys) == 1:
-            return df
-        return df.withColumn(split_col, F.xxhash64(*[F.col(k) for k in keys]))
-
-    hot = hot_keys(tag(source.select(*keys)), split_col, share)
-    join_on = keys[0] if len(keys) == 1 else keys
+    hot = hot_keys(key_counts(big if probe is None else probe, keys[0]) if counts is None else counts, keys[0], rows_per_task)
     if not hot:
-        return big.join(other, join_on, how)
-    big_t, other_t = tag(big), tag(other)
-    is_hot = F.col(split_col).isin(hot)
-    drop = [] if len(keys) == 1 else [split_col]
-    cold = big_t.where(~is_hot).drop(*drop).join(other_t.where(~is_hot).drop(*drop), join_on, how)
-    other_hot = other_t.where(is_hot).drop(*drop)
-    big_hot = big_t.where(is_hot).drop(*drop)
+        return big.join(other, keys, how)
+    is_hot = F.col(keys[0]).isin(list(hot))
+    cold = big.where(~is_hot).join(other.where(~is_hot), keys, how)
+    big_hot, other_hot = big.where(is_hot), other.where(is_hot)
     if other_hot.count() * len(other_hot.columns) <= max_broadcast_cells:
-        hot_part = big_hot.join(F.broadcast(other_hot), join_on, how)
-    else:
-        # By position, so that identical rows spread too.
-        salted_big = big_hot.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
-        spread = other_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        hot_part = salted_big.join(spread, [*keys, "_salt"], how).drop("_salt")
-    return cold.unionByName(hot_part)
+        return cold.unionByName(big_hot.join(F.broadcast(other_hot), keys, how))
+    parts = -(-max(hot.values()) // rows_per_task)
+    # By position, so that identical rows spread too.
+    dealt = big_hot.withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.lit(parts)).cast("int"))
+    spread = other_hot.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return cold.unionByName(dealt.join(spread, [*keys, "_part"], how).drop("_part"))

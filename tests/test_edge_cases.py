@@ -146,18 +146,17 @@ def test_null_profile_counts_nan(spark):
     assert rows["s"].position == 1 and rows["x"].position == 2 and rows["x"].feature_null_pct == 0.5
 
 
-def test_hot_key_join_equals_plain_join(spark, monkeypatch):
+def test_hot_key_join_equals_plain_join(spark):
     from parcelkit.operators import skew
     # Made-up rows: key 1 holds most of the big side.
     big = spark.createDataFrame([(1, i) for i in range(300)] + [(k, k) for k in range(2, 40)], "k long, v long")
     other = spark.createDataFrame([(1, "a"), (1, "b")] + [(k, str(k)) for k in range(2, 30)], "k long, w string")
     plain = sorted(map(tuple, big.join(other, "k").collect()))
-    assert skew.hot_keys(big, "k", share=0.1) == [1]
-    assert sorted(map(tuple, skew.hot_key_join(big, other, "k", share=0.1).select("k", "v", "w").collect())) == plain
-    monkeypatch.setattr(skew, "MAX_BROADCAST_CELLS", 0)
-    salted = skew.hot_key_join(big, other, "k", share=0.1, max_broadcast_cells=0, salts=8)
+    assert skew.hot_keys(skew.key_counts(big, "k"), "k", 30) == {1: 300}
+    assert sorted(map(tuple, skew.hot_key_join(big, other, "k", rows_per_task=30).select("k", "v", "w").collect())) == plain
+    salted = skew.hot_key_join(big, other, "k", rows_per_task=40, max_broadcast_cells=0)
     assert sorted(map(tuple, salted.select("k", "v", "w").collect())) == plain
-    semi = skew.hot_key_join(big, other, "k", "left_semi", share=0.1, max_broadcast_cells=0, salts=8)
+    semi = skew.hot_key_join(big, other, "k", "left_semi", rows_per_task=40, max_broadcast_cells=0)
     assert sorted(map(tuple, semi.collect())) == sorted(map(tuple, big.join(other, "k", "left_semi").collect()))
 
 
@@ -168,7 +167,17 @@ def test_hot_key_join_on_two_columns(spark):
                                 "k long, d long, v long")
     other = spark.createDataFrame([(1, 5)] + [(k, k % 3) for k in range(2, 40)], "k long, d long")
     want = sorted(map(tuple, big.join(other, ["k", "d"], "left_semi").collect()))
-    got = skew.hot_key_join(big, other, ["k", "d"], "left_semi", share=0.1)
+    got = skew.hot_key_join(big, other, ["k", "d"], "left_semi", rows_per_task=30)
     assert sorted(map(tuple, got.collect())) == want
-    salted = skew.hot_key_join(big, other, ["k", "d"], "left_semi", share=0.1, max_broadcast_cells=0, salts=4)
+    salted = skew.hot_key_join(big, other, ["k", "d"], "left_semi", rows_per_task=80, max_broadcast_cells=0)
     assert sorted(map(tuple, salted.collect())) == want
+
+
+def test_a_small_share_of_many_rows_is_split(spark):
+    """A key with 0.05% of the rows, found from the caller's own counts."""
+    from parcelkit.operators import skew
+    big = spark.range(400_000).selectExpr("IF(id % 2000 = 0, -1, id) AS k", "id AS v")
+    other = spark.range(0, 400_000, 7).selectExpr("id AS k").union(spark.createDataFrame([(-1,)], "k long"))
+    joined = skew.hot_key_join(big, other, "k", counts=skew.key_counts(big, "k"), rows_per_task=100)
+    assert "Union" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert joined.count() == big.join(other, "k").count()

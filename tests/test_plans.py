@@ -30,3 +30,10 @@ def test_acquisition_uses_no_python(spark, sf01):
 def test_lookup_tables_are_broadcast_by_size(spark, sf01):
     plan = _plan(jobs.lookup_enrich(spark, sf01))
     assert plan.count("BroadcastHashJoin") == 7
+
+
+def test_land_use_is_filtered_before_sales_are_joined(spark, sf01):
+    plan = jobs.acquire_latest_enriched(spark, sf01)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = {kind: min(len(line) - len(line.lstrip(" :+-")) for line in plan if kind in line)
+             for kind in ("Join LeftSemi, (propertylandusetypeid", "Join Inner, (parcelid")}
+    assert depth["Join LeftSemi, (propertylandusetypeid"] > depth["Join Inner, (parcelid"]
