@@ -110,6 +110,37 @@ def _moments_one_pass(cols: DataFrame, names: list[str]) -> Moments:
                    np.array([r[f"cy{i}"] for i in range(k)], dtype=float), float(r["vy"]))
 
 
+def grouped_moments(df: DataFrame, group: str, features: dict[str, Column], target: str) -> dict[object, Moments]:
+    """:func:`moments` of each value of ``group``, in order. Two aggregates, whatever the number of groups: their means, then
+    products of values centred on these."""
+    names = list(features)
+    cols = df.select(F.col(group).alias("g"), *[features[f].cast("double").alias(f"x{i}") for i, f in enumerate(names)],
+                     F.col(target).cast("double").alias(f"x{len(names)}"))
+    every = range(len(names) + 1)
+    means = cols.groupBy("g").agg(F.count("*").alias("n"), *[F.avg(f"x{i}").alias(f"m{i}") for i in every]).toPandas()
+    if means.empty:
+        return {}
+    centred = cols.join(df.sparkSession.createDataFrame(means), "g").selectExpr("g", *[f"x{i} - m{i} AS x{i}" for i in every])
+    pairs = [(i, j) for i in every for j in every if i <= j]
+    products = centred.groupBy("g").agg(*[F.expr(f"avg(x{i} * x{j})").alias(f"c{i}_{j}") for i, j in pairs]).toPandas()
+    out = {}
+    for r in means.merge(products, on="g").sort_values("g").to_dict("records"):
+        mean, cov = np.array([r[f"m{i}"] for i in every]), np.zeros((len(every), len(every)))
+        for i, j in pairs:
+            cov[i, j] = cov[j, i] = r[f"c{i}_{j}"]
+        out[r["g"]] = Moments(int(r["n"]), names, mean[:-1], float(mean[-1]), cov[:-1, :-1], cov[:-1, -1], float(cov[-1, -1]))
+    return out
+
+
+def merged(a: Moments, b: Moments) -> Moments:
+    """Moments of the rows of both."""
+    n = a.n + b.n
+    p, q = a.n / n, b.n / n
+    dx, dy = b.mean_x - a.mean_x, b.mean_y - a.mean_y
+    return Moments(n, a.features, a.mean_x + q * dx, a.mean_y + q * dy, p * a.cov_xx + q * b.cov_xx + p * q * np.outer(dx, dx),
+                   p * a.cov_xy + q * b.cov_xy + p * q * dx * dy, p * a.var_y + q * b.var_y + p * q * dy * dy)
+
+
 def _scaled(m: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Correlation-scaled system and the scales. What rounding leaves of a constant's variance is nil."""
     d = np.sqrt(np.maximum(np.diag(m.cov_xx), 0))
@@ -227,6 +258,26 @@ def fit_pca_regression(m: Moments, components: int) -> LinearModel:
     return _model(m, coef)
 
 
+def independent(m: Moments) -> bool:
+    """Whether no feature is a linear function of the others, so that least squares has one solution."""
+    if not m.features:
+        return True
+    w = np.linalg.eigvalsh(_scaled(m)[0])
+    return bool(w.min() > max(w.max(), 0.0) * 1e-12)
+
+
+def lasso_determined(m: Moments, alpha: float) -> bool:
+    """Whether :func:`fit_lasso` has one solution: features that may be active don't depend on each other."""
+    pull = np.abs(m.cov_xy - m.cov_xx @ fit_lasso(m, alpha).coef)
+    return independent(m.subset(np.flatnonzero(pull >= alpha * (1 - 1e-9)).tolist()))
+
+
+def components_determined(m: Moments, components: int) -> bool:
+    """Whether the top principal components stand apart from the next one and from nothing."""
+    w = np.append(np.sort(np.linalg.eigvalsh(m.cov_xx))[::-1], 0.0)
+    return bool(w[components - 1] - w[components] > 1e-13 * w[0])
+
+
 def rfe_ranking(m: Moments, keep: int) -> list[tuple[str, int]]:
     """Recursive elimination: refit OLS on the remaining features, drop the smallest absolute
     coefficient (the earlier-listed feature on a tie) until ``keep`` remain. Survivors rank 1,

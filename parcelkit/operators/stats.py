@@ -93,3 +93,29 @@ def anova_numbers(df: DataFrame, group: str, value: str) -> tuple[int, int, floa
 def one_way_anova(spark: SparkSession, df: DataFrame, group: str, value: str) -> DataFrame:
     """One-row result of :func:`anova_numbers` as a DataFrame."""
     return spark.createDataFrame([anova_numbers(df, group, value)], ANOVA_SCHEMA)
+
+
+def group_summary(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per combination of ``keys``: the number of non-null values (``n``), their mean, variance, minimum and maximum."""
+    return df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
+        F.count("*").alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance"), F.min(value).alias("low"),
+        F.max(value).alias("high"))
+
+
+def anova_by(summary: DataFrame, by: list[str]) -> DataFrame:
+    """One analysis of variance for each combination of ``by``, across the other groups of a :func:`group_summary`.
+
+    Columns: ``by`` and those of ``ANOVA_SCHEMA``. The statistic is null with one group, with no more values than groups,
+    or if values don't vary within any group. The driver sees one row per test."""
+    grand = summary.groupBy(*by).agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("grand"))
+    apart = F.col("mean") - F.col("grand")
+    sums = summary.join(grand, by).groupBy(*by).agg(
+        F.count("*").alias("groups"), F.sum("n").alias("n"), F.sum(F.col("n") * apart * apart).alias("between"),
+        F.sum(F.col("n") * F.col("variance")).alias("within"), F.max(F.col("high") > F.col("low")).alias("varies")).collect()
+    out = []
+    for r in sums:
+        d1, d2 = r["groups"] - 1, r["n"] - r["groups"]
+        f = (r["between"] / d1) / (r["within"] / d2) if d1 > 0 and d2 > 0 and r["varies"] else None
+        out.append((*[r[k] for k in by], r["groups"], r["n"], f, d1, d2, None if f is None else f_sf(f, d1, d2)))
+    types = dict(summary.dtypes)
+    return summary.sparkSession.createDataFrame(out, ", ".join(f"`{k}` {types[k]}" for k in by) + ", " + ANOVA_SCHEMA)

@@ -322,6 +322,23 @@ def logerror_by_county_test(spark: SparkSession, root: str) -> DataFrame:
     return ST.one_way_anova(spark, _in_range(spark, root), "county_by_fips", "logerror")
 
 
+#: Features of a home's design; each has a lookup table with a description.
+DESIGN_FEATURES = ["architecturalstyle", "buildingclass", "story", "typeconstruction", "heatingorsystem", "airconditioning"]
+
+
+def design_value_test(spark: SparkSession, root: str) -> DataFrame:
+    """ANOVA of home values across the descriptions of each design feature, within each building era. Also writes
+    the number of homes and their mean value for each feature, era and description."""
+    homes = HV.single_family(T.parcels(spark, root), T.read_table(spark, root, "propertylandusetype")).where(HV.plausible([HV.VALUE]))
+    named = REL.lookup_enrich(homes, {c: t for c, t in T.lookups(spark, root).items() if c != "propertylandusetypeid"})
+    features = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"{f}desc").alias("description")) for f in DESIGN_FEATURES])
+    rows = (named.select(H.era_bin(FT.age_from_year("yearbuilt", H.AS_OF_YEAR)).alias("home_age_binned"), HV.VALUE, F.explode(features).alias("f"))
+            .select("f.*", "home_age_binned", HV.VALUE).where("home_age_binned IS NOT NULL AND description IS NOT NULL"))
+    groups = write_replace(ST.group_summary(rows, ["feature", "home_age_binned", "description"], HV.VALUE),
+                           _output_path(spark, root, "tables", "design_values"))
+    return ST.anova_by(groups, ["feature", "home_age_binned"])
+
+
 def cluster_profile(spark: SparkSession, root: str) -> DataFrame:
     p = T.parcels(spark, root).select(H.county_name("fips").alias("county_by_fips"),
                                       H.size_bin("calculatedfinishedsquarefeet").alias("living_sqfeet_binned"))
@@ -454,6 +471,15 @@ def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
     return _score_models(_prepared(spark, root)[0], PIPELINE_FEATURES)
 
 
+def monthly_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's ``logerror`` as models fitted on all earlier months would have foreseen it. Only cleaned,
+    in-range sales with every feature recorded take part."""
+    features = [H.RENAMES[c] for c in H.MODEL_FEATURES]
+    sales = H.in_range_sales(H.clean_dataset_keyed(_acquired_keys(spark, root))).dropDuplicates(["property_id", "sale_id"])
+    rows = sales.dropna(subset=["logerror", *features]).withColumn("month", F.trunc("transaction_date", "month"))
+    return MD.backtest(rows, "month", features, "logerror", MODELS)
+
+
 def score_parcels(spark: SparkSession, root: str) -> DataFrame:
     """The expected ``logerror`` of every single-family home, sold or not, by the polynomial model of
     :func:`evaluate_models`. Homes with a missing or implausible feature get null."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,35 @@ def prediction_expr(model: R.LinearModel, features: list[str], kind: str) -> Col
     return model.predict(exprs)
 
 
+def determined(kind: str, m: R.Moments, alpha: float = 1.0, components: int = 2) -> bool:
+    """Whether the rows behind ``m`` leave :func:`fit` only one model of this kind."""
+    if kind == "lasso":
+        return R.lasso_determined(m, alpha)
+    if kind == "pca":
+        return R.components_determined(m, components)
+    return kind == "tweedie" or R.independent(m)  # the ridge penalty settles the Tweedie model
+
+
+def backtest(rows: DataFrame, period: str, features: list[str], target: str, models: dict[str, str]) -> DataFrame:
+    """Every period but the first, scored by models fitted on all earlier ones: ``period, model, n_train, n, rmse``.
+
+    ``models`` maps names to kinds of :func:`fit`; ``baseline`` is the earlier mean. The error is null where the earlier
+    rows don't determine a model. Two aggregates over the rows for any number of periods: the moments of a period serve to
+    score it, and then join those of the earlier periods. Later rows never change a score."""
+    terms = R.polynomial_terms(features)
+    plain = [list(terms).index(f) for f in features]
+    past, out = None, []
+    for when, now in R.grouped_moments(rows, period, terms, target).items():
+        if past is not None:
+            guess = R.LinearModel(past.features, past.mean_y, np.zeros(len(terms)))
+            out.append((when, "baseline", past.n, now.n, R.rmse_on(now, guess)))
+            for name, kind in models.items():
+                seen, new = (past, now) if kind == "polynomial" else (past.subset(plain), now.subset(plain))
+                out.append((when, name, past.n, now.n, R.rmse_on(new, fit(kind, seen)) if determined(kind, seen) else None))
+        past = now if past is None else R.merged(past, now)
+    return rows.sparkSession.createDataFrame(out, f"`{period}` date, model string, n_train bigint, n bigint, rmse double")
+
+
 def scored_lasso_path(frame: DataFrame, features: list[str], target: str, validate: str = "validate") -> DataFrame:
     """Every turning point of the lasso on the train rows, by falling penalty: ``step, penalty``, the coefficients,
     ``validate_rmse`` and ``chosen``, which marks the best one (the larger penalty on a tie). Two passes over the

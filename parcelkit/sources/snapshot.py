@@ -6,19 +6,23 @@ import atexit
 import hashlib
 import os
 import shutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fixed_path, scratch_path
 
 
-_SCRATCH: list[tuple[SparkSession, str]] = []
+_Tables = list[tuple[SparkSession, str]]
+_SCRATCH: _Tables = []
+_SCOPE: ContextVar[_Tables | None] = ContextVar("scratch tables of the current block", default=None)
 
 
-def _remove_scratch() -> None:
-    """At exit, delete the scratch folders this process wrote (and nothing else)."""
-    for spark, path in _SCRATCH:
+def _remove_scratch(tables: _Tables = _SCRATCH) -> None:
+    """Delete scratch folders that this process wrote (and nothing else)."""
+    for spark, path in tables:
         try:
             jvm = spark.sparkContext._jvm
             jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -28,6 +32,18 @@ def _remove_scratch() -> None:
                 shutil.rmtree(path.replace("file://", "").replace("file:", ""), ignore_errors=True)
 
 
+@contextmanager
+def scratch_block() -> Iterator[None]:
+    """Tables that :func:`materialize` writes inside the block go at its end, for work that repeats in one process."""
+    mine: _Tables = []
+    token = _SCOPE.set(mine)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        _remove_scratch(mine)
+
+
 atexit.register(_remove_scratch)
 
 
@@ -36,12 +52,13 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
     This cuts lineage (a lost executor re-reads files instead of recomputing joins), and unlike an
     RDD checkpoint the re-read keeps Parquet column pruning and filter pushdown. The folder is
-    removed when the process exits.
+    removed when the process exits, or at the end of a :func:`scratch_block`.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
+    scope = _SCOPE.get()
+    (_SCRATCH if scope is None else scope).append((spark, path))
     df.write.mode("error").parquet(path)
-    _SCRATCH.append((spark, path))
     return spark.read.parquet(path)
 
 
@@ -65,25 +82,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS"))
 
 
-def cached_load(spark: SparkSession, name: str, build: Callable[[], DataFrame], *, fmt: str = "parquet",
-                refresh: bool = False, path: str | None = None) -> DataFrame:
+def cached_load(spark: SparkSession, name: str, build: Callable[[], DataFrame], *, refresh: bool = False,
+                path: str | None = None) -> DataFrame:
     """Read-through snapshot: read the committed snapshot if present, else build it, write it and
-    read it back. ``refresh=True`` rebuilds. The snapshot lives in the shared folder unless a
-    ``path`` is given; a snapshot counts as present only once its ``_SUCCESS`` marker exists."""
+    read it back, with the same types either way. ``refresh=True`` rebuilds. The snapshot lives in the shared folder
+    unless a ``path`` is given; a snapshot counts as present only once its ``_SUCCESS`` marker exists."""
     path = path or fixed_path(spark, "snapshots", name)
     if refresh or not _exists(spark, path):
-        df = build()
-        options = {"header": "true"} if fmt == "csv" else {}
-        write_replace(df, path, fmt, **options)
-        schema = df.schema
-    else:
-        schema = None
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-        if schema is not None:
-            reader = reader.schema(schema)
-    return reader.load(path)
+        return write_replace(build(), path)
+    return spark.read.parquet(path)
 
 
 def _code_fingerprint() -> str:
@@ -126,4 +133,4 @@ def stage_snapshot(spark: SparkSession, name: str, inputs: list[str], build: Cal
     return cached_load(spark, key, build)
 
 
-__all__ = ["cached_load", "input_fingerprint", "materialize", "stage_snapshot", "write_replace"]
+__all__ = ["cached_load", "input_fingerprint", "materialize", "scratch_block", "stage_snapshot", "write_replace"]

@@ -1,28 +1,26 @@
 """Incremental latest-sale table over an append-only stream of sale records.
 
 The stream is read with Structured Streaming (a file source, so new files in the source folder
-are new records). Each micro-batch is merged into the current table with ``foreachBatch``:
-
-    new_rows(bucket) = latest_per_key(current_rows(bucket) UNION batch_rows(bucket))
-
-which is exact because the latest rows of a union only ever come from the latest rows of its
-parts: a late record with an earlier date never displaces a later one, and a later date arriving
-late replaces the parcel's earlier rows.
-
-State layout. Rows are spread over ``buckets`` by a hash of the parcel. A batch reads and rewrites
-only the buckets its own parcels fall in, into ``<table>/batch=<id>/bucket=<b>``, then writes a
-small manifest ``<table>/_manifests/<id>`` naming, for every bucket, the batch folder that holds
-its current rows. The manifest is written last (to a temporary name, then renamed), so a batch
-counts only once complete. Spark's checkpoint records which batches are done; a batch re-run after
-a failure rewrites its own folders and manifest with the same content, so after a restart no
-record is lost or counted twice. The merge is a grouped aggregate plus a semi-join, the same
-skew-safe plan as the batch operator, and its cost follows the touched buckets, not the whole table.
+are new records). The table is a list of parts. Each micro-batch adds one with the batch's own latest rows, through
+``foreachBatch``, and leaves the others untouched; readers take the latest rows of all parts together. That is exact
+because the latest rows of a union only ever come from the latest rows of its parts: a late record with an earlier
+date never displaces a later one, and a later date arriving late replaces the parcel's earlier rows.
+
+Parts have levels. A batch that would be the ``fan_in``-th part of level 0 is written as one part of level 1 together
+with the others, and so on upwards. So there are never more than ``fan_in - 1`` parts of a level, and a row is rewritten
+once per level, whatever the number of batches.
+
+A batch ends with a small manifest ``<table>/_manifests/<id>`` that names the parts of the table. It is written to a
+temporary name, then renamed, so a batch counts only once complete. Spark's checkpoint records which batches are done.
+A batch that runs again after a failure finds its manifest, or starts anew from the one before it; after a restart
+no record is lost or counted twice.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +29,7 @@ from pyspark.sql import types as T
 from ..functions import parse_sale_date
 from ..operators.relational import latest_per_key
 from ..session import fixed_path
+from ..sources.snapshot import scratch_block
 
 SALE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType(), True),
@@ -40,7 +39,8 @@ SALE_SCHEMA = T.StructType([
 ])
 RESULT_COLUMNS = ["id", "parcelid", "logerror", "transaction_date"]
 RESULT_SCHEMA = "id bigint, parcelid bigint, logerror double, transaction_date date"
-BUCKETS = 64
+#: Parts of a level that are written as one.
+FAN_IN = 8
 
 
 def _fs(spark: SparkSession, path: str):
@@ -49,10 +49,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("parcelid")), F.lit(buckets)).cast("int")
-
-
 def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
     """Batch ids whose manifest exists, ascending."""
     fs, jpath = _fs(spark, f"{table_dir}/_manifests")
@@ -62,45 +58,43 @@ def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(int(n) for n in names if n.isdigit())
 
 
-def _read_manifest(spark: SparkSession, table_dir: str, batch_id: int) -> dict[int, int]:
-    fs, jpath = _fs(spark, f"{table_dir}/_manifests/{batch_id}")
+def _parts(spark: SparkSession, table_dir: str, before: int | None = None) -> list[tuple[str, int]]:
+    """Folder name and level of each part after the latest complete batch (optionally the latest before ``before``)."""
+    done = [b for b in committed_batches(spark, table_dir) if before is None or b < before]
+    if not done:
+        return []
+    fs, jpath = _fs(spark, f"{table_dir}/_manifests/{done[-1]}")
     stream = fs.open(jpath)
     try:
         data = bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
     finally:
         stream.close()
-    return {int(k): int(v) for k, v in json.loads(data.decode()).items()}
+    return [(name, level) for name, level in json.loads(data.decode())]
 
 
-def _write_manifest(spark: SparkSession, table_dir: str, batch_id: int, manifest: dict[int, int]) -> None:
+def _commit(spark: SparkSession, table_dir: str, batch_id: int, parts: list[tuple[str, int]]) -> None:
     fs, final = _fs(spark, f"{table_dir}/_manifests/{batch_id}")
-    _, temp = _fs(spark, f"{table_dir}/_manifests/.{batch_id}.tmp")
-    out = fs.create(temp, True)
+    _, temp = _fs(spark, f"{table_dir}/_manifests/.{batch_id}-{uuid.uuid4().hex}")
+    out = fs.create(temp, False)
     try:
-        out.write(bytearray(json.dumps({str(k): v for k, v in sorted(manifest.items())}).encode()))
+        out.write(bytearray(json.dumps(parts).encode()))
     finally:
         out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(temp, final)
-
-
-def _manifest_before(spark: SparkSession, table_dir: str, batch_id: int | None) -> dict[int, int]:
-    done = [b for b in committed_batches(spark, table_dir) if batch_id is None or b < batch_id]
-    return _read_manifest(spark, table_dir, done[-1]) if done else {}
+    if not fs.rename(temp, final):
+        raise RuntimeError(f"batch {batch_id} was committed by another run of this stream")
 
 
-def _bucket_rows(spark: SparkSession, table_dir: str, manifest: dict[int, int], buckets: list[int]) -> DataFrame:
-    paths = [f"{table_dir}/batch={manifest[b]}/bucket={b}" for b in buckets if b in manifest]
-    if not paths:
+def _rows(spark: SparkSession, table_dir: str, parts: list[tuple[str, int]]) -> DataFrame:
+    if not parts:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    return spark.read.schema(RESULT_SCHEMA).parquet(*paths)
+    return spark.read.schema(RESULT_SCHEMA).parquet(*[f"{table_dir}/{name}" for name, _ in parts])
 
 
 def current_table(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
     """The table as of the latest complete batch (optionally the latest before ``before``)."""
-    manifest = _manifest_before(spark, table_dir, before)
-    return _bucket_rows(spark, table_dir, manifest, sorted(manifest)).select(*RESULT_COLUMNS)
+    parts = _parts(spark, table_dir, before)
+    rows = _rows(spark, table_dir, parts)
+    return rows if len(parts) < 2 else latest_per_key(rows, "parcelid", "transaction_date").select(*RESULT_COLUMNS)
 
 
 def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -110,22 +104,26 @@ def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_per_key(current.select(*RESULT_COLUMNS).unionByName(fresh), "parcelid", "transaction_date")
 
 
-def merge_into(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int, buckets: int = BUCKETS) -> None:
-    """Merge one batch of raw sale records: rewrite only the buckets it touches, then commit."""
-    manifest = _manifest_before(spark, table_dir, batch_id)
-    dated = batch.where(parse_sale_date("transactiondate").isNotNull() & F.col("parcelid").isNotNull())
-    touched = sorted(r[0] for r in dated.select(_bucket(buckets).alias("b")).distinct().collect())
-    if touched:
-        current = _bucket_rows(spark, table_dir, manifest, touched)
-        merged = merge_batch(current, dated).withColumn("bucket", _bucket(buckets))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/batch={batch_id}")
-        manifest = {**manifest, **{b: batch_id for b in touched}}
-    _write_manifest(spark, table_dir, batch_id, manifest)
+def merge_into(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int, fan_in: int = FAN_IN) -> None:
+    """Add one batch of raw sale records as a new part, together with those that are due to be merged, then commit."""
+    if batch_id in committed_batches(spark, table_dir):
+        return
+    parts = _parts(spark, table_dir, batch_id)
+    if not batch.isEmpty():
+        level, due = 0, []
+        while len(full := [p for p in parts if p[1] == level]) >= fan_in - 1:
+            due += full
+            level += 1
+        name = f"part-{batch_id}-{uuid.uuid4().hex[:12]}"
+        with scratch_block():
+            merge_batch(_rows(spark, table_dir, due), batch).select(*RESULT_COLUMNS).write.parquet(f"{table_dir}/{name}")
+        parts = [*[p for p in parts if p not in due], (name, level)]
+    _commit(spark, table_dir, batch_id, parts)
 
 
 def start_latest_sales(spark: SparkSession, source: str, table_dir: str, checkpoint: str, *,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
-                       buckets: int = BUCKETS):
+                       fan_in: int = FAN_IN):
     """Start the stream from ``source`` (a folder or glob of Parquet sale files) into
     ``table_dir``; progress is saved under ``checkpoint``. Returns the ``StreamingQuery``."""
     reader = spark.readStream.schema(SALE_SCHEMA)
@@ -134,7 +132,7 @@ def start_latest_sales(spark: SparkSession, source: str, table_dir: str, checkpo
     stream = reader.parquet(source)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, table_dir, batch, batch_id, buckets)
+        merge_into(batch.sparkSession, table_dir, batch, batch_id, fan_in)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -142,16 +140,16 @@ def start_latest_sales(spark: SparkSession, source: str, table_dir: str, checkpo
 
 
 def latest_sales_stream(spark: SparkSession, source: str, state_root: str | None = None, *,
-                        max_files_per_trigger: int | None = None, buckets: int = BUCKETS) -> DataFrame:
+                        max_files_per_trigger: int | None = None, fan_in: int = FAN_IN) -> DataFrame:
     """Bring the latest-sale table up to date with everything now in ``source`` and return it.
 
     State and progress live under ``state_root`` (default: a folder in the shared checkpoint
     folder derived from the source path), so calling this again resumes where it stopped.
     """
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    root = state_root or fixed_path(spark, "streams", f"latest-sales-{tag}-b{buckets}")
+    root = state_root or fixed_path(spark, "streams", f"latest-sales-{tag}-parts")
     query = start_latest_sales(spark, source, f"{root}/table", f"{root}/checkpoint",
-                               max_files_per_trigger=max_files_per_trigger, buckets=buckets)
+                               max_files_per_trigger=max_files_per_trigger, fan_in=fan_in)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

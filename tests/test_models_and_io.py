@@ -224,8 +224,8 @@ def test_stream_in_id_order_with_restart_equals_batch(spark, sf01, duck01):
         part.coalesce(1).write.parquet(f"{src}/part{i}")
         if i == 1:
             # Stop after the first two files have arrived; the restart must pick up from there.
-            L.latest_sales_stream(spark, f"{src}/*", state_root=state, max_files_per_trigger=1, buckets=4)
-    got = L.latest_sales_stream(spark, f"{src}/*", state_root=state, max_files_per_trigger=1, buckets=4)
+            L.latest_sales_stream(spark, f"{src}/*", state_root=state, max_files_per_trigger=1, fan_in=3)
+    got = L.latest_sales_stream(spark, f"{src}/*", state_root=state, max_files_per_trigger=1, fan_in=3)
     assert len(L.committed_batches(spark, f"{state}/table")) == 4
     assert_same_rows(got.toPandas(), duck01.execute(relational.LATEST_PER_KEY_SQL).df())
 
