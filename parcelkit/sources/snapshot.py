@@ -6,6 +6,7 @@ import atexit
 import hashlib
 import os
 import shutil
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -13,6 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fixed_path, scratch_path
+from . import pointers
 
 
 _Tables = list[tuple[SparkSession, str]]
@@ -75,22 +77,20 @@ def write_replace(df: DataFrame, path: str, fmt: str = "parquet", **options) ->
     return reader.load(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS"))
-
-
-def cached_load(spark: SparkSession, name: str, build: Callable[[], DataFrame], *, refresh: bool = False,
-                path: str | None = None) -> DataFrame:
-    """Read-through snapshot: read the committed snapshot if present, else build it, write it and
-    read it back, with the same types either way. ``refresh=True`` rebuilds. The snapshot lives in the shared folder
-    unless a ``path`` is given; a snapshot counts as present only once its ``_SUCCESS`` marker exists."""
-    path = path or fixed_path(spark, "snapshots", name)
-    if refresh or not _exists(spark, path):
-        return write_replace(build(), path)
-    return spark.read.parquet(path)
+def cached_load(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Read-through snapshot in the shared folder: read it if it was committed, else build, write and commit it. Types are
+    the same either way.
+
+    Each writer has a folder of its own, and a pointer file names the one that counts. So a snapshot is never
+    seen half-written, and of two writers at once one wins and both read its rows."""
+    root = fixed_path(spark, "snapshots", name)
+    pointer = f"{root}/current"
+    if not pointers.exists(spark, pointer):
+        version = uuid.uuid4().hex
+        build().write.mode("error").parquet(f"{root}/{version}")
+        if not pointers.publish(spark, pointer, version):
+            _remove_scratch([(spark, f"{root}/{version}")])
+    return spark.read.parquet(f"{root}/{pointers.read_text(spark, pointer)}")
 
 
 def _code_fingerprint() -> str:

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from ..functions import parse_sale_date
 from ..operators.relational import latest_per_key
 from ..session import fixed_path
+from ..sources import pointers
 from ..sources.snapshot import scratch_block
 
 SALE_SCHEMA = T.StructType([
@@ -43,15 +44,9 @@ RESULT_SCHEMA = "id bigint, parcelid bigint, logerror double, transaction_date d
 FAN_IN = 8
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
     """Batch ids whose manifest exists, ascending."""
-    fs, jpath = _fs(spark, f"{table_dir}/_manifests")
+    fs, jpath = pointers.file_system(spark, f"{table_dir}/_manifests")
     if not fs.exists(jpath):
         return []
     names = [s.getPath().getName() for s in fs.listStatus(jpath)]
@@ -63,25 +58,7 @@ def _parts(spark: SparkSession, table_dir: str, before: int | None = None) -> li
     done = [b for b in committed_batches(spark, table_dir) if before is None or b < before]
     if not done:
         return []
-    fs, jpath = _fs(spark, f"{table_dir}/_manifests/{done[-1]}")
-    stream = fs.open(jpath)
-    try:
-        data = bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
-    finally:
-        stream.close()
-    return [(name, level) for name, level in json.loads(data.decode())]
-
-
-def _commit(spark: SparkSession, table_dir: str, batch_id: int, parts: list[tuple[str, int]]) -> None:
-    fs, final = _fs(spark, f"{table_dir}/_manifests/{batch_id}")
-    _, temp = _fs(spark, f"{table_dir}/_manifests/.{batch_id}-{uuid.uuid4().hex}")
-    out = fs.create(temp, False)
-    try:
-        out.write(bytearray(json.dumps(parts).encode()))
-    finally:
-        out.close()
-    if not fs.rename(temp, final):
-        raise RuntimeError(f"batch {batch_id} was committed by another run of this stream")
+    return [(name, level) for name, level in json.loads(pointers.read_text(spark, f"{table_dir}/_manifests/{done[-1]}"))]
 
 
 def _rows(spark: SparkSession, table_dir: str, parts: list[tuple[str, int]]) -> DataFrame:
@@ -118,7 +95,8 @@ def merge_into(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id:
         with scratch_block():
             merge_batch(_rows(spark, table_dir, due), batch).select(*RESULT_COLUMNS).write.parquet(f"{table_dir}/{name}")
         parts = [*[p for p in parts if p not in due], (name, level)]
-    _commit(spark, table_dir, batch_id, parts)
+    if not pointers.publish(spark, f"{table_dir}/_manifests/{batch_id}", json.dumps(parts)):
+        raise RuntimeError(f"another run of this stream committed batch {batch_id}")
 
 
 def start_latest_sales(spark: SparkSession, source: str, table_dir: str, checkpoint: str, *,

@@ -37,3 +37,15 @@ def test_scratch_tables_of_a_block_go_with_it(spark):
         path = inner.inputFiles()[0]
         assert inner.count() == 4
     assert outer.count() == 3 and not os.path.exists(path.replace("file://", ""))
+
+
+def test_two_writers_of_a_snapshot_do_not_clash(spark):
+    """The second writer commits while the first is still building; both get the committed rows, types included."""
+    def slow():
+        assert snapshot.cached_load(spark, "contested", lambda: spark.sql("SELECT 1 AS n, DATE'2017-01-05' AS d")).count() == 1
+        return spark.sql("SELECT 2 AS n, DATE'2017-01-06' AS d")
+
+    first = snapshot.cached_load(spark, "contested", slow)
+    again = snapshot.cached_load(spark, "contested", lambda: 1 / 0)
+    assert first.collect() == again.collect() and first.first()[0] == 1
+    assert [t for _, t in again.dtypes] == ["int", "date"]
