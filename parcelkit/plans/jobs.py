@@ -31,6 +31,7 @@ from ..streaming.latest import latest_sales_stream
 from . import home_values as HV
 from . import housing as H
 from . import modeling as MD
+from . import neighbours as NB
 from . import outcomes as OC
 
 
@@ -492,6 +493,13 @@ def score_parcels(spark: SparkSession, root: str) -> DataFrame:
     return named.select("id", "parcelid", F.when(F.col("usable"), model.predict(terms)).alias("predicted_logerror"))
 
 
+def nearby_sale_errors(spark: SparkSession, root: str) -> DataFrame:
+    """The mean ``logerror`` of the ten nearest other sold homes around every single-family home."""
+    sales = H.in_range_sales(H.clean_dataset_keyed(_acquired_keys(spark, root)))
+    homes = HV.single_family(T.parcels(spark, root), T.read_table(spark, root, "propertylandusetype"))
+    return NB.reported_nearby_errors(homes, NB.sold_homes(sales))
+
+
 def _clustered(spark: SparkSession, root: str) -> DataFrame:
     """Prepared sales with three cluster ids fitted on train (lot size with month, living area with
     era, age with size range) and applied to every split."""
