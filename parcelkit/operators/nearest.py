@@ -1,105 +1,128 @@
 """The nearest places around each of many points, exactly, with both sides spread over the cluster.
 
-Points and places lie in square cells. The search starts with one cell that holds everything and divides cells step by
-step, for points and places alike. After each step a cell of points keeps only those cells of places that can still hold
-one of its nearest: the places counted so far bound how far the last one can be, and cells wholly beyond that go. A cell
-of points is done as soon as few places are left for it; then, and only then, single places are looked at.
+The map is cut into regions that hold about as many places each. A point first meets the places of its own region. The
+last of the nearest found there tells how far any better one can be, so only points close to an edge go on, to just those
+regions that the distance reaches, and what they find there is merged.
 
-So the places compared with a point don't grow with the table, however dense or empty the area around it is, nothing is
-broadcast by force, and no task receives all places. Only the number of steps grows, with the logarithm of the density.
+Each point and place is therefore sent about once, however dense or empty the area around it is, and no task receives all
+places. The cuts come from a bounded sample of places. They decide who works where, never what is found.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import nan_to_null
 from ..sources.snapshot import materialize
 
 EARTH_RADIUS_M = 6_371_000.0
-#: Coordinates are whole millionths of a degree, or lie between two of them.
+#: Coordinates are millionths of a degree.
 UNITS = 1e6
-#: A cell of points is divided no further once it has this many places or fewer to look at.
-ENOUGH = 64
-# Each step divides the side of a cell by 2 to this power.
-_STEP_BITS = 3
-_LOW = 0xFFFFFFFF
-
-
-def _half_chord(angle: Column) -> Column:
-    """Squared sine of half an angle in degrees."""
-    s = F.sin(F.radians(angle) / 2)
-    return s * s
-
-
-def _metres(chord: Column) -> Column:
-    return F.asin(F.sqrt(F.least(F.lit(1.0), chord))) * (2 * EARTH_RADIUS_M)
-
-
-def distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance in metres between coordinates in millionths of a degree."""
-    a, b, c, d = (x / UNITS for x in (lat1, lon1, lat2, lon2))
-    return _metres(_half_chord(c - a) + F.cos(F.radians(a)) * F.cos(F.radians(c)) * _half_chord(d - b))
-
-
-def _cell(x: Column, y: Column, bits: int) -> Column:
-    """One number for the cell with sides of ``2 ** bits`` that holds a shifted coordinate pair."""
-    return F.shiftleft(F.shiftright(x, bits), 32).bitwiseOR(F.shiftright(y, bits))
-
-
-def _sides(cell: str, bits: int, origin: tuple[int, int]) -> list[Column]:
-    """Lowest and highest latitude, then longitude, of a cell, in degrees, named after the cell."""
-    parts = zip("ab", (F.shiftright(cell, 32), F.col(cell).bitwiseAND(F.lit(_LOW))), origin)
-    return [((F.shiftleft(part, bits) + start + end) / UNITS).alias(f"{cell}_{name}{i}")
-            for name, part, start in parts for i, end in enumerate((0, 1 << bits))]
-
-
-def _with_distance_range(pairs: DataFrame, bits: int, origin: tuple[int, int]) -> DataFrame:
-    """Pairs of cells ``p`` and ``q`` with bounds in metres on the distance between any point of one and any of the other,
-    ``near`` and ``far``. Worked out in stages, so that each value is computed once."""
-    sides = pairs.select("p", "q", "n", *_sides("p", bits, origin), *_sides("q", bits, origin))
-    apart = [F.expr(e).alias(n) for x in "ab" for e, n in (
-        (f"greatest(p_{x}0 - q_{x}1, q_{x}0 - p_{x}1, 0D)", f"gap_{x}"), (f"greatest(p_{x}1 - q_{x}0, q_{x}1 - p_{x}0)", f"span_{x}"))]
-    # A parallel is longest where it is closest to the equator.
-    low = [F.expr(f"cos(radians(least(90D, greatest(abs({c}_a0), abs({c}_a1)))))").alias(f"{c}_least") for c in "pq"]
-    high = [F.expr(f"CASE WHEN {c}_a0 <= 0 AND {c}_a1 >= 0 THEN 1D ELSE cos(radians(least(90D, abs({c}_a0), abs({c}_a1)))) END")
-            .alias(f"{c}_most") for c in "pq"]
-    spread = sides.select("p", "q", "n", *apart, *low, *high)
-    chords = spread.select("*", *[_half_chord(F.col(c)).alias(f"{c}_chord") for c in ("gap_a", "span_a", "gap_b", "span_b")])
+#: Places in a region, and points of a region that are looked at together.
+REGION, POINTS = 8_000, 50_000
+#: Places from which the regions are cut, at most about as many.
+SAMPLE = 100_000
+# Places that are compared with a point together.
+_BOX = 128
+_NONE = np.iinfo(np.int64).max
+
+
+class Regions:
+    """Rectangles that cover the map; each has at most ``most`` of the given spots where they can be parted, and at least ``least``."""
+
+    def __init__(self, spots: np.ndarray, most: int, least: int = 1):
+        self.axis, self.cut, self.below, self.above = [], [], [], []
+        self._divide(spots, most, least)
+        self.axis, self.cut, self.below, self.above = map(np.array, (self.axis, self.cut, self.below, self.above))
+
+    def _divide(self, spots: np.ndarray, most: int, least: int) -> int:
+        node = len(self.axis)
+        for held, x in ((self.axis, 0), (self.cut, 0.0), (self.below, node), (self.above, node)):
+            held.append(x)
+        for axis in np.argsort(-np.ptp(spots, axis=0)) if len(spots) > most else ():
+            cut = np.median(spots[:, axis])
+            low = spots[:, axis] < cut
+            if least <= low.sum() <= len(spots) - least:
+                self.axis[node], self.cut[node] = axis, cut
+                self.below[node], self.above[node] = (self._divide(spots[x], most, least) for x in (low, ~low))
+                break
+        return node
+
+    def of(self, spots: np.ndarray) -> np.ndarray:
+        """The number of the region of each spot."""
+        at = np.zeros(len(spots), np.int64)
+        while True:
+            low = spots[np.arange(len(spots)), self.axis[at]] < self.cut[at]
+            new = np.where(low, self.below[at], self.above[at])
+            if (new == at).all():
+                return at
+            at = new
+
+
+def _metres(chord: np.ndarray) -> np.ndarray:
+    """Great-circle distance for the squared sine of half the angle."""
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(chord, 1)))
+
+
+def _closest(low: np.ndarray, high: np.ndarray, box_low: np.ndarray, box_high: np.ndarray) -> np.ndarray:
+    """Metres that any spot from ``low`` to ``high`` and any spot of a box are apart at least."""
+    gap = np.maximum(np.maximum(low - box_high, box_low - high), 0)
+    span = np.maximum(high - box_low, box_high - low)[..., 1]
+    # A parallel is shortest where it is farthest from the equator.
+    a, b = (np.cos(np.minimum(np.maximum(abs(x), abs(y))[..., 0], np.pi / 2)) for x, y in ((low, high), (box_low, box_high)))
     # Longitudes 180 degrees apart are the farthest; beyond that they come closer again.
-    near = F.expr("gap_a_chord + p_least * q_least * least(gap_b_chord, span_b_chord)")
-    far = F.expr("span_a_chord + p_most * q_most * CASE WHEN gap_b <= 180 AND span_b >= 180 THEN 1D ELSE greatest(gap_b_chord, span_b_chord) END")
-    return chords.select("p", "q", "n", _metres(near).alias("near"), _metres(far).alias("far"))
-
-
-def _candidate_cells(points: DataFrame, places: DataFrame, k: int, top: int, origin: tuple[int, int]) -> list[tuple[int, DataFrame]]:
-    """For each size of cell (as bits) the cells of points ``p`` that are done there, with the cells of places ``q`` left."""
-    here = points.select("x", "y").distinct()
-    done, bits, pairs = [], top, None
-    while True:
-        p_cells = here.select(_cell(F.col("x"), F.col("y"), bits).alias("p"),
-                              _cell(F.col("x"), F.col("y"), bits + _STEP_BITS).alias("p_outer")).distinct()
-        q_cells = places.groupBy(_cell(F.col("x"), F.col("y"), bits).alias("q"),
-                                 _cell(F.col("x"), F.col("y"), bits + _STEP_BITS).alias("q_outer")).agg(F.count("*").alias("n"))
-        if pairs is None:  # the outermost cell is the only one, and has number 0
-            both = p_cells.join(q_cells, F.col("p_outer") == F.col("q_outer"))
-        else:
-            both = pairs.join(p_cells, "p_outer").join(q_cells, "q_outer")
-        bounded = _with_distance_range(both, bits, origin)
-        # k places lie no farther than `reach`; one metre more, as distances are compared in whole metres.
-        bounded = bounded.withColumn("so_far", F.expr("sum(n) OVER (PARTITION BY p ORDER BY far)"))
-        bounded = bounded.withColumn("reach", F.expr(f"min(CASE WHEN so_far >= {int(k)} THEN far END) OVER (PARTITION BY p)"))
-        left = bounded.where(F.col("reach").isNull() | (F.col("near") <= F.col("reach") + 1))
-        found = materialize(left.select("p", "q", F.expr("sum(n) OVER (PARTITION BY p)").alias("places")), "near-cells")
-        small = F.lit(bits == 0) | (F.col("places") <= ENOUGH)
-        done.append((bits, found.where(small).select("p", "q")))
-        if found.where(~small).isEmpty():
-            return done
-        pairs = found.where(~small).select(F.col("p").alias("p_outer"), F.col("q").alias("q_outer"))
-        bits -= _STEP_BITS
+    return _metres(np.sin(gap[..., 0] / 2) ** 2 + a * b * np.minimum(np.sin(gap[..., 1] / 2) ** 2, np.sin(span / 2) ** 2))
+
+
+def _angles(spots: np.ndarray) -> np.ndarray:
+    half = spots.T / 2
+    return np.stack([*np.sin(half), *np.cos(half), np.cos(spots[:, 0])])
+
+
+def search(points: np.ndarray, mine: np.ndarray, within: np.ndarray, places: np.ndarray, k: int) -> np.ndarray:
+    """For each point the ``k`` nearest places, as ``metres << 32 | place`` in rising order, filled up with the largest number.
+
+    ``mine`` is the place that doesn't count for a point, or -1. Places farther than ``within`` metres may be left out."""
+    regions = Regions(places, _BOX)
+    home, place_region = regions.of(points), regions.of(places)
+    order = np.argsort(place_region, kind="stable")
+    boxes = [(place_region[b[0]], b, places[b].min(axis=0), places[b].max(axis=0))
+             for b in np.split(order, np.flatnonzero(np.diff(place_region[order])) + 1)]
+    best, reach = np.full((len(points), k), _NONE), within.copy()
+    a, b = _angles(points), _angles(places)
+    for own in (True, False):
+        for region, members, low, high in boxes:
+            if own:
+                rows = np.flatnonzero(home == region)
+            else:
+                rows = np.flatnonzero(home != region)
+                # Distances are compared in whole metres.
+                rows = rows[_closest(points[rows], points[rows], low, high) <= reach[rows] + 1]
+            for i in range(0, len(rows), 10_000):
+                at = rows[i : i + 10_000]
+                p, q = a[:, at, None], b[:, None, members]
+                chord = (p[0] * q[2] - p[2] * q[0]) ** 2 + p[4] * q[4] * (p[1] * q[3] - p[3] * q[1]) ** 2
+                keys = np.floor(_metres(chord) + 0.5).astype(np.int64) << 32 | members
+                keys[members == mine[at, None]] = _NONE
+                best[at] = np.partition(np.concatenate([best[at], keys], axis=1), k - 1, axis=1)[:, :k]
+                reach[at] = np.minimum(reach[at], best[at].max(axis=1) >> 32)
+    return np.sort(best, axis=1)
+
+
+def _spots(latitude, longitude) -> np.ndarray:
+    return np.radians(np.column_stack([latitude, longitude]) / UNITS)
+
+
+def _meet(points: DataFrame, places: DataFrame, look, schema: str) -> DataFrame:
+    """``look(points, places)`` for the points and places of each region; the points of a crowded one are dealt into parts."""
+    counts = points.groupBy("region").count().collect()
+    parts = F.broadcast(points.sparkSession.createDataFrame([(r[0], r[1] // POINTS + 1) for r in counts], "region long, parts long"))
+    dealt = points.join(parts, "region").withColumn("part", F.monotonically_increasing_id() % F.col("parts")).drop("parts")
+    copied = places.join(parts, "region").withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)"))).drop("parts")
+    return dealt.groupBy("region", "part").cogroup(copied.groupBy("region", "part")).applyInArrow(look, schema)
 
 
 def nearest_places(points: DataFrame, places: DataFrame, k: int, key: str = "id", own: str = "parcelid",
@@ -109,34 +132,78 @@ def nearest_places(points: DataFrame, places: DataFrame, k: int, key: str = "id"
     Both tables have ``own``, ``latitude`` and ``longitude`` (millionths of a degree); ``places`` has one row for each ``own`` and
     its ``value``. A place with the point's own ``own`` isn't its neighbour. Distances are whole metres; of places
     equally far, those with smaller ``own`` come first. Where fewer than ``k`` exist, all are given. Rows without
-    both coordinates take no part, on either side; repeated points each get their row.
+    both coordinates take no part, on either side; repeated points each get their row. Without ``own``, a place takes no
+    part and a point has no neighbours.
     """
     located = [nan_to_null(F.col(c).cast("double")).alias(c) for c in ("latitude", "longitude")]
     points = points.select(key, own, *located).dropna(subset=["latitude", "longitude"])
-    places = places.select(own, value, *located).dropna(subset=["latitude", "longitude"])
-    ends = points.select(*located).union(places.select(*located)).agg(*[
-        f(c).alias(f"{n}_{c}") for c in ("latitude", "longitude") for n, f in (("low", F.min), ("high", F.max))]).first()
-    result = f"array<struct<metres:bigint,{own}:{dict(places.dtypes)[own]},{value}:{dict(places.dtypes)[value]}>>"
-    if ends[0] is None or places.isEmpty():
-        return points.select(key, F.array().cast(result).alias("nearest"))
-    origin = (int(ends[0] // 1), int(ends[2] // 1))
-    widest = max(int(ends[1] // 1) - origin[0], int(ends[3] // 1) - origin[1])
-    shifted = [(F.floor(c) - start).alias(n) for c, n, start in zip(("latitude", "longitude"), "xy", origin)]
-    points = materialize(points.select("*", *shifted), "points")
+    kinds = dict(places.dtypes)
+    result = f"array<struct<metres:bigint,{own}:{kinds[own]},{value}:{kinds[value]}>>"
     # Of places at one spot only the first k + 1 can be among anyone's nearest (one may be the point's own).
-    spot = F.expr(f"row_number() OVER (PARTITION BY latitude, longitude ORDER BY {own})")
-    places = materialize(places.select("*", *shifted, spot.alias("turn")).where(F.col("turn") <= k + 1).drop("turn"), "places")
-    # The outermost cell, one step above the first ones looked at, holds everything.
-    steps = max(1, -(-widest.bit_length() // _STEP_BITS))
-    parts = []
-    for bits, cells in _candidate_cells(points, places, k + 1, (steps - 1) * _STEP_BITS, origin):
-        cell = _cell(F.col("x"), F.col("y"), bits)
-        near = (cells.join(places.withColumn("q", cell), "q")
-                .groupBy("p").agg(F.collect_list(F.struct(own, "latitude", "longitude", value)).alias("near")))
-        parts.append(points.withColumn("p", cell).join(near, "p"))
-    rows = reduce(DataFrame.unionByName, parts)
-    others = F.filter("near", lambda o: o[own] != F.col(own))
-    measured = F.transform(others, lambda o: F.struct(
-        F.round(distance_m(F.col("latitude"), F.col("longitude"), o["latitude"], o["longitude"])).cast("bigint").alias("metres"),
-        o[own].alias(own), o[value].alias(value)))
-    return rows.select(key, F.slice(F.array_sort(measured), 1, k).cast(result).alias("nearest"))
+    turn = F.expr(f"row_number() OVER (PARTITION BY latitude, longitude ORDER BY {own})")
+    places = materialize(places.select(own, value, *located).dropna(subset=[own, "latitude", "longitude"])
+                         .withColumn("turn", turn).where(F.col("turn") <= k + 1).drop("turn"), "places")
+    total = places.count()
+    if not total:
+        return points.select(key, F.array().cast(result).alias("nearest"))
+
+    sample = places.where(F.pmod(F.xxhash64(own), F.lit(total // SAMPLE + 1)) == 0).select("latitude", "longitude").toPandas()
+    # With more than k places in its region, a point knows at once how far it has to look.
+    regions = Regions(_spots(sample["latitude"], sample["longitude"]), max(REGION * len(sample) // total, 4 * k), k + 1)
+
+    @F.pandas_udf("long")
+    def region(latitude: pd.Series, longitude: pd.Series) -> pd.Series:
+        return pd.Series(regions.of(_spots(latitude, longitude)))
+
+    places = materialize(places.withColumn("region", region("latitude", "longitude")), "places-by-region")
+    points = materialize(points.withColumns({"region": region("latitude", "longitude"), "row": F.monotonically_increasing_id()}), "points")
+    edges = places.groupBy("region").agg(*[f(c) for f in (F.min, F.max) for c in ("latitude", "longitude")]).toPandas().to_numpy()
+    numbers, low, high = edges[:, 0].astype(np.int64), _spots(*edges[:, 1:3].T), _spots(*edges[:, 3:].T)
+
+    def found(here, there, within):
+        """What points find among places, as an Arrow column, and how far the last of ``k`` is."""
+        import pyarrow as pa
+
+        there = there.sort_by(own)
+        names, wanted = there[own].to_numpy(), here[own].to_numpy()
+        at = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
+        best = search(_spots(here["latitude"], here["longitude"]), np.where(names[at] == wanted, at, -1), within,
+                      _spots(there["latitude"], there["longitude"]), k)
+        held = (best != _NONE) & (best >> 32 <= within[:, None])
+        ends, flat = np.concatenate([[0], np.cumsum(held.sum(axis=1))]), best[held]
+        chosen = there.select([own, value]).take(pa.array(flat & 0xFFFFFFFF)).combine_chunks()
+        parts = [pa.array(flat >> 32), *(pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in chosen.columns)]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(parts, ["metres", own, value])), best[:, -1] >> 32
+
+    def at_home(here, there):
+        import pyarrow as pa
+
+        nearest, reach = found(here, there, np.full(len(here), _NONE >> 32))
+        spots, mine = _spots(here["latitude"], here["longitude"]), here["region"][0].as_py()
+        close = np.flatnonzero((_closest(spots.min(axis=0), spots.max(axis=0), low, high) <= reach.max() + 1) & (numbers != mine))
+        row, other = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for r in close:
+            row.append(np.flatnonzero(_closest(spots, spots, low[r], high[r]) <= reach + 1))
+            other.append(np.full(len(row[-1]), numbers[r]))
+        row, other = np.concatenate(row), np.concatenate(other)
+        ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(here)))])
+        others = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(other[np.argsort(row, kind="stable")]))
+        return pa.table([*(here[c] for c in ("row", key, own, "latitude", "longitude")), pa.array(reach), others, nearest],
+                        names=["row", key, own, "latitude", "longitude", "reach", "others", "nearest"])
+
+    def abroad(here, there):
+        import pyarrow as pa
+
+        return pa.table([here["row"], here[key], found(here, there, here["reach"].to_numpy())[0]], names=["row", key, "nearest"])
+
+    types = dict(points.dtypes)
+    first = materialize(_meet(points.where(F.col(own).isNotNull()), places, at_home,
+                              f"row long, {key} {types[key]}, {own} {types[own]}, latitude double, longitude double, reach long, "
+                              f"others array<long>, nearest {result}"), "nearest-at-home")
+    crossing = first.where(F.size("others") > 0)
+    more = _meet(crossing.select("row", key, own, "latitude", "longitude", "reach", F.explode("others").alias("region")), places, abroad,
+                 f"row long, {key} {types[key]}, nearest {result}")
+    merged = (crossing.select("row", key, "nearest").unionByName(more).groupBy("row")
+              .agg(F.first(key).alias(key), F.slice(F.array_sort(F.flatten(F.collect_list("nearest"))), 1, k).alias("nearest")))
+    nobody = points.where(F.col(own).isNull()).select(key, F.array().cast(result).alias("nearest"))
+    return first.where(F.size("others") == 0).select(key, "nearest").unionByName(merged.select(key, "nearest")).unionByName(nobody)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
+from parcelkit.operators import nearest
 from parcelkit.operators.nearest import nearest_places
 from parcelkit.plans import housing as H
 from parcelkit.plans import jobs
 from parcelkit.plans import neighbours as NB
+from parcelkit.sources.snapshot import materialize
 
 
 def by_every_pair(points: pd.DataFrame, places: pd.DataFrame, k: int) -> dict[int, list[tuple[int, int]]]:
@@ -73,3 +75,30 @@ def test_errors_around_every_home(spark, sf01, duck01):
     ids = list(expected)
     assert found.loc[ids, "farthest_m"].tolist() == [expected[i][-1][0] for i in ids]
     assert np.allclose(found.loc[ids, "mean_logerror"], [error[[p for _, p in expected[i]]].mean() for i in ids], rtol=0, atol=1e-12)
+
+
+def test_regions_with_edges_and_crowds_lose_nothing(spark, monkeypatch):
+    for name, small in (("REGION", 60), ("POINTS", 40), ("SAMPLE", 500), ("_BOX", 8)):
+        monkeypatch.setattr(nearest, name, small)
+    rng = np.random.default_rng(8)
+    places, points = scattered(rng, 700).assign(value=0.5), scattered(rng, 300)
+    points["id"] = np.arange(len(points)) // 2 * 2
+    points = points.drop_duplicates("id")
+    found = nearest_places(spark.createDataFrame(points), spark.createDataFrame(places), 10).collect()
+    assert {r.id: [(n.metres, n.parcelid) for n in r.nearest] for r in found} == by_every_pair(points, places, 10)
+
+
+def test_intermediate_tables_follow_the_number_of_points(spark, monkeypatch):
+    written = []
+
+    def counted(df, purpose):
+        written.append((out := materialize(df, purpose)).count())
+        return out
+
+    monkeypatch.setattr(nearest, "materialize", counted)
+    rng = np.random.default_rng(9)
+    places, points = (pd.DataFrame({"parcelid": np.arange(20_000), "latitude": rng.uniform(33e6, 35e6, 20_000),
+                                    "longitude": rng.uniform(-119e6, -117e6, 20_000)}) for _ in range(2))
+    found = nearest_places(spark.createDataFrame(points.assign(id=points["parcelid"])), spark.createDataFrame(places.assign(value=0.5)), 10)
+    assert found.count() == 20_000
+    assert max(written) <= 40_000
