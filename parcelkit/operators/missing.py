@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import non_null_count
-from ..functions.columns import sql_missing
+from ..functions.columns import sql_ident, sql_missing
 
 
 @dataclass(frozen=True)
@@ -105,6 +105,29 @@ def handle_missing(df: DataFrame, prop_required_column: float = 0.5, prop_requir
     return drop_sparse_rows(df.select(*kept), threshold)
 
 
+_MARKS, _BITS = "_recorded", 60
+
+
+def pack_presence(df: DataFrame, carried: list[str]) -> DataFrame:
+    """The ``carried`` columns, and of all others only which of them each row has, as bits of a few numbers.
+
+    For joins ahead of a step that counts missing cells: wide rows then cost little more than what is carried."""
+    others = [f for f in df.schema.fields if f.name not in carried]
+    words = [others[i : i + _BITS] for i in range(0, len(others), _BITS)]
+    return df.selectExpr(*map(sql_ident, carried), *[
+        " + ".join(f"(CASE WHEN {sql_missing(f.name, f.dataType)} THEN 0L ELSE {1 << b}L END)" for b, f in enumerate(word)) + f" AS {_MARKS}{i}"
+        for i, word in enumerate(words)])
+
+
+def unpack_presence(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df``, made from the rows of :func:`pack_presence`, with all ``columns`` of the original table in their order. Those that
+    weren't carried are true where the row has a value, else null."""
+    others = [c for c in columns if c not in df.columns]
+    marks = {c: f"CASE WHEN ({_MARKS}{i // _BITS} & {1 << i % _BITS}L) <> 0 THEN true END AS {sql_ident(c)}" for i, c in enumerate(others)}
+    added = [c for c in df.columns if c not in columns and not c.startswith(_MARKS)]
+    return df.selectExpr(*[marks.get(c, sql_ident(c)) for c in columns], *map(sql_ident, added))
+
+
 def remove_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Drop named columns; unlike ``DataFrame.drop`` an unknown name raises."""
     missing = [c for c in columns if c not in df.columns]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from parcelkit.operators import missing as M
+from parcelkit.plans import housing as H
 from parcelkit.plans import jobs
 
 
@@ -37,3 +41,21 @@ def test_land_use_is_filtered_before_sales_are_joined(spark, sf01):
     depth = {kind: min(len(line) - len(line.lstrip(" :+-")) for line in plan if kind in line)
              for kind in ("Join LeftSemi, (propertylandusetypeid", "Join Inner, (parcelid")}
     assert depth["Join LeftSemi, (propertylandusetypeid"] > depth["Join Inner, (parcelid"]
+
+
+def test_cleaning_joins_once_and_carries_only_what_it_returns(spark, sf01):
+    plan = _plan(jobs.clean_dataset(spark, sf01))
+    assert "Exchange" not in plan and "taxamount" not in plan
+    whole = H.clean_dataset(H.acquire(spark, sf01))
+    cleaned = jobs.clean_dataset(spark, sf01)
+    assert cleaned.dtypes == whole.dtypes
+    assert whole.exceptAll(cleaned).isEmpty() and cleaned.exceptAll(whole).isEmpty()
+
+
+def test_presence_survives_packing(spark):
+    names = [f"c{i}" for i in range(130)]
+    rows = [tuple(None if (i + r) % 3 == 0 else float("nan") if (i + r) % 7 == 0 else float(i) for i in range(130)) for r in range(5)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in names))
+    back = M.unpack_presence(M.pack_presence(df, ["c5", "c64"]).withColumn("more", F.lit(1)), names)
+    assert back.columns == [*names, "more"]
+    assert M.null_counts(back.drop("more")) == M.null_counts(df)
