@@ -59,3 +59,16 @@ def test_presence_survives_packing(spark):
     back = M.unpack_presence(M.pack_presence(df, ["c5", "c64"]).withColumn("more", F.lit(1)), names)
     assert back.columns == [*names, "more"]
     assert M.null_counts(back.drop("more")) == M.null_counts(df)
+
+
+def test_sales_are_written_before_the_split_reads_them_again_and_again(spark, sf001, monkeypatch):
+    plans, split = [], jobs.S.three_way_split
+
+    def seen(df, *args, **kwargs):
+        plans.append(_plan(df))
+        return split(df, *args, **kwargs)
+
+    monkeypatch.setattr(jobs.S, "three_way_split", seen)
+    monkeypatch.setattr(jobs, "stage_snapshot", lambda spark, name, inputs, build: build())
+    assert jobs._split_sales(spark, sf001).count() > 0
+    assert len(plans) == 1 and "Join" not in plans[0] and "Exchange" not in plans[0]
